@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions import labels
+from podium.operators import changes, envelopes
 from podium.operators import leaderboard as lb
 from podium.operators import quality
 from podium.plans import report
@@ -132,3 +133,183 @@ def approx_distinct_athletes(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_score_median(spark: SparkSession, folder: str) -> DataFrame:
     return quality.approx_median_score(lb.first_per_name(_records(spark, folder)))
+
+
+# --- topic and column batches -----------------------------------------------------------
+
+def _topic(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "score_topic")
+
+
+def _batches(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "column_batches")
+
+
+BATCH_ORDER = ("batch_id", "pos")
+
+
+def envelope_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages of the three record types with their batch and compact data text."""
+    return envelopes.routed_text(envelopes.route(envelopes.decode(_topic(spark, folder))))
+
+
+def envelope_assemble(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per batch with each type's latest list."""
+    decoded = envelopes.decode(_topic(spark, folder))
+    return envelopes.assemble(envelopes.typed(envelopes.route(decoded)))
+
+
+def envelope_complete(spark: SparkSession, folder: str) -> DataFrame:
+    """Column batches whose three lists are present and non-empty."""
+    return envelopes.complete(_batches(spark, folder))
+
+
+def positional_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Column batches zipped into records by position."""
+    return envelopes.positional_join(_batches(spark, folder))
+
+
+def envelope_encode(spark: SparkSession, folder: str) -> DataFrame:
+    """Column batches as keyed JSON messages, one per column."""
+    return envelopes.encode_batches(_batches(spark, folder))
+
+
+def envelope_publish(spark: SparkSession, folder: str, width: int = 100) -> DataFrame:
+    """Score records as keyed JSON messages, per batch of `width` seq values."""
+    return envelopes.encode_batches(envelopes.batch_records(_records(spark, folder), width))
+
+
+def topic_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of the complete batches on the topic; unreadable messages are skipped."""
+    return envelopes.records_from_topic(_topic(spark, folder))
+
+
+def envelope_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Invalid topic messages with the first reason that applies."""
+    return envelopes.quarantine(_topic(spark, folder))[1]
+
+
+def envelope_message(spark: SparkSession, folder: str) -> DataFrame:
+    """`Type: <type>, Data: <data>` for every JSON-object message."""
+    return envelopes.messages(envelopes.decode(_topic(spark, folder)))
+
+
+def envelope_decode_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Type and compact data text of every message; a malformed message fails the query."""
+    return envelopes.decode_text(envelopes.decode(_topic(spark, folder), fail_on_malformed=True))
+
+
+def envelope_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed lists of the record messages; a malformed message fails the query."""
+    decoded = envelopes.decode(_topic(spark, folder), fail_on_malformed=True)
+    return envelopes.typed(envelopes.route(decoded)).select(
+        "partition", "offset", "type", "batch_id", "text_data", "int_data")
+
+
+def leaderboard_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Report lines over the topic; a malformed message fails the job."""
+    records = envelopes.records_from_topic(_topic(spark, folder), fail_on_malformed=True)
+    return report.report_lines(report.build(records, order=BATCH_ORDER))
+
+
+def validated_leaderboard_report(spark: SparkSession, folder: str,
+                                 quarantine_path: str | None = None) -> DataFrame:
+    """Report lines over the valid messages; invalid ones go to `quarantine_path` if given."""
+    records, rejected = envelopes.validated_records(_topic(spark, folder))
+    if quarantine_path:
+        rejected.write.mode("overwrite").parquet(quarantine_path)
+    return report.report_lines(report.build(records, order=BATCH_ORDER))
+
+
+def batches_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Report lines over column batches zipped by position."""
+    records = envelopes.positional_join(envelopes.complete(_batches(spark, folder)))
+    return report.report_lines(report.build(records, order=BATCH_ORDER))
+
+
+# --- player table and its change log -----------------------------------------------------
+
+# The player table extract is taken at this instant; its change log runs past it.
+PLAYERS_SNAPSHOT_AT = "2026-08-01 00:00:00"
+# Default instant for rebuilding the table as it stood at a point in time.
+STATE_AS_OF = "2026-08-15 00:00:00"
+
+
+def _players(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "players")
+
+
+def _changes(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "player_changes")
+
+
+def cdc_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Every player row as a snapshot insert (op `r`)."""
+    return changes.snapshot(_players(spark, folder))
+
+
+def cdc_replay_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The change log with replayed copies removed, one row per lsn."""
+    return changes.replay_dedup(_changes(spark, folder))
+
+
+def cdc_passthrough(spark: SparkSession, folder: str) -> DataFrame:
+    """Each change with the row image it leaves or removes, flattened."""
+    return changes.passthrough(_changes(spark, folder))
+
+
+def cdc_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes expanded into +I, -U, +U and -D rows."""
+    return changes.changelog(changes.replay_dedup(_changes(spark, folder)))
+
+
+def changelog_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Kind-tagged text line of every changelog row: lsn, step, line."""
+    log = changes.changelog(changes.replay_dedup(_changes(spark, folder)))
+    return changes.changelog_lines(log).select("lsn", "step", "line")
+
+
+def cdc_initial(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshot as `r` events followed by the changes committed after it."""
+    return changes.initial(_players(spark, folder), _changes(spark, folder), PLAYERS_SNAPSHOT_AT)
+
+
+def cdc_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The current player table: snapshot plus later changes, one row per live id."""
+    return changes.current_state(_players(spark, folder), _changes(spark, folder),
+                                 PLAYERS_SNAPSHOT_AT)
+
+
+def cdc_state_as_of(spark: SparkSession, folder: str, as_of: str = STATE_AS_OF) -> DataFrame:
+    """The player table as it stood at `as_of` (not before the snapshot instant)."""
+    return changes.current_state(_players(spark, folder), _changes(spark, folder),
+                                 PLAYERS_SNAPSHOT_AT, until=as_of)
+
+
+def player_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every player row with its validity interval."""
+    return changes.versions(_players(spark, folder), _changes(spark, folder), PLAYERS_SNAPSHOT_AT)
+
+
+def cdc_op_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct change events per op."""
+    return changes.op_counts(_changes(spark, folder))
+
+
+def change_event_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Structurally faulty changes with the first reason that applies."""
+    return changes.quarantine(_changes(spark, folder))[1]
+
+
+def cdc_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Leaderboard of the current player table (record order = id), marking the best group."""
+    current = changes.current_state(_players(spark, folder), _changes(spark, folder),
+                                    PLAYERS_SNAPSHOT_AT)
+    return leaderboard_of_table(current)
+
+
+def leaderboard_of_table(rows: DataFrame, order: str = "id") -> DataFrame:
+    """Group summary with `is_best` over a keyed table, its key serving as record order."""
+    kept = lb.first_per_name(rows, order=(order,))
+    stats = lb.group_stats(kept, order=(order,))
+    return lb.with_best_flag(lb.group_summary(stats))
