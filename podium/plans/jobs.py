@@ -313,3 +313,15 @@ def leaderboard_of_table(rows: DataFrame, order: str = "id") -> DataFrame:
     kept = lb.first_per_name(rows, order=(order,))
     stats = lb.group_stats(kept, order=(order,))
     return lb.with_best_flag(lb.group_summary(stats))
+
+
+def topic_scan_bounded(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Messages from the saved positions (the earliest when none) to the end present at the
+    start; the new positions are saved for the next run."""
+    from podium.session import fresh_dir
+    from podium.sources.topic import BoundedTopicRead
+
+    run = BoundedTopicRead(spark, _topic(spark, folder),
+                           state_dir or fresh_dir(spark, "topic_scan_bounded"))
+    run.commit()
+    return run.frame

@@ -1,0 +1,126 @@
+"""Keyed state tables for foreachBatch merges, stored as versions in a shared folder.
+
+A table keeps one row per key: the row with the greatest (or least) order value seen so
+far, delete markers included, so a replayed or older event can never override a newer one.
+Rows are spread over hash buckets; each micro-batch rewrites only the buckets its keys touch
+into a new version folder named after the batch id, then records those buckets in a
+manifest. A replayed batch id rewrites the same version from the versions before it, so
+replays are harmless; readers take, per bucket, the latest recorded version.
+
+Layout below `root`:
+    data/v=<version>/state_bucket=<b>/part-*.parquet
+    manifest/v=<version>/part-*.parquet      rows of (state_bucket, version)
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BUCKET = "state_bucket"
+
+
+class KeyedStateTable:
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], order: str,
+                 schema: T.StructType, prefer: str = "max", buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = list(key)
+        self.order = order
+        self.schema = schema
+        self.prefer = prefer
+        self.buckets = buckets
+
+    # -- layout ---------------------------------------------------------------------
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
+
+    def _manifest(self, before: int | None = None) -> dict[int, int]:
+        """Latest version per bucket (at most `buckets` rows reach the driver)."""
+        manifest_schema = T.StructType([T.StructField(BUCKET, T.IntegerType()),
+                                        T.StructField("version", T.LongType())])
+        try:
+            rows = self.spark.read.schema(manifest_schema).parquet(f"{self.root}/manifest")
+        except Exception:
+            return {}
+        if before is not None:
+            rows = rows.where(F.col("version") < before)
+        latest = rows.groupBy(BUCKET).agg(F.max("version").alias("version")).collect()
+        return {r[BUCKET]: r["version"] for r in latest}
+
+    def _read_buckets(self, manifest: dict[int, int], buckets: Sequence[int] | None) -> DataFrame:
+        wanted = manifest if buckets is None else {b: manifest[b] for b in buckets if b in manifest}
+        paths = [f"{self.root}/data/v={v}/{BUCKET}={b}" for b, v in sorted(wanted.items())]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    # -- reading and merging --------------------------------------------------------
+
+    def read(self) -> DataFrame:
+        """The current rows of the table (delete markers included)."""
+        return self._read_buckets(self._manifest(), None)
+
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        pick = F.max_by if self.prefer == "max" else F.min_by
+        values = [c for c in self.schema.fieldNames() if c not in self.key]
+        best = rows.groupBy(*self.key).agg(
+            pick(F.struct(*values), F.col(self.order)).alias("_row"))
+        return best.select(*self.key, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+    def merge(self, rows: DataFrame, version: int) -> None:
+        """Fold `rows` (same schema) into the table as `version`; idempotent per version."""
+        incoming = self._reduce(rows.select(*self.schema.fieldNames())).withColumn(
+            BUCKET, self._bucket())
+        incoming = incoming.persist()
+        try:
+            touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
+            if not touched:
+                return
+            previous = self._read_buckets(self._manifest(before=version), touched)
+            merged = self._reduce(previous.unionByName(incoming.drop(BUCKET)))
+            (merged.withColumn(BUCKET, self._bucket()).repartition(BUCKET)
+             .write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.root}/data/v={version}"))
+            entries = self.spark.createDataFrame([(b, version) for b in touched],
+                                                 f"{BUCKET} int, version bigint")
+            entries.coalesce(1).write.mode("overwrite").parquet(
+                f"{self.root}/manifest/v={version}")
+        finally:
+            incoming.unpersist()
+
+
+class VersionedResult:
+    """Whole small results (one row per group, a top-k list) rewritten per micro-batch.
+
+    Each batch writes `<root>/<name>/v=<batch id>` and then a commit row; readers take the
+    latest committed version, so a half-written version is never read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def write(self, name: str, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={version}")
+
+    def commit(self, version: int) -> None:
+        self.spark.createDataFrame([(version,)], "version bigint").write.mode("overwrite").parquet(
+            f"{self.root}/commits/v={version}")
+
+    def latest(self) -> int | None:
+        try:
+            commits = self.spark.read.schema("version bigint").parquet(f"{self.root}/commits")
+        except Exception:
+            return None
+        row = commits.agg(F.max("version").alias("v")).collect()[0]
+        return row["v"]
+
+    def read(self, name: str, schema: T.StructType | str) -> DataFrame:
+        version = self.latest()
+        if version is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/v={version}")
