@@ -69,11 +69,15 @@ def envelope_batch_id(v: Column) -> Column:
 
 
 def elements_fit(data: Column, type_name: Column) -> Column:
-    """Every element is null, or text for names and nationalities, or an integer for scores."""
-    elements = F.call_function("try_variant_get", data, F.lit("$"), F.lit("array<variant>"))
-    wanted = F.when(type_name == "score", F.lit("BIGINT")).otherwise(F.lit("STRING"))
-    return F.forall(elements, lambda e: F.call_function("is_variant_null", e)
-                    | (F.call_function("schema_of_variant", e) == wanted))
+    """Every element is null, or text for names and nationalities, or an integer for scores.
+
+    The merged schema of the whole list decides in one pass: all integers (nulls merge
+    away) give ARRAY<BIGINT>, all text ARRAY<STRING>, only nulls or none ARRAY<VOID>; any
+    other element type, or a mix, gives something else.
+    """
+    kind = variant_kind(data)
+    wanted = F.when(type_name == "score", F.lit("ARRAY<BIGINT>")).otherwise(F.lit("ARRAY<STRING>"))
+    return (kind == wanted) | (kind == "ARRAY<VOID>")
 
 
 def text_list(data: Column) -> Column:

@@ -16,6 +16,15 @@ from podium.functions import envelopes as env
 TYPES = env.ENVELOPE_TYPES
 
 
+def _fields_once(parsed: DataFrame, keep: list[str], fields: list[Column]) -> DataFrame:
+    """Derive `fields` from the parsed VARIANT `_v` in one generator step.
+
+    Filters on the derived columns stay above the generator, so the optimizer cannot push
+    them below the parse and repeat it: each value is parsed exactly once.
+    """
+    return parsed.select(*keep, F.inline(F.array(F.struct(*fields))))
+
+
 def decode(topic: DataFrame, fail_on_malformed: bool = False) -> DataFrame:
     """Decode every message: partition, offset, value, is_object, type, batch_id, data.
 
@@ -34,10 +43,10 @@ def decode(topic: DataFrame, fail_on_malformed: bool = False) -> DataFrame:
             F.lit(" offset "), F.col("offset").cast("string")))
         type_text = F.when(bad, error).otherwise(type_text)
         obj = F.when(bad, error.cast("boolean")).otherwise(obj)
-    return parsed.select(
-        "partition", "offset", "value", obj.alias("is_object"), type_text.alias("type"),
+    return _fields_once(parsed, ["partition", "offset", "value"], [
+        obj.alias("is_object"), type_text.alias("type"),
         F.when(obj, env.envelope_batch_id(F.col("_v"))).alias("batch_id"),
-        env.member(F.col("_v"), "data").alias("data"))
+        env.member(F.col("_v"), "data").alias("data")])
 
 
 def decode_text(decoded: DataFrame) -> DataFrame:
@@ -143,12 +152,11 @@ def decode_checked(topic: DataFrame) -> DataFrame:
     parsed = topic.select("partition", "offset", "value",
                           env.parse_value(F.col("value")).alias("_v"))
     obj = env.is_object(F.col("_v"))
-    return parsed.select(
-        "partition", "offset", "value", obj.alias("is_object"),
-        env.envelope_type(F.col("_v")).alias("type"),
+    return _fields_once(parsed, ["partition", "offset", "value"], [
+        obj.alias("is_object"), env.envelope_type(F.col("_v")).alias("type"),
         F.when(obj, env.variant_kind(env.member(F.col("_v"), "type"))).alias("_type_kind"),
         F.when(obj, env.envelope_batch_id(F.col("_v"))).alias("batch_id"),
-        env.member(F.col("_v"), "data").alias("data"))
+        env.member(F.col("_v"), "data").alias("data")])
 
 
 def quarantine(topic: DataFrame, check_elements: bool = True) -> tuple[DataFrame, DataFrame]:

@@ -6,9 +6,10 @@ ordered by their first kept record, and every tie goes to the earlier record.
 
 Shuffles: deduplication hashes on the name (a row_number window whose partial limit runs
 before the exchange, so a name repeated millions of times reaches the exchange once per map
-partition). Group statistics are one aggregate with map-side partial aggregation, so a
-nationality holding a large share of rows never gathers its rows in one task. Top-k keeps at
-most k candidates per group before any global step.
+partition). Group statistics are one hash aggregate with map-side partial aggregation, so a
+nationality holding a large share of rows never gathers its rows in one task. Each group's
+leaders (its top k) come from one window whose partial limit keeps k rows per group and map
+partition. Everything after those two passes works on one row per group, or k per group.
 """
 
 from __future__ import annotations
@@ -42,44 +43,53 @@ def first_per_name(records: DataFrame, name: str = NAME, order: Sequence[str] =
             .where(F.col("_first") == 1).drop("_first"))
 
 
-def group_stats(kept: DataFrame, group: str = GROUP, name: str = NAME, score: str = SCORE,
+def group_stats(kept: DataFrame, group: str = GROUP, score: str = SCORE,
                 order: Sequence[str] = ORDER) -> DataFrame:
-    """One row per group of kept records.
-
-    Columns: the group, `group_seq` (its first record's order key), `average_score` (mean of
-    non-null scores, null when there are none), `scored` (their count) and `top` (the record
-    with the highest score, the earliest winning ties; null when no score is present).
-    """
-    o = order_key(order)
-    rank_key = F.when(F.col(score).isNotNull(),
-                      F.struct((-F.col(score)).alias("neg_score"), o.alias("o")))
-    record = F.struct(*[F.col(c) for c in order], F.col(name).alias("name"),
-                      F.col(score).alias("score"))
+    """One row per group of kept records: the group, `group_seq` (its first record's order
+    key), `average_score` (mean of non-null scores, null when there are none) and `scored`
+    (their count). A hash aggregate, combined partially before the shuffle."""
     return kept.groupBy(group).agg(
-        F.min(o).alias("group_seq"),
+        F.min(order_key(order)).alias("group_seq"),
         F.avg(score).alias("average_score"),
         F.count(score).alias("scored"),
-        F.min_by(record, rank_key).alias("top"),
     )
 
 
+def group_leaders(kept: DataFrame, k: int = 3, group: str = GROUP, name: str = NAME,
+                  score: str = SCORE, order: Sequence[str] = ORDER) -> DataFrame:
+    """Each group's k best kept records by score, the earliest first on ties, numbered by
+    `place` from 1. Records with a null score never place.
+
+    The window's partial limit keeps at most k rows per group and map partition before the
+    shuffle, so a group holding a large share of all rows costs no more than a small one.
+    """
+    w = Window.partitionBy(group).orderBy(F.desc(score), *[F.asc(c) for c in order])
+    return (kept.where(F.col(score).isNotNull())
+            .select(group, *order, name, score, F.row_number().over(w).alias("place"))
+            .where(F.col("place") <= k))
+
+
+def _with_group_order(leaders: DataFrame, stats: DataFrame, group: str) -> DataFrame:
+    group_order = stats.select(F.col(group).alias("_g"), F.col("group_seq").alias("_gseq"),
+                               "average_score")
+    return leaders.join(group_order, leaders[group].eqNullSafe(group_order["_g"])).drop("_g")
+
+
 def group_average(stats: DataFrame, group: str = GROUP) -> DataFrame:
     return stats.select(group, "average_score")
 
 
-def group_top(stats: DataFrame, group: str = GROUP, order: Sequence[str] = ORDER) -> DataFrame:
+def group_top(leaders: DataFrame, group: str = GROUP, order: Sequence[str] = ORDER) -> DataFrame:
     """The top record of each group that has a non-null score."""
-    return (stats.where(F.col("top").isNotNull())
-            .select(group, *[F.col(f"top.{c}").alias(c) for c in order],
-                    F.col("top.name").alias("name"), F.col("top.score").alias("score")))
+    return leaders.where(F.col("place") == 1).select(group, *order, NAME, SCORE)
 
 
-def group_summary(stats: DataFrame, group: str = GROUP) -> DataFrame:
+def group_summary(stats: DataFrame, leaders: DataFrame, group: str = GROUP) -> DataFrame:
     """Average and labelled top scorer of every group having a non-null score."""
-    return (stats.where(F.col("average_score").isNotNull())
-            .select(group, "average_score",
-                    score_label(F.col("top.name"), F.col("top.score")).alias("top_player"),
-                    "group_seq"))
+    firsts = _with_group_order(leaders.where(F.col("place") == 1), stats, group)
+    return firsts.select(group, "average_score",
+                         score_label(F.col(NAME), F.col(SCORE)).alias("top_player"),
+                         F.col("_gseq").alias("group_seq"))
 
 
 def best_group(stats: DataFrame, group: str = GROUP) -> DataFrame:
@@ -107,20 +117,15 @@ def group_ranking(stats: DataFrame, group: str = GROUP) -> DataFrame:
                     "average_score", "group_seq"))
 
 
-def top_k(kept: DataFrame, stats: DataFrame, k: int = 3, group: str = GROUP, name: str = NAME,
-          score: str = SCORE, order: Sequence[str] = ORDER) -> DataFrame:
+def top_k(stats: DataFrame, leaders: DataFrame, k: int = 3, group: str = GROUP,
+          name: str = NAME, score: str = SCORE, order: Sequence[str] = ORDER) -> DataFrame:
     """The k best kept records: score descending, then group order, then record order.
 
     Within one group the group order is constant, so the global top k is found among each
-    group's own top k; the window's partial limit keeps at most k rows per group and map
-    partition before the shuffle. Output: rank (1..k), the order columns, name, score, group.
+    group's own top k (`group_leaders`, at most k rows per group). Output: rank (1..k), the
+    order columns, name, score, group.
     """
-    w = Window.partitionBy(group).orderBy(F.desc(score), *[F.asc(c) for c in order])
-    candidates = (kept.where(F.col(score).isNotNull())
-                  .withColumn("_r", F.row_number().over(w))
-                  .where(F.col("_r") <= k).drop("_r"))
-    group_order = stats.select(F.col(group).alias("_g"), F.col("group_seq").alias("_gseq"))
-    joined = candidates.join(group_order, candidates[group].eqNullSafe(group_order["_g"]))
+    joined = _with_group_order(leaders.where(F.col("place") <= k), stats, group)
     ranking = [F.desc(score), F.asc("_gseq"), *[F.asc(c) for c in order]]
     best = joined.orderBy(*ranking).limit(k)
     return best.select(F.row_number().over(Window.orderBy(*ranking)).cast("int").alias("rank"),

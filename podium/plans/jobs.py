@@ -45,13 +45,13 @@ def group_average(spark: SparkSession, folder: str) -> DataFrame:
 
 def group_top(spark: SparkSession, folder: str) -> DataFrame:
     """Top scorer per nationality, the earliest record winning ties."""
-    return lb.group_top(_board(spark, folder).stats).select("nationality", "seq", "name",
-                                                             "score")
+    return lb.group_top(_board(spark, folder).leaders).select("nationality", "seq", "name",
+                                                               "score")
 
 
 def group_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Average, labelled top scorer and first-seen order of each nationality."""
-    return lb.group_summary(_board(spark, folder).stats)
+    return _board(spark, folder).summary
 
 
 def best_group(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,11 +91,11 @@ def score_label(spark: SparkSession, folder: str) -> DataFrame:
 
 def group_line(spark: SparkSession, folder: str) -> DataFrame:
     """One report line per nationality with a non-null score."""
-    stats = _board(spark, folder).stats.where(F.col("average_score").isNotNull())
-    return stats.select("group_seq", "nationality",
-                        labels.group_line(F.col("nationality"), F.col("average_score"),
-                                          labels.score_label(F.col("top.name"),
-                                                             F.col("top.score"))).alias("line"))
+    summary = _board(spark, folder).summary
+    return summary.select("group_seq", "nationality",
+                          F.concat(labels.text_or_none(F.col("nationality")), F.lit(": Avg="),
+                                   labels.one_decimal(F.col("average_score")), F.lit(", Top="),
+                                   F.col("top_player")).alias("line"))
 
 
 def best_group_line(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,9 +310,7 @@ def cdc_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 
 def leaderboard_of_table(rows: DataFrame, order: str = "id") -> DataFrame:
     """Group summary with `is_best` over a keyed table, its key serving as record order."""
-    kept = lb.first_per_name(rows, order=(order,))
-    stats = lb.group_stats(kept, order=(order,))
-    return lb.with_best_flag(lb.group_summary(stats))
+    return lb.with_best_flag(report.build(rows, order=(order,), k=1).summary)
 
 
 def topic_scan_bounded(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:

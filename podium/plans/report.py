@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.functions.labels import best_group_line, group_line, score_label, top_k_line
+from podium.functions.labels import best_group_line, one_decimal, score_label, top_k_line
 from podium.operators import leaderboard as lb
 
 
@@ -22,27 +22,33 @@ from podium.operators import leaderboard as lb
 class Leaderboard:
     kept: DataFrame
     stats: DataFrame
+    leaders: DataFrame
     top: DataFrame
 
+    @property
+    def summary(self) -> DataFrame:
+        return lb.group_summary(self.stats, self.leaders)
+
 
 def build(records: DataFrame, order: Sequence[str] = lb.ORDER, k: int = 3,
           tiebreak: Sequence[Column] = ()) -> Leaderboard:
-    """Deduplicate records by name, then compute group statistics and the top k."""
+    """Deduplicate records by name, then compute group statistics, leaders and the top k."""
     kept = lb.first_per_name(records, order=order, tiebreak=tiebreak)
     stats = lb.group_stats(kept, order=order)
-    top = lb.top_k(kept, stats, k=k, order=order)
-    return Leaderboard(kept, stats, top)
+    leaders = lb.group_leaders(kept, k=max(k, 1), order=order)
+    top = lb.top_k(stats, leaders, k=k, order=order)
+    return Leaderboard(kept, stats, leaders, top)
 
 
 def report_lines(board: Leaderboard, group: str = lb.GROUP) -> DataFrame:
     """section STRING, position INT, line STRING; no rows when no score is present."""
-    scored = board.stats.where(F.col("average_score").isNotNull())
     # One row per group: the window's single partition is bounded by the group count.
-    groups = scored.select(
+    groups = board.summary.select(
         F.lit("group").alias("section"),
         F.row_number().over(Window.orderBy("group_seq")).cast("int").alias("position"),
-        group_line(F.col(group), F.col("average_score"),
-                   score_label(F.col("top.name"), F.col("top.score"))).alias("line"))
+        F.concat(F.coalesce(F.col(group), F.lit("None")), F.lit(": Avg="),
+                 one_decimal(F.col("average_score")), F.lit(", Top="),
+                 F.col("top_player")).alias("line"))
     best = lb.best_group(board.stats, group).select(
         F.lit("best").alias("section"), F.lit(1).alias("position"),
         best_group_line(F.col(group), F.col("average_score")).alias("line"))

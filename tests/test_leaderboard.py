@@ -45,10 +45,10 @@ def test_average_top_and_summary(spark):
     board = board_of(spark, SAMPLE)
     avg = {r.nationality: r.average_score for r in lb.group_average(board.stats).collect()}
     assert avg == pytest.approx({"Austria": 5.5, "US": 5.0})
-    top = {r.nationality: (r.name, r.score) for r in lb.group_top(board.stats).collect()}
+    top = {r.nationality: (r.name, r.score) for r in lb.group_top(board.leaders).collect()}
     assert top == {"Austria": ("Alex", 7), "US": ("Josef", 8)}
     summary = {(r.nationality, r.average_score, r.top_player)
-               for r in lb.group_summary(board.stats).collect()}
+               for r in board.summary.collect()}
     assert summary == {("Austria", 5.5, "Alex (7)"), ("US", 5.0, "Josef (8)")}
 
 
@@ -79,7 +79,7 @@ def test_ties_go_to_group_order_then_record_order(spark, partitions):
     rows = [(0, "A", 1, "X"), (1, "B", 5, "Y"), (2, "C", 5, "X"), (3, "D", 5, "Y"),
             (4, "E", 5, "X")]
     board = board_of(spark, rows, partitions)
-    top = {r.nationality: r.name for r in lb.group_top(board.stats).collect()}
+    top = {r.nationality: r.name for r in lb.group_top(board.leaders).collect()}
     assert top == {"X": "C", "Y": "B"}
     assert [r.name for r in board.top.orderBy("rank").collect()] == ["C", "E", "B"]
 
@@ -134,7 +134,7 @@ def test_empty_input_gives_no_rows(spark):
     board = board_of(spark, [])
     assert report.report_lines(board).count() == 0
     assert lb.overall_summary(board.stats, board.top).count() == 0
-    assert lb.group_summary(board.stats).count() == 0
+    assert board.summary.count() == 0
 
 
 def test_null_nationality_is_a_group_everywhere(spark):
@@ -152,7 +152,7 @@ def test_ranking_and_best_flag(spark):
     ranks = [(r.rank, r.nationality) for r in lb.group_ranking(board.stats).orderBy("rank").collect()]
     assert ranks == [(1, "Y"), (2, "X"), (3, "Z")]
     flags = {r.nationality: r.is_best
-             for r in lb.with_best_flag(lb.group_summary(board.stats)).collect()}
+             for r in lb.with_best_flag(board.summary).collect()}
     assert flags == {"X": False, "Y": True, "Z": False}
 
 
