@@ -66,7 +66,7 @@ def test_stream_leaderboard_equals_batch(spark, folder):
     parts = split_table(spark, "score_records", 3, folder, "name")
     land(parts, folder, "score_records")
     got = streams.stream_leaderboard(spark, folder, max_files=1, buckets=8)
-    want = lb.with_best_flag(lb.group_summary(jobs._board(spark, SOURCE).stats))
+    want = lb.with_best_flag(jobs._board(spark, SOURCE).summary)
     assert rows(got) == rows(want)
 
 
