@@ -133,16 +133,32 @@ def current_state(players: DataFrame, changes: DataFrame, snapshot_at: str,
             .select("id", *[F.col(f"last.{f}").alias(f) for f in ROW_FIELDS[1:]]))
 
 
-def versions(players: DataFrame, changes: DataFrame, snapshot_at: str) -> DataFrame:
+def versions(players: DataFrame, changes: DataFrame, snapshot_at: str,
+             lsn_span: int = 1 << 16) -> DataFrame:
     """Each row version with its validity: id, name, nationality, score, valid_from,
     valid_to, opened_lsn. A version ends at the next action on its id (a close, or an open
-    that replaces it); snapshot versions have no start and no opening lsn."""
-    acts = actions(players, after_snapshot(changes, snapshot_at)).where(F.col("id").isNotNull())
-    w = Window.partitionBy("id").orderBy("ord")
-    return (acts.withColumn("valid_to", F.lead("ts").over(w))
-            .where(F.col("alive"))
-            .select("id", *ROW_FIELDS[1:], F.col("ts").alias("valid_from"), "valid_to",
-                    F.col("lsn").alias("opened_lsn")))
+    that replaces it); snapshot versions have no start and no opening lsn.
+
+    An id's history is cut into lsn ranges of `lsn_span`, so an id that takes a large share
+    of all changes is spread over many window partitions. The next action inside a range
+    comes from `lead`; the last version of a range ends at the first action of the id's next
+    non-empty range, looked up in a table of one row per (id, range).
+    """
+    acts = (actions(players, after_snapshot(changes, snapshot_at)).where(F.col("id").isNotNull())
+            .withColumn("span", F.coalesce(F.floor(F.col("lsn") / F.lit(lsn_span)),
+                                           F.lit(-1)).cast("bigint")))
+    inside = acts.withColumn(
+        "next_ts", F.lead("ts").over(Window.partitionBy("id", "span").orderBy("ord")))
+    firsts = acts.groupBy("id", "span").agg(F.min_by("ts", F.col("ord")).alias("first_ts"))
+    following = firsts.select(
+        "id", "span",
+        F.lead("first_ts").over(Window.partitionBy("id").orderBy("span")).alias("after_span"))
+    opened = inside.where(F.col("alive")).join(following, ["id", "span"], "left")
+    return opened.select(
+        "id", *ROW_FIELDS[1:], F.col("ts").alias("valid_from"),
+        F.when(F.col("next_ts").isNotNull(), F.col("next_ts"))
+        .otherwise(F.col("after_span")).alias("valid_to"),
+        F.col("lsn").alias("opened_lsn"))
 
 
 def op_counts(changes: DataFrame) -> DataFrame:

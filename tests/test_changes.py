@@ -120,3 +120,12 @@ def test_changelog_row_count_law(spark):
     counts = {r.op: r.events for r in changes.op_counts(log).collect()}
     rows = changes.changelog(changes.replay_dedup(log)).count()
     assert rows == counts.get("c", 0) + 2 * counts.get("u", 0) + counts.get("d", 0)
+
+
+@pytest.mark.parametrize("span", [1, 7, 1 << 40])
+def test_versions_do_not_depend_on_the_lsn_range_width(spark, span):
+    players = read_table(spark, data_dir("sf0.001"), "players")
+    log = read_table(spark, data_dir("sf0.001"), "player_changes")
+    base = changes.versions(players, log, AT, lsn_span=1 << 20).collect()
+    got = changes.versions(players, log, AT, lsn_span=span).collect()
+    assert sorted(map(str, got)) == sorted(map(str, base))
