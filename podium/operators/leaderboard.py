@@ -70,8 +70,10 @@ def group_leaders(kept: DataFrame, k: int = 3, group: str = GROUP, name: str = N
 
 
 def _with_group_order(leaders: DataFrame, stats: DataFrame, group: str) -> DataFrame:
-    group_order = stats.select(F.col(group).alias("_g"), F.col("group_seq").alias("_gseq"),
-                               "average_score")
+    # Only groups with a score have leaders. Reading `scored` also keeps every branch of a
+    # report scanning the same columns, so they share one shuffle of the kept records.
+    group_order = stats.where(F.col("scored") > 0).select(
+        F.col(group).alias("_g"), F.col("group_seq").alias("_gseq"), "average_score")
     return leaders.join(group_order, leaders[group].eqNullSafe(group_order["_g"])).drop("_g")
 
 
