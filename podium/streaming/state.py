@@ -65,12 +65,12 @@ class KeyedStateTable:
         """The current rows of the table (delete markers included)."""
         return self._read_buckets(self._manifest(), None)
 
-    def _reduce(self, rows: DataFrame) -> DataFrame:
+    def _reduce(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         pick = F.max_by if self.prefer == "max" else F.min_by
         values = [c for c in self.schema.fieldNames() if c not in self.key]
-        best = rows.groupBy(*self.key).agg(
+        best = rows.groupBy(*by, *self.key).agg(
             pick(F.struct(*values), F.col(self.order)).alias("_row"))
-        return best.select(*self.key, *[F.col(f"_row.{c}").alias(c) for c in values])
+        return best.select(*by, *self.key, *[F.col(f"_row.{c}").alias(c) for c in values])
 
     def merge(self, rows: DataFrame, version: int) -> None:
         """Fold `rows` (same schema) into the table as `version`; idempotent per version."""
@@ -78,13 +78,17 @@ class KeyedStateTable:
             BUCKET, self._bucket())
         incoming = incoming.persist()
         try:
+            # At most `buckets` small values reach the driver.
             touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
             if not touched:
                 return
             previous = self._read_buckets(self._manifest(before=version), touched)
-            merged = self._reduce(previous.unionByName(incoming.drop(BUCKET)))
-            (merged.withColumn(BUCKET, self._bucket()).repartition(BUCKET)
-             .write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.root}/data/v={version}"))
+            both = previous.withColumn(BUCKET, self._bucket()).unionByName(incoming)
+            # Clustered by bucket only: the merge aggregate and the bucketed write share one
+            # shuffle, and each bucket is written as one file.
+            merged = self._reduce(both.repartition(BUCKET), by=[BUCKET])
+            (merged.write.mode("overwrite").partitionBy(BUCKET)
+             .parquet(f"{self.root}/data/v={version}"))
             entries = self.spark.createDataFrame([(b, version) for b in touched],
                                                  f"{BUCKET} int, version bigint")
             entries.coalesce(1).write.mode("overwrite").parquet(
