@@ -181,3 +181,16 @@ def test_batches_positional_join_law(spark, scale):
 
 def test_data_dir_is_configured():
     assert os.path.isdir(data_dir("sf0.001"))
+
+
+@pytest.mark.parametrize("name", ["envelope_route", "envelope_message", "envelope_assemble",
+                                  "topic_records", "envelope_quarantine",
+                                  "validated_leaderboard_report", "batches_leaderboard",
+                                  "positional_join", "envelope_complete"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_topic_jobs_match_reference_sql(spark, name, scale):
+    from podium.plans import jobs
+    from podium.plans.sql import load
+    from tests.compare import same
+    ok, msg = same(getattr(jobs, name)(spark, data_dir(scale)), data_dir(scale), load(name))
+    assert ok, msg
