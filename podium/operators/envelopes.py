@@ -216,4 +216,4 @@ def publish(messages_df: DataFrame, fmt: str, path: str | None = None,
     if fmt == "kafka":
         writer.save()
     else:
-        messages_df.repartition("key").write.mode("overwrite").format(fmt).save(path)
+        messages_df.repartition("key").write.format(fmt).save(path)

@@ -217,7 +217,7 @@ def validated_leaderboard_report(spark: SparkSession, folder: str,
     """Report lines over the valid messages; invalid ones go to `quarantine_path` if given."""
     records, rejected = envelopes.validated_records(_topic(spark, folder))
     if quarantine_path:
-        rejected.write.mode("overwrite").parquet(quarantine_path)
+        rejected.write.parquet(quarantine_path)
     return report.report_lines(report.build(records, order=BATCH_ORDER))
 
 

@@ -60,14 +60,16 @@ def report_lines(board: Leaderboard, group: str = lb.GROUP) -> DataFrame:
     return groups.unionByName(best).unionByName(top)
 
 
-def write_lines(lines: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write report lines to a folder; `text` writes only the line column, in report order."""
+def write_lines(lines: DataFrame, path: str, fmt: str = "parquet",
+                mode: str = "errorifexists") -> None:
+    """Write report lines to a new folder; `text` writes only the line column, in report
+    order (the report is a few lines per group, so one ordered file is small)."""
     if fmt == "text":
         (lines.orderBy(F.expr("case section when 'group' then 0 when 'best' then 1 else 2 end"),
                        "position")
-         .coalesce(1).select("line").write.mode("overwrite").text(path))
+         .coalesce(1).select("line").write.mode(mode).text(path))
     else:
-        lines.write.mode("overwrite").format(fmt).save(path)
+        lines.write.mode(mode).format(fmt).save(path)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -42,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = getattr(jobs, args.job)(spark, args.input)
     if args.partitions:
         result = result.repartition(args.partitions)
-    result.write.mode("overwrite").format(args.format).save(args.output)
+    result.write.format(args.format).save(args.output)
 
 
 if __name__ == "__main__":

@@ -61,7 +61,7 @@ class BoundedTopicRead:
 
     def commit(self) -> None:
         rows = [(p, o) for p, o in sorted(self.next_positions.items())]
-        (self.spark.createDataFrame(rows, POSITIONS).coalesce(1).write.mode("overwrite")
+        (self.spark.createDataFrame(rows, POSITIONS).coalesce(1).write
          .parquet(f"{self.state_dir}/positions/run={self.run}"))
 
     def kafka_starting_offsets(self, topic_name: str) -> str:

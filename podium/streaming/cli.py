@@ -73,7 +73,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             players = spark.read.format("jdbc").options(**_options(args.option)).load()
         else:
             players = spark.read.schema(PLAYERS).parquet(args.players)
-        jobs.snapshot_lines(players).write.mode("overwrite").parquet(f"{args.sink}/snapshot")
+        jobs.snapshot_lines(players).write.mode("ignore").parquet(f"{args.sink}/snapshot")
         stream = file_stream(spark, args.changes, PLAYER_CHANGES)
         args.sink = f"{args.sink}/changes"
         _write(jobs.change_lines(stream, args.snapshot_at), args)

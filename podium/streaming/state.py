@@ -2,18 +2,19 @@
 
 A table keeps one row per key: the row with the greatest (or least) order value seen so
 far, delete markers included, so a replayed or older event can never override a newer one.
-Rows are spread over hash buckets; each micro-batch rewrites only the buckets its keys touch
-into a new version folder named after the batch id, then records those buckets in a
-manifest. A replayed batch id rewrites the same version from the versions before it, so
-replays are harmless; readers take, per bucket, the latest recorded version.
+Rows are spread over hash buckets; each micro-batch writes only the buckets its keys touch,
+into a new folder of its own, then records those buckets in a manifest. Nothing is ever
+overwritten or removed: a replayed batch id writes a fresh attempt built from the versions
+before it, with the same content, and readers take, per bucket, the latest recorded version.
 
 Layout below `root`:
-    data/v=<version>/state_bucket=<b>/part-*.parquet
-    manifest/v=<version>/part-*.parquet      rows of (state_bucket, version)
+    data/v=<version>-<attempt>/state_bucket=<b>/part-*.parquet
+    manifest/v=<version>-<attempt>/part-*.parquet     rows of (state_bucket, version, path)
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BUCKET = "state_bucket"
+MANIFEST = T.StructType([T.StructField(BUCKET, T.IntegerType()),
+                         T.StructField("version", T.LongType()),
+                         T.StructField("path", T.StringType())])
+
+
+def _attempt(version: int) -> str:
+    return f"v={version}-{uuid.uuid4().hex[:12]}"
 
 
 class KeyedStateTable:
@@ -39,22 +47,22 @@ class KeyedStateTable:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
 
-    def _manifest(self, before: int | None = None) -> dict[int, int]:
-        """Latest version per bucket (at most `buckets` rows reach the driver)."""
-        manifest_schema = T.StructType([T.StructField(BUCKET, T.IntegerType()),
-                                        T.StructField("version", T.LongType())])
+    def manifest(self, before: int | None = None) -> dict[int, str]:
+        """Data folder of the latest version of each bucket (at most `buckets` rows reach
+        the driver)."""
         try:
-            rows = self.spark.read.schema(manifest_schema).parquet(f"{self.root}/manifest")
+            rows = self.spark.read.schema(MANIFEST).parquet(f"{self.root}/manifest")
         except Exception:
             return {}
         if before is not None:
             rows = rows.where(F.col("version") < before)
-        latest = rows.groupBy(BUCKET).agg(F.max("version").alias("version")).collect()
-        return {r[BUCKET]: r["version"] for r in latest}
+        latest = rows.groupBy(BUCKET).agg(
+            F.max_by("path", F.struct("version", "path")).alias("path")).collect()
+        return {r[BUCKET]: r["path"] for r in latest}
 
-    def _read_buckets(self, manifest: dict[int, int], buckets: Sequence[int] | None) -> DataFrame:
+    def _read_buckets(self, manifest: dict[int, str], buckets: Sequence[int] | None) -> DataFrame:
         wanted = manifest if buckets is None else {b: manifest[b] for b in buckets if b in manifest}
-        paths = [f"{self.root}/data/v={v}/{BUCKET}={b}" for b, v in sorted(wanted.items())]
+        paths = [f"{p}/{BUCKET}={b}" for b, p in sorted(wanted.items())]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -63,7 +71,7 @@ class KeyedStateTable:
 
     def read(self) -> DataFrame:
         """The current rows of the table (delete markers included)."""
-        return self._read_buckets(self._manifest(), None)
+        return self._read_buckets(self.manifest(), None)
 
     def _reduce(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         pick = F.max_by if self.prefer == "max" else F.min_by
@@ -73,7 +81,7 @@ class KeyedStateTable:
         return best.select(*by, *self.key, *[F.col(f"_row.{c}").alias(c) for c in values])
 
     def merge(self, rows: DataFrame, version: int) -> None:
-        """Fold `rows` (same schema) into the table as `version`; idempotent per version."""
+        """Fold `rows` (same schema) into the table as `version`; replays are harmless."""
         incoming = self._reduce(rows.select(*self.schema.fieldNames())).withColumn(
             BUCKET, self._bucket())
         incoming = incoming.persist()
@@ -82,49 +90,50 @@ class KeyedStateTable:
             touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
             if not touched:
                 return
-            previous = self._read_buckets(self._manifest(before=version), touched)
+            previous = self._read_buckets(self.manifest(before=version), touched)
             both = previous.withColumn(BUCKET, self._bucket()).unionByName(incoming)
             # Clustered by bucket only: the merge aggregate and the bucketed write share one
             # shuffle, and each bucket is written as one file.
             merged = self._reduce(both.repartition(BUCKET), by=[BUCKET])
-            (merged.write.mode("overwrite").partitionBy(BUCKET)
-             .parquet(f"{self.root}/data/v={version}"))
-            entries = self.spark.createDataFrame([(b, version) for b in touched],
-                                                 f"{BUCKET} int, version bigint")
-            entries.coalesce(1).write.mode("overwrite").parquet(
-                f"{self.root}/manifest/v={version}")
+            attempt = _attempt(version)
+            data_path = f"{self.root}/data/{attempt}"
+            merged.write.partitionBy(BUCKET).parquet(data_path)
+            entries = self.spark.createDataFrame([(b, version, data_path) for b in touched],
+                                                 MANIFEST)
+            entries.coalesce(1).write.parquet(f"{self.root}/manifest/{attempt}")
         finally:
             incoming.unpersist()
 
 
 class VersionedResult:
-    """Whole small results (one row per group, a top-k list) rewritten per micro-batch.
+    """Whole small results (one row per group, a top-k list) written anew per micro-batch.
 
-    Each batch writes `<root>/<name>/v=<batch id>` and then a commit row; readers take the
-    latest committed version, so a half-written version is never read.
+    Each batch writes `<root>/<name>/v=<batch id>-<attempt>` and then a commit row naming
+    it; readers take the latest committed version, so a half-written one is never read.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def write(self, name: str, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={version}")
+    def write(self, name: str, df: DataFrame, version: int) -> str:
+        path = f"{self.root}/{name}/{_attempt(version)}"
+        df.write.parquet(path)
+        return path
 
-    def commit(self, version: int) -> None:
-        self.spark.createDataFrame([(version,)], "version bigint").write.mode("overwrite").parquet(
-            f"{self.root}/commits/v={version}")
+    def commit(self, version: int, paths: dict[str, str]) -> None:
+        rows = [(version, name, path) for name, path in paths.items()]
+        (self.spark.createDataFrame(rows, "version bigint, name string, path string")
+         .coalesce(1).write.parquet(f"{self.root}/commits/{_attempt(version)}"))
 
-    def latest(self) -> int | None:
+    def read(self, name: str, schema: T.StructType | str) -> DataFrame:
         try:
-            commits = self.spark.read.schema("version bigint").parquet(f"{self.root}/commits")
+            commits = self.spark.read.schema("version bigint, name string, path string").parquet(
+                f"{self.root}/commits")
         except Exception:
-            return None
-        row = commits.agg(F.max("version").alias("v")).collect()[0]
-        return row["v"]
-
-    def read(self, name: str, schema: T.StructType | str) -> DataFrame:
-        version = self.latest()
-        if version is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/v={version}")
+        latest = (commits.where(F.col("name") == name)
+                  .agg(F.max_by("path", F.struct("version", "path")).alias("path")).collect())
+        if not latest or latest[0]["path"] is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(latest[0]["path"])
