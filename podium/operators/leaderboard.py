@@ -69,6 +69,34 @@ def group_leaders(kept: DataFrame, k: int = 3, group: str = GROUP, name: str = N
             .where(F.col("place") <= k))
 
 
+def partial_stats(kept: DataFrame, by: Sequence[str], group: str = GROUP, score: str = SCORE,
+                  order: str = "seq") -> DataFrame:
+    """Group statistics of each part of the kept records (parts named by `by`): the exact
+    integer sum and count of scores and the first seq, to be combined by `combine_stats`."""
+    return kept.groupBy(*by, group).agg(
+        F.sum(score).alias("total"), F.count(score).alias("scored"),
+        F.min(order).alias("group_seq"))
+
+
+def combine_stats(parts: DataFrame, group: str = GROUP) -> DataFrame:
+    """Statistics of the whole from those of its parts; the mean is the exact sum over the
+    count, as `group_stats` computes it."""
+    total, scored = F.sum("total"), F.sum("scored")
+    return parts.groupBy(group).agg(
+        F.min("group_seq").alias("group_seq"),
+        F.when(scored > 0, total.cast("double") / scored.cast("double")).alias("average_score"),
+        scored.cast("bigint").alias("scored"))
+
+
+def partial_leaders(kept: DataFrame, by: Sequence[str], k: int = 3, group: str = GROUP,
+                    name: str = NAME, score: str = SCORE, order: str = "seq") -> DataFrame:
+    """Each part's top k per group; the top k of the whole lie among them."""
+    w = Window.partitionBy(*by, group).orderBy(F.desc(score), F.asc(order))
+    return (kept.where(F.col(score).isNotNull())
+            .select(*by, group, order, name, score, F.row_number().over(w).alias("place"))
+            .where(F.col("place") <= k).drop("place"))
+
+
 def _with_group_order(leaders: DataFrame, stats: DataFrame, group: str) -> DataFrame:
     # Only groups with a score have leaders. Reading `scored` also keeps every branch of a
     # report scanning the same columns, so they share one shuffle of the kept records.

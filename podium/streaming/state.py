@@ -31,6 +31,26 @@ def _attempt(version: int) -> str:
     return f"v={version}-{uuid.uuid4().hex[:12]}"
 
 
+def latest_folders(spark: SparkSession, root: str, before: int | None = None) -> dict[int, str]:
+    """Data folder of the latest recorded version of each bucket below `root` (one row per
+    bucket reaches the driver)."""
+    try:
+        rows = spark.read.schema(MANIFEST).parquet(f"{root}/manifest")
+    except Exception:
+        return {}
+    if before is not None:
+        rows = rows.where(F.col("version") < before)
+    latest = rows.groupBy(BUCKET).agg(
+        F.max_by("path", F.struct("version", "path")).alias("path")).collect()
+    return {r[BUCKET]: r["path"] for r in latest}
+
+
+def _record(spark: SparkSession, root: str, attempt: str, version: int, data_path: str,
+            buckets: Sequence[int]) -> None:
+    entries = spark.createDataFrame([(b, version, data_path) for b in buckets], MANIFEST)
+    entries.coalesce(1).write.parquet(f"{root}/manifest/{attempt}")
+
+
 class KeyedStateTable:
     def __init__(self, spark: SparkSession, root: str, key: Sequence[str], order: str,
                  schema: T.StructType, prefer: str = "max", buckets: int = 64):
@@ -48,17 +68,8 @@ class KeyedStateTable:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
 
     def manifest(self, before: int | None = None) -> dict[int, str]:
-        """Data folder of the latest version of each bucket (at most `buckets` rows reach
-        the driver)."""
-        try:
-            rows = self.spark.read.schema(MANIFEST).parquet(f"{self.root}/manifest")
-        except Exception:
-            return {}
-        if before is not None:
-            rows = rows.where(F.col("version") < before)
-        latest = rows.groupBy(BUCKET).agg(
-            F.max_by("path", F.struct("version", "path")).alias("path")).collect()
-        return {r[BUCKET]: r["path"] for r in latest}
+        """Data folder of the latest version of each bucket."""
+        return latest_folders(self.spark, self.root, before)
 
     def _read_buckets(self, manifest: dict[int, str], buckets: Sequence[int] | None) -> DataFrame:
         wanted = manifest if buckets is None else {b: manifest[b] for b in buckets if b in manifest}
@@ -80,8 +91,11 @@ class KeyedStateTable:
             pick(F.struct(*values), F.col(self.order)).alias("_row"))
         return best.select(*by, *self.key, *[F.col(f"_row.{c}").alias(c) for c in values])
 
-    def merge(self, rows: DataFrame, version: int) -> None:
-        """Fold `rows` (same schema) into the table as `version`; replays are harmless."""
+    def merge(self, rows: DataFrame, version: int) -> tuple[str, list[int]] | None:
+        """Fold `rows` (same schema) into the table as `version`; replays are harmless.
+
+        Returns the new data folder and the buckets written to it, or None when `rows` is
+        empty."""
         incoming = self._reduce(rows.select(*self.schema.fieldNames())).withColumn(
             BUCKET, self._bucket())
         incoming = incoming.persist()
@@ -89,7 +103,7 @@ class KeyedStateTable:
             # At most `buckets` small values reach the driver.
             touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
             if not touched:
-                return
+                return None
             previous = self._read_buckets(self.manifest(before=version), touched)
             both = previous.withColumn(BUCKET, self._bucket()).unionByName(incoming)
             # Clustered by bucket only: the merge aggregate and the bucketed write share one
@@ -98,13 +112,36 @@ class KeyedStateTable:
             attempt = _attempt(version)
             data_path = f"{self.root}/data/{attempt}"
             merged.write.partitionBy(BUCKET).parquet(data_path)
-            entries = self.spark.createDataFrame([(b, version, data_path) for b in touched],
-                                                 MANIFEST)
-            entries.coalesce(1).write.parquet(f"{self.root}/manifest/{attempt}")
+            _record(self.spark, self.root, attempt, version, data_path, touched)
+            return data_path, touched
         finally:
             incoming.unpersist()
 
 
+class BucketParts:
+    """Per-bucket derived rows (such as partial aggregates of a state table's buckets),
+    replaced bucket by bucket with the same versioned, never-overwritten layout."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def write(self, parts: DataFrame, version: int, buckets: Sequence[int]) -> None:
+        """`parts` holds the rows of the given buckets, with column `state_bucket`."""
+        attempt = _attempt(version)
+        data_path = f"{self.root}/data/{attempt}"
+        parts.repartition(BUCKET).write.partitionBy(BUCKET).parquet(data_path)
+        _record(self.spark, self.root, attempt, version, data_path, buckets)
+
+    def read(self) -> DataFrame:
+        paths = [f"{p}/{BUCKET}={b}" for b, p in
+                 sorted(latest_folders(self.spark, self.root).items())]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+
 class VersionedResult:
     """Whole small results (one row per group, a top-k list) written anew per micro-batch.
 

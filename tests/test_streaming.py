@@ -62,12 +62,16 @@ def test_stream_dedup_gives_way_to_earlier_rows_across_restarts(spark, folder):
     assert rows(again) == rows(got)
 
 
-def test_stream_leaderboard_equals_batch(spark, folder):
-    parts = split_table(spark, "score_records", 3, folder, "name")
-    land(parts, folder, "score_records")
-    got = streams.stream_leaderboard(spark, folder, max_files=1, buckets=8)
-    want = lb.with_best_flag(jobs._board(spark, SOURCE).summary)
-    assert rows(got) == rows(want)
+def test_stream_leaderboard_equals_batch_across_restarts(spark, folder):
+    parts = split_table(spark, "score_records", 4, folder, "seq")
+    work = f"{folder}/work"
+    land(parts[2:], folder, "score_records")
+    streams.stream_leaderboard(spark, folder, work=work, max_files=1, buckets=8)
+    land(parts[:2], folder, "score_records")
+    got = streams.stream_leaderboard(spark, folder, work=work, max_files=1, buckets=8)
+    board = jobs._board(spark, SOURCE)
+    assert rows(got) == rows(lb.with_best_flag(board.summary))
+    assert rows(streams.stream_top_three(spark, work)) == rows(board.top)
 
 
 def test_players_table_sync_survives_out_of_order_batches_and_replays(spark, folder):
