@@ -45,14 +45,16 @@ def snapshot_events(players: DataFrame, row_type: str) -> DataFrame:
 
 
 def after_snapshot(changes: DataFrame, snapshot_at: str | Column,
-                   until: str | Column | None = None) -> DataFrame:
-    """Distinct changes committed after the snapshot instant (and at or before `until`)."""
+                   until: str | Column | None = None, distinct: bool = True) -> DataFrame:
+    """Changes committed after the snapshot instant (and at or before `until`), replays
+    removed unless `distinct` is false (for consumers that copies cannot affect)."""
     at = F.lit(snapshot_at).cast("timestamp") if isinstance(snapshot_at, str) else snapshot_at
     cond = F.col("ts") > at
     if until is not None:
         end = F.lit(until).cast("timestamp") if isinstance(until, str) else until
         cond = cond & (F.col("ts") <= end)
-    return replay_dedup(changes.where(cond))
+    later = changes.where(cond)
+    return replay_dedup(later) if distinct else later
 
 
 def initial(players: DataFrame, changes: DataFrame, snapshot_at: str) -> DataFrame:
@@ -125,8 +127,12 @@ def actions(players: DataFrame | None, changes: DataFrame) -> DataFrame:
 
 def current_state(players: DataFrame, changes: DataFrame, snapshot_at: str,
                   until: str | None = None) -> DataFrame:
-    """The table the snapshot plus the later changes describe: id, name, nationality, score."""
-    acts = actions(players, after_snapshot(changes, snapshot_at, until))
+    """The table the snapshot plus the later changes describe: id, name, nationality, score.
+
+    Replayed copies share their (lsn, step) and carry the same row, so the last action per
+    id is the same with or without them; no separate dedup shuffle is needed.
+    """
+    acts = actions(players, after_snapshot(changes, snapshot_at, until, distinct=False))
     latest = acts.where(F.col("id").isNotNull()).groupBy("id").agg(
         F.max_by(F.struct("alive", *ROW_FIELDS[1:]), F.col("ord")).alias("last"))
     return (latest.where(F.col("last.alive"))
