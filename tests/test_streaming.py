@@ -127,3 +127,25 @@ def test_insert_into_appends_the_query_result(spark, folder):
     land([f"{SOURCE}/score_records.parquet"], folder, "score_records")
     got = streams.insert_into(spark, folder, table="score_sink_test")
     assert rows(got) == rows(read_table(spark, SOURCE, "score_records"))
+
+
+def test_several_inserts_from_one_source(spark, folder):
+    land([f"{SOURCE}/score_records.parquet"], folder, "score_records")
+    from podium.streaming.runner import file_stream, table_glob
+    from podium.sources.tables import SCORE_RECORDS
+    streams.create_sink_table(spark, "all_scores_test", f"{folder}/all")
+    streams.create_sink_table(spark, "top_scores_test", f"{folder}/top")
+    stream = file_stream(spark, table_glob(folder, "score_records"), SCORE_RECORDS)
+    streams.insert_many(spark, stream, "scores_test_view", {
+        "all_scores_test": "SELECT seq, name, score, nationality FROM scores_test_view",
+        "top_scores_test": "SELECT seq, name, score, nationality FROM scores_test_view WHERE score = 10",
+    }, f"{folder}/work")
+    stored = read_table(spark, SOURCE, "score_records")
+    assert spark.table("all_scores_test").count() == stored.count()
+    assert spark.table("top_scores_test").count() == stored.where("score = 10").count()
+
+
+def test_print_sink_as_text(spark, folder):
+    land([f"{SOURCE}/score_records.parquet"], folder, "score_records")
+    got = streams.print_sink(spark, folder, sink_format="text")
+    assert got.count() == read_table(spark, SOURCE, "score_records").count()
