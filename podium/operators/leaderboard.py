@@ -70,12 +70,12 @@ def group_leaders(kept: DataFrame, k: int = 3, group: str = GROUP, name: str = N
 
 
 def partial_stats(kept: DataFrame, by: Sequence[str], group: str = GROUP, score: str = SCORE,
-                  order: str = "seq") -> DataFrame:
+                  order: Sequence[str] = ORDER) -> DataFrame:
     """Group statistics of each part of the kept records (parts named by `by`): the exact
-    integer sum and count of scores and the first seq, to be combined by `combine_stats`."""
+    integer sum and count of scores and the first order key, combined by `combine_stats`."""
     return kept.groupBy(*by, group).agg(
         F.sum(score).alias("total"), F.count(score).alias("scored"),
-        F.min(order).alias("group_seq"))
+        F.min(order_key(order)).alias("group_seq"))
 
 
 def combine_stats(parts: DataFrame, group: str = GROUP) -> DataFrame:
@@ -89,11 +89,12 @@ def combine_stats(parts: DataFrame, group: str = GROUP) -> DataFrame:
 
 
 def partial_leaders(kept: DataFrame, by: Sequence[str], k: int = 3, group: str = GROUP,
-                    name: str = NAME, score: str = SCORE, order: str = "seq") -> DataFrame:
+                    name: str = NAME, score: str = SCORE,
+                    order: Sequence[str] = ORDER) -> DataFrame:
     """Each part's top k per group; the top k of the whole lie among them."""
-    w = Window.partitionBy(*by, group).orderBy(F.desc(score), F.asc(order))
+    w = Window.partitionBy(*by, group).orderBy(F.desc(score), *[F.asc(c) for c in order])
     return (kept.where(F.col(score).isNotNull())
-            .select(*by, group, order, name, score, F.row_number().over(w).alias("place"))
+            .select(*by, group, *order, name, score, F.row_number().over(w).alias("place"))
             .where(F.col("place") <= k).drop("place"))
 
 

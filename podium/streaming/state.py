@@ -45,6 +45,10 @@ def latest_folders(spark: SparkSession, root: str, before: int | None = None) ->
     return {r[BUCKET]: r["path"] for r in latest}
 
 
+def bucket_of(columns: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
+
+
 def _record(spark: SparkSession, root: str, attempt: str, version: int, data_path: str,
             buckets: Sequence[int]) -> None:
     entries = spark.createDataFrame([(b, version, data_path) for b in buckets], MANIFEST)
@@ -52,8 +56,12 @@ def _record(spark: SparkSession, root: str, attempt: str, version: int, data_pat
 
 
 class KeyedStateTable:
+    """One row per key; `bucket_by` (a prefix of the key by default the whole key) decides
+    which rows share a bucket, so related keys can be rewritten together."""
+
     def __init__(self, spark: SparkSession, root: str, key: Sequence[str], order: str,
-                 schema: T.StructType, prefer: str = "max", buckets: int = 64):
+                 schema: T.StructType, prefer: str = "max", buckets: int = 64,
+                 bucket_by: Sequence[str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = list(key)
@@ -61,11 +69,16 @@ class KeyedStateTable:
         self.schema = schema
         self.prefer = prefer
         self.buckets = buckets
+        self.bucket_by = list(bucket_by or key)
 
     # -- layout ---------------------------------------------------------------------
 
+    def bucket(self) -> Column:
+        """The bucket of a row, from its `bucket_by` columns."""
+        return bucket_of(self.bucket_by, self.buckets)
+
     def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
+        return self.bucket()
 
     def manifest(self, before: int | None = None) -> dict[int, str]:
         """Data folder of the latest version of each bucket."""
@@ -128,15 +141,27 @@ class BucketParts:
         self.schema = schema
 
     def write(self, parts: DataFrame, version: int, buckets: Sequence[int]) -> None:
-        """`parts` holds the rows of the given buckets, with column `state_bucket`."""
+        """`parts` holds the rows of the given buckets, with column `state_bucket`. A bucket
+        left without rows is recorded as empty, so it replaces its older version too."""
         attempt = _attempt(version)
         data_path = f"{self.root}/data/{attempt}"
-        parts.repartition(BUCKET).write.partitionBy(BUCKET).parquet(data_path)
-        _record(self.spark, self.root, attempt, version, data_path, buckets)
-
-    def read(self) -> DataFrame:
-        paths = [f"{p}/{BUCKET}={b}" for b, p in
-                 sorted(latest_folders(self.spark, self.root).items())]
+        parts = parts.persist()
+        try:
+            parts.repartition(BUCKET).write.partitionBy(BUCKET).parquet(data_path)
+            # At most `buckets` small values reach the driver.
+            filled = {r[BUCKET] for r in parts.select(BUCKET).distinct().collect()}
+        finally:
+            parts.unpersist()
+        entries = self.spark.createDataFrame(
+            [(b, version, data_path if b in filled else None) for b in buckets], MANIFEST)
+        entries.coalesce(1).write.parquet(f"{self.root}/manifest/{attempt}")
+
+    def read(self, buckets: Sequence[int] | None = None, before: int | None = None) -> DataFrame:
+        """The latest rows of every bucket, or of `buckets`, among versions before `before`."""
+        latest = latest_folders(self.spark, self.root, before)
+        wanted = sorted(latest.items()) if buckets is None else sorted(
+            (b, latest[b]) for b in buckets if b in latest)
+        paths = [f"{p}/{BUCKET}={b}" for b, p in wanted if p is not None]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)

@@ -92,6 +92,34 @@ def test_leaderboard_report_stream_equals_validated_batch(spark, folder):
     assert rows(got) == rows(jobs.validated_leaderboard_report(spark, SOURCE))
 
 
+def test_report_stream_retracts_records_of_corrected_lists(spark, folder):
+    """Made-up messages: batch 1 names Ann first; a later correction of batch 1's names
+    drops her, so her record in batch 2 becomes her first."""
+    import json
+    from podium.sources.tables import SCORE_TOPIC
+
+    def msgs(rows, first_offset):
+        return spark.createDataFrame(
+            [(t.encode(), json.dumps({"type": t, "batch_id": b, "data": d}).encode(),
+              "athlete-scores", 0, first_offset + i, None, 0)
+             for i, (t, b, d) in enumerate(rows)], SCORE_TOPIC)
+
+    first = msgs([("name", 1, ["Ann", "Bo"]), ("score", 1, [9, 1]), ("nationality", 1, ["X", "Y"]),
+                  ("name", 2, ["Ann"]), ("score", 2, [2]), ("nationality", 2, ["Z"])], 0)
+    correction = msgs([("name", 1, ["Cy", "Bo"])], 10)
+    first.coalesce(1).write.parquet(f"{folder}/staged-a")
+    correction.coalesce(1).write.parquet(f"{folder}/staged-b")
+    work = f"{folder}/work"
+    land([f"{folder}/staged-a"], folder, "score_topic")
+    before = streams.leaderboard_report_stream(spark, folder, work=work, buckets=4)
+    assert "Top Three: Ann (9), Bo (1)" in [r.line for r in before.collect()]
+    land([f"{folder}/staged-b"], folder, "score_topic")
+    after = [r.line for r in streams.leaderboard_report_stream(spark, folder, work=work,
+                                                               buckets=4).collect()]
+    assert "Top Three: Cy (9), Ann (2), Bo (1)" in after
+    assert "Z: Avg=2.0, Top=Ann (2)" in after
+
+
 def test_file_sinks_are_exactly_once_across_restarts(spark, folder):
     parts = split_table(spark, "score_records", 2, folder, "seq")
     work = f"{folder}/work"
