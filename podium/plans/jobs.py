@@ -127,6 +127,19 @@ def name_variant_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.name_variants(_records(spark, folder))
 
 
+def nationality_variant_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Nationalities that differ only in case, white space or Unicode form, which the
+    leaderboard treats as separate groups: normalized, variants, records, first_seq."""
+    return quality.name_variants(_records(spark, folder), column="nationality")
+
+
+def group_leaders(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """Each nationality's k best kept records: nationality, place, seq, name, score."""
+    board = _board(spark, folder, k)
+    return board.leaders.select("nationality", F.col("place").cast("int").alias("place"),
+                                "seq", "name", "score")
+
+
 def approx_distinct_athletes(spark: SparkSession, folder: str) -> DataFrame:
     return quality.approx_distinct_names(_records(spark, folder))
 

@@ -18,19 +18,20 @@ def test_normalize_name():
     assert quality.normalize_name(None) is None
 
 
+@pytest.mark.parametrize("column", ["name", "nationality"])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_name_variants_match_python(spark, scale):
+def test_variants_match_python(spark, scale, column):
     recs = read_table(spark, data_dir(scale), "score_records")
     seqs = defaultdict(set)
-    for r in recs.select("seq", "name").distinct().collect():
-        if r.name is not None:
-            seqs[r.name].add(r.seq)
+    for r in recs.select("seq", column).distinct().collect():
+        if r[column] is not None:
+            seqs[r[column]].add(r.seq)
     groups = defaultdict(list)
     for name in seqs:
         groups[quality.normalize_name(name)].append(name)
     want = {(k, len(v), sum(len(seqs[n]) for n in v), min(min(seqs[n]) for n in v))
             for k, v in groups.items() if len(v) >= 2}
-    got = {tuple(r) for r in quality.name_variants(recs).collect()}
+    got = {tuple(r) for r in quality.name_variants(recs, column).collect()}
     assert got == want and want
 
 
