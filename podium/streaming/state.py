@@ -109,8 +109,7 @@ class KeyedStateTable:
 
         Returns the new data folder and the buckets written to it, or None when `rows` is
         empty."""
-        incoming = self._reduce(rows.select(*self.schema.fieldNames())).withColumn(
-            BUCKET, self._bucket())
+        incoming = rows.select(*self.schema.fieldNames()).withColumn(BUCKET, self._bucket())
         incoming = incoming.persist()
         try:
             # At most `buckets` small values reach the driver.
