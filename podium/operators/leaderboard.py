@@ -110,14 +110,23 @@ def group_average(stats: DataFrame, group: str = GROUP) -> DataFrame:
     return stats.select(group, "average_score")
 
 
+def _firsts(leaders: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    # An aggregate over the (at most k per group) leaders rather than a `place = 1` filter,
+    # which the optimizer would turn into a second, separately shuffled window.
+    first = F.min_by(F.struct(*order, NAME, SCORE), F.col("place")).alias("_first")
+    return (leaders.groupBy(group).agg(first)
+            .select(group, *[F.col(f"_first.{c}").alias(c) for c in (*order, NAME, SCORE)]))
+
+
 def group_top(leaders: DataFrame, group: str = GROUP, order: Sequence[str] = ORDER) -> DataFrame:
     """The top record of each group that has a non-null score."""
-    return leaders.where(F.col("place") == 1).select(group, *order, NAME, SCORE)
+    return _firsts(leaders, group, order).select(group, *order, NAME, SCORE)
 
 
-def group_summary(stats: DataFrame, leaders: DataFrame, group: str = GROUP) -> DataFrame:
+def group_summary(stats: DataFrame, leaders: DataFrame, group: str = GROUP,
+                  order: Sequence[str] = ORDER) -> DataFrame:
     """Average and labelled top scorer of every group having a non-null score."""
-    firsts = _with_group_order(leaders.where(F.col("place") == 1), stats, group)
+    firsts = _with_group_order(_firsts(leaders, group, order), stats, group)
     return firsts.select(group, "average_score",
                          score_label(F.col(NAME), F.col(SCORE)).alias("top_player"),
                          F.col("_gseq").alias("group_seq"))

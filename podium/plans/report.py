@@ -24,10 +24,11 @@ class Leaderboard:
     stats: DataFrame
     leaders: DataFrame
     top: DataFrame
+    order: Sequence[str] = lb.ORDER
 
     @property
     def summary(self) -> DataFrame:
-        return lb.group_summary(self.stats, self.leaders)
+        return lb.group_summary(self.stats, self.leaders, order=self.order)
 
 
 def build(records: DataFrame, order: Sequence[str] = lb.ORDER, k: int = 3,
@@ -37,7 +38,7 @@ def build(records: DataFrame, order: Sequence[str] = lb.ORDER, k: int = 3,
     stats = lb.group_stats(kept, order=order)
     leaders = lb.group_leaders(kept, k=max(k, 1), order=order)
     top = lb.top_k(stats, leaders, k=k, order=order)
-    return Leaderboard(kept, stats, leaders, top)
+    return Leaderboard(kept, stats, leaders, top, tuple(order))
 
 
 def report_lines(board: Leaderboard, group: str = lb.GROUP) -> DataFrame:
