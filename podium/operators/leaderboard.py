@@ -101,7 +101,7 @@ def partial_leaders(kept: DataFrame, by: Sequence[str], k: int = 3, group: str =
 def _with_group_order(leaders: DataFrame, stats: DataFrame, group: str) -> DataFrame:
     # Only groups with a score have leaders. Reading `scored` also keeps every branch of a
     # report scanning the same columns, so they share one shuffle of the kept records.
-    group_order = stats.where(F.col("scored") > 0).select(
+    group_order = scored_groups(stats).select(
         F.col(group).alias("_g"), F.col("group_seq").alias("_gseq"), "average_score")
     return leaders.join(group_order, leaders[group].eqNullSafe(group_order["_g"])).drop("_g")
 
@@ -132,9 +132,18 @@ def group_summary(stats: DataFrame, leaders: DataFrame, group: str = GROUP,
                          F.col("_gseq").alias("group_seq"))
 
 
+def scored_groups(stats: DataFrame) -> DataFrame:
+    """Groups with at least one score (those with an average).
+
+    Testing `scored` and reading `average_score` and `group_seq` makes every consumer of the
+    statistics need the same three columns, so one aggregate serves them all.
+    """
+    return stats.where(F.col("scored") > 0)
+
+
 def best_group(stats: DataFrame, group: str = GROUP) -> DataFrame:
     """The group with the highest unrounded average; the earliest group wins exact ties."""
-    return (stats.where(F.col("average_score").isNotNull())
+    return (scored_groups(stats)
             .orderBy(F.desc("average_score"), F.asc("group_seq"))
             .limit(1).select(group, "average_score"))
 
@@ -152,7 +161,7 @@ def group_ranking(stats: DataFrame, group: str = GROUP) -> DataFrame:
     of groups, not by the number of records.
     """
     w = Window.orderBy(F.desc("average_score"), F.asc("group_seq"))
-    return (stats.where(F.col("average_score").isNotNull())
+    return (scored_groups(stats)
             .select(F.row_number().over(w).cast("int").alias("rank"), group,
                     "average_score", "group_seq"))
 
