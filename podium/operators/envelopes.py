@@ -120,6 +120,18 @@ def positional_join(batches: DataFrame) -> DataFrame:
                     F.col("r.scores").alias("score"), F.col("r.nationalities").alias("nationality")))
 
 
+def with_record_order(records: DataFrame) -> DataFrame:
+    """Add `record_order`, one number ordered like (batch_id, pos).
+
+    pos is a list index (0 to 2^31 - 1), so batch_id * 2^31 + pos orders exactly like the
+    pair for every BIGINT batch_id; DECIMAL(38,0) holds it without overflow. A single
+    numeric order key keeps group minima in hash aggregates instead of sort-based ones.
+    """
+    order = (F.col("batch_id").cast("decimal(38,0)") * F.lit(2 ** 31).cast("decimal(38,0)")
+             + F.col("pos").cast("decimal(38,0)")).cast("decimal(38,0)")
+    return records.withColumn("record_order", order)
+
+
 def records_from_topic(topic: DataFrame, fail_on_malformed: bool = False) -> DataFrame:
     """Topic to records: decode, route, assemble, keep complete batches, zip by position."""
     decoded = decode(topic, fail_on_malformed)

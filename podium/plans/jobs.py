@@ -158,7 +158,8 @@ def _batches(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "column_batches")
 
 
-BATCH_ORDER = ("batch_id", "pos")
+# Records zipped from batches are ordered by (batch_id, pos), carried as one number.
+BATCH_ORDER = ("record_order",)
 
 
 def envelope_route(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,7 +223,8 @@ def envelope_decode(spark: SparkSession, folder: str) -> DataFrame:
 def leaderboard_report(spark: SparkSession, folder: str) -> DataFrame:
     """Report lines over the topic; a malformed message fails the job."""
     records = envelopes.records_from_topic(_topic(spark, folder), fail_on_malformed=True)
-    return report.report_lines(report.build(records, order=BATCH_ORDER))
+    return report.report_lines(report.build(envelopes.with_record_order(records),
+                                            order=BATCH_ORDER))
 
 
 def validated_leaderboard_report(spark: SparkSession, folder: str,
@@ -231,13 +233,15 @@ def validated_leaderboard_report(spark: SparkSession, folder: str,
     records, rejected = envelopes.validated_records(_topic(spark, folder))
     if quarantine_path:
         rejected.write.parquet(quarantine_path)
-    return report.report_lines(report.build(records, order=BATCH_ORDER))
+    return report.report_lines(report.build(envelopes.with_record_order(records),
+                                            order=BATCH_ORDER))
 
 
 def batches_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Report lines over column batches zipped by position."""
     records = envelopes.positional_join(envelopes.complete(_batches(spark, folder)))
-    return report.report_lines(report.build(records, order=BATCH_ORDER))
+    return report.report_lines(report.build(envelopes.with_record_order(records),
+                                            order=BATCH_ORDER))
 
 
 # --- player table and its change log -----------------------------------------------------

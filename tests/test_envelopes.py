@@ -194,3 +194,12 @@ def test_topic_jobs_match_reference_sql(spark, name, scale):
     from tests.compare import same
     ok, msg = same(getattr(jobs, name)(spark, data_dir(scale)), data_dir(scale), load(name))
     assert ok, msg
+
+
+def test_record_order_sorts_like_batch_then_position(spark):
+    big = 2 ** 63 - 1
+    pairs = [(-big - 1, 0), (-big - 1, 2 ** 31 - 1), (-1, 5), (0, 0), (0, 2 ** 31 - 1), (1, 0),
+             (7, 3), (7, 4), (big, 0), (big, 2 ** 31 - 1)]
+    df = spark.createDataFrame(pairs, "batch_id bigint, pos int")
+    got = [(r.batch_id, r.pos) for r in envelopes.with_record_order(df).orderBy("record_order").collect()]
+    assert got == sorted(pairs)
