@@ -162,6 +162,13 @@ def _batches(spark: SparkSession, folder: str) -> DataFrame:
 BATCH_ORDER = ("record_order",)
 
 
+def topic_partition_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: messages, tombstones, offset range and gaps, retried copies and
+    messages whose producer time lies before that of an earlier offset."""
+    from podium.operators import topic_health
+    return topic_health.partition_report(_topic(spark, folder))
+
+
 def envelope_route(spark: SparkSession, folder: str) -> DataFrame:
     """Messages of the three record types with their batch and compact data text."""
     return envelopes.routed_text(envelopes.route(envelopes.decode(_topic(spark, folder))))

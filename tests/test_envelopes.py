@@ -203,3 +203,31 @@ def test_record_order_sorts_like_batch_then_position(spark):
     df = spark.createDataFrame(pairs, "batch_id bigint, pos int")
     got = [(r.batch_id, r.pos) for r in envelopes.with_record_order(df).orderBy("record_order").collect()]
     assert got == sorted(pairs)
+
+
+@pytest.mark.parametrize("span", [3, 1 << 16])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_topic_partition_report_matches_a_sequential_reading(spark, scale, span):
+    from collections import Counter, defaultdict
+
+    from podium.operators import topic_health
+    stored = read_table(spark, data_dir(scale), "score_topic")
+    by_part = defaultdict(list)
+    for r in stored.collect():
+        by_part[r.partition].append(r)
+    want = set()
+    for p, rows in by_part.items():
+        rows.sort(key=lambda r: r.offset)
+        late, latest = 0, None
+        for r in rows:
+            if latest is not None and r.timestamp < latest:
+                late += 1
+            latest = r.timestamp if latest is None else max(latest, r.timestamp)
+        copies = Counter((bytes(r.key or b""), r.key is None, bytes(r.value)) for r in rows
+                         if r.value is not None)
+        offsets = [r.offset for r in rows]
+        want.add((p, len(rows), sum(r.value is None for r in rows), min(offsets), max(offsets),
+                  max(offsets) - min(offsets) + 1 - len(rows),
+                  sum(n - 1 for n in copies.values()), late))
+    got = {tuple(r) for r in topic_health.partition_report(stored, offset_span=span).collect()}
+    assert got == want
