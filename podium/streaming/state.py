@@ -1,15 +1,15 @@
-"""Keyed state tables for foreachBatch merges, stored as versions in a shared folder.
+"""State tables for foreachBatch merges, stored as versions in a shared folder.
 
-A table keeps one row per key: the row with the greatest (or least) order value seen so
-far, delete markers included, so a replayed or older event can never override a newer one.
-Rows are spread over hash buckets; each micro-batch writes only the buckets its keys touch,
-into a new folder of its own, then records those buckets in a manifest. Nothing is ever
-overwritten or removed: a replayed batch id writes a fresh attempt built from the versions
-before it, with the same content, and readers take, per bucket, the latest recorded version.
+A keyed state table keeps one row per key: the row with the greatest (or least) order value
+seen so far, delete markers included, so a replayed or older event can never override a
+newer one. Rows are spread over hash buckets; each micro-batch writes only for the buckets
+its keys touch, into a new folder of its own, then records them in a manifest. Nothing is
+ever overwritten or removed: a replayed batch id writes a fresh attempt with the same
+content, and readers resolve the latest recorded folders per bucket.
 
 Layout below `root`:
     data/v=<version>-<attempt>/state_bucket=<b>/part-*.parquet
-    manifest/v=<version>-<attempt>/part-*.parquet     rows of (state_bucket, version, path)
+    manifest/v=<version>-<attempt>/part-*.parquet     rows of (state_bucket, version, path[, kind])
 """
 
 from __future__ import annotations
@@ -49,19 +49,23 @@ def bucket_of(columns: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
 
 
-def _record(spark: SparkSession, root: str, attempt: str, version: int, data_path: str,
-            buckets: Sequence[int]) -> None:
-    entries = spark.createDataFrame([(b, version, data_path) for b in buckets], MANIFEST)
-    entries.coalesce(1).write.parquet(f"{root}/manifest/{attempt}")
+STATE_MANIFEST = T.StructType([*MANIFEST.fields, T.StructField("kind", T.StringType())])
 
 
 class KeyedStateTable:
-    """One row per key; `bucket_by` (a prefix of the key by default the whole key) decides
-    which rows share a bucket, so related keys can be rewritten together."""
+    """One row per key, kept as log-structured hash buckets.
+
+    A micro-batch appends one delta per bucket it touches, holding only its own keys (each
+    reduced to its best row), so its cost follows the batch, not the table. A bucket whose
+    deltas reach `max_deltas` is compacted instead: its base, deltas and the batch are
+    reduced into a new base. Readers combine each bucket's latest base with the deltas after
+    it. `bucket_by` (the whole key by default) decides which keys share a bucket, so related
+    keys can be read together.
+    """
 
     def __init__(self, spark: SparkSession, root: str, key: Sequence[str], order: str,
                  schema: T.StructType, prefer: str = "max", buckets: int = 64,
-                 bucket_by: Sequence[str] | None = None):
+                 bucket_by: Sequence[str] | None = None, max_deltas: int = 8):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = list(key)
@@ -70,32 +74,56 @@ class KeyedStateTable:
         self.prefer = prefer
         self.buckets = buckets
         self.bucket_by = list(bucket_by or key)
-
-    # -- layout ---------------------------------------------------------------------
+        self.max_deltas = max_deltas
 
     def bucket(self) -> Column:
         """The bucket of a row, from its `bucket_by` columns."""
         return bucket_of(self.bucket_by, self.buckets)
 
-    def _bucket(self) -> Column:
-        return self.bucket()
-
-    def manifest(self, before: int | None = None) -> dict[int, str]:
-        """Data folder of the latest version of each bucket."""
-        return latest_folders(self.spark, self.root, before)
+    # -- layout ---------------------------------------------------------------------
 
-    def _read_buckets(self, manifest: dict[int, str], buckets: Sequence[int] | None) -> DataFrame:
-        wanted = manifest if buckets is None else {b: manifest[b] for b in buckets if b in manifest}
-        paths = [f"{p}/{BUCKET}={b}" for b, p in sorted(wanted.items())]
+    def _live(self, before: int | None = None) -> dict[int, list[str]]:
+        """Folders to read per bucket: its latest base and the deltas after it. Compaction
+        bounds this to `max_deltas` + 1 folders per bucket."""
+        try:
+            rows = self.spark.read.schema(STATE_MANIFEST).parquet(f"{self.root}/manifest")
+        except Exception:
+            return {}
+        if before is not None:
+            rows = rows.where(F.col("version") < before)
+        bases = (rows.where(F.col("kind") == "base").groupBy(BUCKET).agg(
+            F.max_by("path", F.struct("version", "path")).alias("base_path"),
+            F.max("version").alias("base_version")))
+        live = (rows.join(bases, BUCKET, "left")
+                .where(((F.col("kind") == "base") & (F.col("path") == F.col("base_path")))
+                       | ((F.col("kind") == "delta")
+                          & (F.col("version") > F.coalesce("base_version", F.lit(-(2 ** 62))))))
+                .select(BUCKET, "path").distinct().collect())
+        folders: dict[int, list[str]] = {}
+        for r in live:
+            folders.setdefault(r[BUCKET], []).append(r["path"])
+        return folders
+
+    def is_empty(self) -> bool:
+        return not self._live()
+
+    def _read_folders(self, folders: dict[int, list[str]], buckets: Sequence[int] | None,
+                      with_bucket: bool) -> DataFrame:
+        wanted = folders if buckets is None else {b: folders[b] for b in buckets if b in folders}
+        paths = [f"{p}/{BUCKET}={b}" for b, ps in sorted(wanted.items()) for p in sorted(ps)]
         if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+            rows = self.spark.createDataFrame([], self.schema)
+        else:
+            rows = self.spark.read.schema(self.schema).parquet(*paths)
+            if any(len(ps) > 1 for ps in wanted.values()):
+                rows = self._reduce(rows)
+        return rows.withColumn(BUCKET, self.bucket()) if with_bucket else rows
 
     # -- reading and merging --------------------------------------------------------
 
-    def read(self) -> DataFrame:
-        """The current rows of the table (delete markers included)."""
-        return self._read_buckets(self.manifest(), None)
+    def read(self, buckets: Sequence[int] | None = None, with_bucket: bool = False) -> DataFrame:
+        """Current rows (delete markers included), of all buckets or of `buckets`."""
+        return self._read_folders(self._live(), buckets, with_bucket)
 
     def _reduce(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         pick = F.max_by if self.prefer == "max" else F.min_by
@@ -104,30 +132,40 @@ class KeyedStateTable:
             pick(F.struct(*values), F.col(self.order)).alias("_row"))
         return best.select(*by, *self.key, *[F.col(f"_row.{c}").alias(c) for c in values])
 
-    def merge(self, rows: DataFrame, version: int) -> tuple[str, list[int]] | None:
+    def _write(self, rows: DataFrame, version: int, buckets: Sequence[int], kind: str) -> None:
+        attempt = _attempt(version)
+        data_path = f"{self.root}/data/{attempt}"
+        rows.write.partitionBy(BUCKET).parquet(data_path)
+        entries = self.spark.createDataFrame(
+            [(b, version, data_path, kind) for b in buckets], STATE_MANIFEST)
+        entries.coalesce(1).write.parquet(f"{self.root}/manifest/{attempt}")
+
+    def merge(self, rows: DataFrame, version: int) -> list[int] | None:
         """Fold `rows` (same schema) into the table as `version`; replays are harmless.
 
-        Returns the new data folder and the buckets written to it, or None when `rows` is
-        empty."""
-        incoming = rows.select(*self.schema.fieldNames()).withColumn(BUCKET, self._bucket())
-        incoming = incoming.persist()
+        Returns the buckets touched (read them back with `read(buckets)`), or None when
+        `rows` is empty."""
+        incoming = rows.select(*self.schema.fieldNames()).withColumn(BUCKET, self.bucket())
+        # One shuffle clustered by bucket: each key's best row, one file per bucket.
+        reduced = self._reduce(incoming.repartition(BUCKET), by=[BUCKET]).persist()
         try:
             # At most `buckets` small values reach the driver.
-            touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
+            touched = sorted(r[BUCKET] for r in reduced.select(BUCKET).distinct().collect())
             if not touched:
                 return None
-            previous = self._read_buckets(self.manifest(before=version), touched)
-            both = previous.withColumn(BUCKET, self._bucket()).unionByName(incoming)
-            # Clustered by bucket only: the merge aggregate and the bucketed write share one
-            # shuffle, and each bucket is written as one file.
-            merged = self._reduce(both.repartition(BUCKET), by=[BUCKET])
-            attempt = _attempt(version)
-            data_path = f"{self.root}/data/{attempt}"
-            merged.write.partitionBy(BUCKET).parquet(data_path)
-            _record(self.spark, self.root, attempt, version, data_path, touched)
-            return data_path, touched
+            live = self._live(before=version)
+            full = [b for b in touched if len(live.get(b, [])) >= self.max_deltas]
+            append = [b for b in touched if b not in full]
+            if append:
+                self._write(reduced.where(F.col(BUCKET).isin(append)), version, append, "delta")
+            if full:
+                old = self._read_folders(live, full, with_bucket=True)
+                both = old.unionByName(reduced.where(F.col(BUCKET).isin(full)))
+                self._write(self._reduce(both.repartition(BUCKET), by=[BUCKET]), version,
+                            full, "base")
+            return touched
         finally:
-            incoming.unpersist()
+            reduced.unpersist()
 
 
 class BucketParts:

@@ -39,14 +39,30 @@ def test_older_events_never_override_or_revive(spark):
     assert current(t) == [(1, 9, False, None), (2, 9, True, "new")]
 
 
-def test_only_touched_buckets_are_rewritten(spark):
+def test_a_batch_writes_only_its_own_keys(spark):
     t = table(spark, buckets=16)
     t.merge(spark.range(100).select(F.col("id"), F.lit(1).cast("bigint").alias("ord"),
                                     F.lit(True).alias("alive"), F.lit("x").alias("v")), 0)
     t.merge(spark.createDataFrame([(7, 2, True, "y")], SCHEMA), 1)
-    paths = set(t.manifest().values())
-    assert len(paths) == 2
+    manifest = spark.read.parquet(f"{t.root}/manifest")
+    second = [r.path for r in manifest.where("version = 1").select("path").distinct().collect()]
+    assert len(second) == 1 and spark.read.parquet(second[0]).count() == 1
     assert t.read().count() == 100
+    assert t.read().where("id = 7").collect()[0].v == "y"
+
+
+def test_compaction_bounds_the_folders_per_bucket(spark):
+    from pyspark.sql.types import _parse_datatype_string
+    t = KeyedStateTable(spark, tempfile.mkdtemp(prefix="podium-state-"), ["id"], "ord",
+                        _parse_datatype_string(SCHEMA), buckets=2, max_deltas=2)
+    expected = {}
+    for version in range(7):
+        rows = [(i, version, i % 3 != version % 3, f"{i}-{version}") for i in range(version, version + 5)]
+        for r in rows:
+            expected[r[0]] = r
+        t.merge(spark.createDataFrame(rows, SCHEMA), version)
+        assert all(len(folders) <= 3 for folders in t._live().values())
+    assert current(t) == sorted(expected.values())
 
 
 def test_bounded_reads_resume_after_the_saved_positions(spark):
