@@ -26,6 +26,17 @@ def _row_type(changes: DataFrame) -> str:
     return changes.schema["after"].dataType.simpleString()
 
 
+def events_from_messages(messages: DataFrame, schema: str | None = None) -> DataFrame:
+    """Change events carried as JSON values on a topic (`{"lsn", "ts", "op", "before",
+    "after"}`), decoded with the declared event schema; a value that is not such a JSON
+    object fails the query rather than silently becoming an empty event."""
+    from podium.sources.tables import PLAYER_CHANGES
+    event = F.from_json(F.col("value").cast("string"), schema or PLAYER_CHANGES,
+                        {"mode": "FAILFAST", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"})
+    return (messages.where(F.col("value").isNotNull()).select(event.alias("e"))
+            .select("e.lsn", "e.ts", "e.op", "e.before", "e.after"))
+
+
 def replay_dedup(changes: DataFrame) -> DataFrame:
     """One row per lsn: copies sharing an lsn collapse into one."""
     return changes.distinct()

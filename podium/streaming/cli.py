@@ -6,7 +6,8 @@
 
     python -m podium.streaming.cli change-feed --players /data/players.parquet \\
         --changes /data/changes --sink /out/feed --checkpoint /shared/feed \\
-        [--players-format jdbc --option url=... --option dbtable=players ...]
+        [--changes-format kafka --topic player-changes --option kafka.bootstrap.servers=...]
+        [--players-format jdbc --option url=... --option dbtable=players]
 
 Without `--once` the query keeps running and picks up new messages as they arrive.
 """
@@ -56,7 +57,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     feed = sub.add_parser("change-feed", help="snapshot, then every later change, as lines")
     feed.add_argument("--players", help="player table location (files)")
     feed.add_argument("--players-format", default="parquet", help="parquet or jdbc")
-    feed.add_argument("--changes", required=True, help="folder of change-event files")
+    feed.add_argument("--changes", help="folder of change-event files")
+    feed.add_argument("--changes-format", default="parquet",
+                      help="parquet, json, or kafka (JSON events on --topic)")
+    feed.add_argument("--topic", help="Kafka topic of change events")
     feed.add_argument("--snapshot-at", default=jobs.PLAYERS_SNAPSHOT_AT)
     for p in (echo, feed):
         p.add_argument("--sink", help="output folder")
@@ -74,7 +78,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         else:
             players = spark.read.schema(PLAYERS).parquet(args.players)
         jobs.snapshot_lines(players).write.mode("ignore").parquet(f"{args.sink}/snapshot")
-        stream = file_stream(spark, args.changes, PLAYER_CHANGES)
+        if args.changes_format == "kafka":
+            from podium.operators.changes import events_from_messages
+            stream = events_from_messages(kafka_stream(spark, args.topic, _options(args.option)))
+        else:
+            stream = file_stream(spark, args.changes, PLAYER_CHANGES, fmt=args.changes_format)
         args.sink = f"{args.sink}/changes"
         _write(jobs.change_lines(stream, args.snapshot_at), args)
 

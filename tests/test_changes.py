@@ -129,3 +129,26 @@ def test_versions_do_not_depend_on_the_lsn_range_width(spark, span):
     base = changes.versions(players, log, AT, lsn_span=1 << 20).collect()
     got = changes.versions(players, log, AT, lsn_span=span).collect()
     assert sorted(map(str, got)) == sorted(map(str, base))
+
+
+def test_change_events_from_topic_messages(spark):
+    import json
+    # Made-up change events as a producer would publish them.
+    values = [
+        {"lsn": 1, "ts": "2026-08-01T01:00:00.000000+00:00", "op": "c", "before": None,
+         "after": {"id": 7, "name": "Zoë", "nationality": "X", "score": 5}},
+        {"lsn": 2, "ts": "2026-08-01T02:00:00.000000+00:00", "op": "d",
+         "before": {"id": 7, "name": "Zoë", "nationality": "X", "score": 5}, "after": None},
+    ]
+    msgs = spark.createDataFrame([(json.dumps(v).encode(),) for v in values] + [(None,)],
+                                 "value binary")
+    events = changes.events_from_messages(msgs)
+    rows = sorted(events.collect(), key=lambda r: r.lsn)
+    assert [(r.lsn, r.op, r.ts) for r in rows] == [
+        (1, "c", dt.datetime(2026, 8, 1, 1)), (2, "d", dt.datetime(2026, 8, 1, 2))]
+    assert rows[0].after.name == "Zoë" and rows[1].after is None
+    players = spark.createDataFrame([], PLAYERS)
+    assert changes.current_state(players, events, AT).count() == 0
+    broken = spark.createDataFrame([(b"{not json",)], "value binary")  # made up: a corrupt value
+    with pytest.raises(Exception):
+        changes.events_from_messages(broken).collect()
