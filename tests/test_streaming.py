@@ -177,3 +177,25 @@ def test_print_sink_as_text(spark, folder):
     land([f"{SOURCE}/score_records.parquet"], folder, "score_records")
     got = streams.print_sink(spark, folder, sink_format="text")
     assert got.count() == read_table(spark, SOURCE, "score_records").count()
+
+
+def test_topic_echo_on_a_clean_topic_resumes_without_repeats(spark, folder):
+    """Made-up clean messages (no malformed values), landed in two arrivals."""
+    import json
+    from podium.sources.tables import SCORE_TOPIC
+    rows = [(b"score", json.dumps({"type": "score", "data": [7, 2]}).encode()),
+            (b"name", b'{"type": "name", "data": ["Z\\u00f6e", null]}'),
+            (b"age", json.dumps({"type": "age", "data": [30]}).encode()),
+            (b"name", json.dumps({"type": "name"}).encode()),
+            (None, None)]
+    df = spark.createDataFrame([(k, v, "athlete-scores", 0, i, None, 0)
+                                for i, (k, v) in enumerate(rows)], SCORE_TOPIC)
+    df.where("offset < 2").coalesce(1).write.parquet(f"{folder}/staged-a")
+    df.where("offset >= 2").coalesce(1).write.parquet(f"{folder}/staged-b")
+    work = f"{folder}/work"
+    land([f"{folder}/staged-a"], folder, "score_topic")
+    streams.topic_echo(spark, folder, work=work)
+    land([f"{folder}/staged-b"], folder, "score_topic")
+    got = {r.offset: r.message for r in streams.topic_echo(spark, folder, work=work).collect()}
+    assert got == {0: "Type: score, Data: [7,2]", 1: 'Type: name, Data: ["Zöe",null]',
+                   2: "Type: age, Data: [30]", 3: None}
