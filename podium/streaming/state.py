@@ -168,6 +168,17 @@ class KeyedStateTable:
             reduced.unpersist()
 
 
+def compact(table: KeyedStateTable, version: int) -> list[int]:
+    """Fold every bucket that has deltas into a new base recorded as `version` (use a version
+    above every merged batch id, e.g. between runs). Returns the buckets compacted."""
+    live = table._live()
+    stale = sorted(b for b, folders in live.items() if len(folders) > 1)
+    if stale:
+        rows = table._read_folders(live, stale, with_bucket=True)
+        table._write(rows.repartition(BUCKET), version, stale, "base")
+    return stale
+
+
 class BucketParts:
     """Per-bucket derived rows (such as partial aggregates of a state table's buckets),
     replaced bucket by bucket with the same versioned, never-overwritten layout."""

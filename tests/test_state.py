@@ -78,3 +78,16 @@ def test_bounded_reads_resume_after_the_saved_positions(spark):
     third = BoundedTopicRead(spark, stored, state)
     assert third.frame.count() == 0
     assert n1 + n2 == stored.count()
+
+
+def test_compact_folds_deltas_into_one_base_per_bucket(spark):
+    from podium.streaming.state import compact
+    t = table(spark, buckets=3)
+    for version in range(4):
+        t.merge(spark.createDataFrame([(i, version, True, f"{i}-{version}") for i in range(6)],
+                                      SCHEMA), version)
+    before = current(t)
+    assert compact(t, 100)
+    assert all(len(folders) == 1 for folders in t._live().values())
+    assert current(t) == before == [(i, 3, True, f"{i}-3") for i in range(6)]
+    assert compact(t, 101) == []
