@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from podium.session import fresh_dir
 
 _U = np.uint64
-ROWS_PER_PART = 4_000_000
+ROWS_PER_PART = 1_000_000
 
 
 def _zeros_in(word: np.ndarray, rank: np.ndarray) -> np.ndarray:
@@ -82,13 +82,16 @@ class EliasFano:
                               & (top <= self._zeros[-1]))
         start, end = self._below(top[live]), self._below(top[live] + 1)
         low = rest[live] & _U((1 << self.bits) - 1)
-        while len(live):
-            more = start < end
-            live, start, end, low = live[more], start[more], end[more], low[more]
-            here = self._low(start)
-            out[live[here == low]] = start[here == low]
-            more = here < low
-            live, start, end, low = live[more], start[more] + 1, end[more], low[more]
+        stop, search = end.copy(), np.arange(len(live))
+        while len(search):
+            search = search[start[search] < stop[search]]
+            middle = (start[search] + stop[search]) >> 1
+            below = self._low(middle) < low[search]
+            start[search[below]] = middle[below] + 1
+            stop[search[~below]] = middle[~below]
+        hit = np.flatnonzero(start < end)
+        hit = hit[self._low(start[hit]) == low[hit]]
+        out[live[hit]] = start[hit]
         return out
 
 
@@ -148,7 +151,6 @@ class Level:
             value[own[hit]] = values[index[hit]]
         return place, value
 
-
     def values_at(self, places: np.ndarray) -> np.ndarray:
         """Values of the numbers at these places."""
         out = np.zeros(len(places), self.value_type)

@@ -6,7 +6,8 @@ Equal strings are found as repeated intervals of a suffix order, which is never
 1. Each string is filed under its anchor, the stretch of `ANCHOR` bytes in it with the smallest
    hash. Equal strings have equal anchors, so strings under different anchors never need comparing.
    Neighbouring strings with one anchor form a window of text.
-2. Anchors that occur once are set aside by a bitmap of fixed size; one that is too small lets more
+2. Each string also holds half a window's reach more on one side of its anchor. Anchors that occur
+   once with that flank are set aside by a bitmap of fixed size; one that is too small lets more
    windows pass, never fewer.
 3. The distinct windows are dealt into buckets by anchor. In a bucket, small shards of windows get
    their Burrows-Wheeler transforms, which are merged by refining their interleave: after step h
@@ -35,99 +36,119 @@ from podium.llm.tables import nested, read, stored, unnested
 LENGTH = 50
 STARTS = 32
 ANCHOR = LENGTH - STARTS + 1
+FLANK = STARTS // 2
 FILTER_BITS = 1 << 26
 WINDOWS_PER_BUCKET = 8000
 WINDOWS_PER_SHARD = 2000
 _PLACE = np.uint64((1 << 28) - 1)
 
 
-def windows(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, first and last string start, and document of each window of the block."""
-    none = np.zeros(0, np.int64)
-    size = len(block.data)
-    if size < LENGTH:
-        return none.view(np.uint64), none, none, none
-    at = np.arange(size - ANCHOR + 1)
-    anchors = SubstringHash(block.data)(at, at + ANCHOR)
-    least = (anchors & ~_PLACE) | at.astype(np.uint64)
-    reach = 1
-    while reach < STARTS:
-        least = np.minimum(least[:-reach], least[reach:])
-        reach *= 2
-    place = (least & _PLACE).astype(np.int64)
-    starts = np.arange(len(place))
-    rows = block.row_of(starts)
-    fits = starts + LENGTH <= block.offsets[rows + 1]
-    place[~fits] = -1 - rows[~fits]
-    edge = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1], [True]]))
-    first, last = edge[:-1], edge[1:] - 1
-    own = fits[first]
-    first, last = first[own], last[own]
-    return anchors[place[first]], first, last, rows[first]
-
-
-class AnchorFilter:
-    """Bitmap of fixed size with two bits for each anchor that occurs more than once. It is cut
-    into `ranges` segments, each of which one task fills."""
-
-    def __init__(self, ranges: int):
-        self.ranges = ranges
-        self.segment = FILTER_BITS // ranges
+class Windows:
+    """Windows of a block: anchor hash, first and last string start, and document of each.
+
+    `before` and `after` are hashes of the anchor together with `FLANK` bytes on that side. Each
+    string reaches that far on one side or the other. `has_before` and `has_after` tell whether
+    any string of the window does."""
+
+    def __init__(self, block: Block):
+        size = max(0, len(block.data) - ANCHOR + 1)
+        digest, at = SubstringHash(block.data), np.arange(size)
+        anchors = digest(at, at + ANCHOR)
+        least, reach = (anchors & ~_PLACE) | at.astype(np.uint64), 1
+        while reach < STARTS:
+            least = np.minimum(least[:-reach], least[reach:])
+            reach *= 2
+        place = (least & _PLACE).astype(np.int64)
+        starts = np.arange(len(place))
+        rows = block.row_of(starts)
+        fits = starts + LENGTH <= block.offsets[rows + 1]
+        place[~fits] = -1 - rows[~fits]
+        edge = np.flatnonzero(np.diff(place, prepend=-size - 9, append=-size - 9))
+        first, last = edge[:-1], edge[1:] - 1
+        own = fits[first]
+        self.first, self.last = first[own], last[own]
+        self.rows, self.place = rows[self.first], place[self.first]
+        self.anchors = anchors[self.place]
+        left, right = self.place - FLANK, self.place + ANCHOR + FLANK
+        self.has_before, self.has_after = left >= self.first, right <= self.last + LENGTH
+        self.before = digest(np.maximum(left, 0), self.place + ANCHOR)
+        self.after = digest(self.place, np.minimum(right, len(block.data)))
+
+    def only(self, before: np.ndarray, after: np.ndarray) -> None:
+        """Keep the strings that reach over a side chosen for their window."""
+        before, after = before & self.has_before, after & self.has_after
+        self.first = np.where(before, self.first, np.maximum(self.first, self.place - FLANK + 1))
+        self.last = np.where(after, self.last, np.minimum(self.last, self.place - FLANK))
+        own = before | after
+        for name in ("first", "last", "rows", "anchors"):
+            setattr(self, name, getattr(self, name)[own])
+
+
+class FlankFilter:
+    """Bitmap of fixed size with two bits for each flanked anchor that occurs more than once. It is
+    cut into 2^`bits` segments, each of which one task fills."""
+
+    def __init__(self, bits: int):
+        self.bits = bits
+        self.segment = FILTER_BITS >> bits
         self.bitmap = np.zeros(FILTER_BITS // 8, np.uint8)
 
-    def range_of(self, short: np.ndarray) -> np.ndarray:
-        return (short % np.uint64(self.ranges)).astype(np.int64)
+    def parts(self, flanked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Segment, and the 40 bits that tell hashes of one segment apart."""
+        return ((flanked >> np.uint64(64 - self.bits)).astype(np.int64),
+                flanked & np.uint64((1 << 40) - 1))
 
-    def bits(self, short: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Two places within the segment, from an anchor's upper 48 bits."""
+    def places(self, short: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         size = np.uint64(self.segment)
-        return ((short >> np.uint64(17)) % size).astype(np.int64), (
-            (short * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(20)) % size).astype(np.int64)
+        return ((short % size).astype(np.int64),
+                ((short * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(24)) % size).astype(np.int64))
 
     def filled(self, short: np.ndarray) -> bytes:
         segment = np.zeros(self.segment, bool)
-        for place in self.bits(short):
+        for place in self.places(short):
             segment[place] = True
         return np.packbits(segment).tobytes()
 
-    def has(self, anchors: np.ndarray) -> np.ndarray:
-        short = anchors >> np.uint64(16)
-        start, found = self.range_of(short) * self.segment, np.ones(len(short), bool)
-        for place in self.bits(short):
-            found &= (self.bitmap[(start + place) >> 3] >> (7 - ((start + place) & 7))) & 1 == 1
+    def has(self, flanked: np.ndarray) -> np.ndarray:
+        segment, short = self.parts(flanked)
+        found = np.ones(len(short), bool)
+        for place in self.places(short):
+            bit = segment * self.segment + place
+            found &= (self.bitmap[bit >> 3] >> (7 - (bit & 7))) & 1 == 1
         return found
 
 
-def repeated_anchors(docs: DataFrame, ranges: int) -> AnchorFilter:
-    """Filter of the anchors that occur twice or more. Anchors travel as packed 48-bit numbers."""
-    found = AnchorFilter(ranges)
+def repeated_flanks(docs: DataFrame, bits: int) -> FlankFilter:
+    """Filter of the flanked anchors that occur twice or more. They travel as packed numbers."""
+    found = FlankFilter(bits)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(0), 1 << 22):
-                short = np.sort(windows(block)[0] >> np.uint64(16))
-                own = found.range_of(short)
-                order = np.argsort(own, kind="stable")
-                some, first = np.unique(own[order], return_index=True)
-                data = short[order].view(np.uint8).reshape(-1, 8)[:, :6]
+                own = Windows(block)
+                flanked = np.sort(np.concatenate(
+                    [own.before[own.has_before], own.after[own.has_after]]))
+                segment, short = found.parts(flanked)
+                some, first = np.unique(segment, return_index=True)
+                data = short.view(np.uint8).reshape(-1, 8)[:, :5]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(some), pa.array([x.tobytes() for x in np.split(data, first[1:])][
-                        :len(some)], pa.binary())], ["range", "data"])
+                        :len(some)], pa.binary())], ["segment", "data"])
 
     def merged(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data = b"".join(x for b in batches for x in b.column("data").to_pylist())
-        wide = np.zeros((len(data) // 6, 8), np.uint8)
-        wide[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+        wide = np.zeros((len(data) // 5, 8), np.uint8)
+        wide[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
         short, seen = np.unique(wide.view(np.uint64).ravel(), return_counts=True)
         yield pa.RecordBatch.from_arrays(
             [pa.array([key[0].as_py()]), pa.array([found.filled(short[seen > 1])])],
-            ["range", "data"])
+            ["segment", "data"])
 
-    schema = "range long, data binary"
+    schema = "segment long, data binary"
     size = found.segment // 8
-    for row in (docs.select("text").mapInArrow(packed, schema).groupBy("range")
+    for row in (docs.select("text").mapInArrow(packed, schema).groupBy("segment")
                 .applyInArrow(merged, schema).toLocalIterator()):
-        found.bitmap[row["range"] * size:][:size] = np.frombuffer(row["data"], np.uint8)
+        found.bitmap[row["segment"] * size:][:size] = np.frombuffer(row["data"], np.uint8)
     return found
 
 
@@ -139,20 +160,21 @@ def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[index])])
 
 
-def occurrences(docs: DataFrame, repeated: AnchorFilter) -> DataFrame:
-    """(doc, start, anchor, window) of the windows whose anchor may occur elsewhere."""
+def occurrences(docs: DataFrame, repeated: FlankFilter) -> DataFrame:
+    """(doc, start, anchor, window) of the windows that may hold repeated strings."""
     shared = docs.sparkSession.sparkContext.broadcast(repeated)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for block in blocks(batch.column(1)):
-                anchors, first, last, rows = windows(block)
-                own = shared.value.has(anchors)
-                anchors, first, last, rows = (x[own] for x in (anchors, first, last, rows))
+                own = Windows(block)
+                own.only(shared.value.has(own.before), shared.value.has(own.after))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[block.first_row + rows]), pa.array(first - block.offsets[rows]),
-                     pa.array(anchors.view(np.int64)), _slices(block.data, first, last + LENGTH)],
+                    [pa.array(ids[block.first_row + own.rows]),
+                     pa.array(own.first - block.offsets[own.rows]),
+                     pa.array(own.anchors.view(np.int64)),
+                     _slices(block.data, own.first, own.last + LENGTH)],
                     ["doc", "start", "anchor", "window"])
 
     return (docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
@@ -244,8 +266,8 @@ def _holders(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(span_doc, spans): byte ranges of each document that earlier documents hold."""
-    ranges = 1 << max(6, min(16, (docs.count() // 2000).bit_length()))
-    found = stored(occurrences(docs, repeated_anchors(docs, ranges)), "windows")
+    bits = max(6, min(16, (docs.count() // 2000).bit_length()))
+    found = stored(occurrences(docs, repeated_flanks(docs, bits)), "windows")
     distinct = stored(found.groupBy("anchor", "window").agg(
         F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
         .withColumn("code", F.xxhash64("window")), "distinct-windows")
