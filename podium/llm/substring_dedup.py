@@ -27,6 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,9 +38,10 @@ LENGTH = 50
 STARTS = 32
 ANCHOR = LENGTH - STARTS + 1
 FLANK = STARTS // 2
-FILTER_BITS = 1 << 26
+FILTER_BITS = 1 << 28
 WINDOWS_PER_BUCKET = 8000
 WINDOWS_PER_SHARD = 2000
+RUN = ["code", "anchor", "begin", "end", "holder"]
 _PLACE = np.uint64((1 << 28) - 1)
 
 
@@ -124,7 +126,7 @@ def repeated_flanks(docs: DataFrame, bits: int) -> FlankFilter:
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(0), 1 << 22):
+            for block in blocks(batch.column(0)):
                 own = Windows(block)
                 flanked = np.sort(np.concatenate(
                     [own.before[own.has_before], own.after[own.has_after]]))
@@ -247,27 +249,37 @@ def first_holders(texts: list[bytes], first_doc: np.ndarray) -> tuple[np.ndarray
 
 
 def _holders(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of string starts with one first holder, for the windows of a bucket."""
+    """Runs of string starts with one first holder, for the windows of a bucket. A window that is
+    alone under its anchor is the same wherever it occurs, so it is one run."""
     table = pa.Table.from_batches(list(batches))
+    anchor, code = table["anchor"].to_numpy(), table["code"].to_numpy()
     first_doc, last_doc = table["first_doc"].to_numpy(), table["last_doc"].to_numpy()
-    window, holder = first_holders(table["window"].to_pylist(), first_doc)
+    _, group, count = np.unique(anchor, return_inverse=True, return_counts=True)
+    alone = np.flatnonzero((count[group] == 1) & (first_doc < last_doc))
+    sizes = pa.compute.binary_length(table["window"]).to_numpy()
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(code[alone]), pa.array(anchor[alone]), pa.array(np.zeros(len(alone), np.int64)),
+         pa.array(sizes[alone].astype(np.int64)), pa.array(first_doc[alone])], RUN)
+    several = np.flatnonzero(count[group] > 1)
+    if not len(several):
+        return
+    window, holder = first_holders(table["window"].take(several).to_pylist(), first_doc[several])
     edge = np.flatnonzero(np.concatenate(
         [[True], (window[1:] != window[:-1]) | (holder[1:] != holder[:-1]), [True]]))
     begin, end = edge[:-1], edge[1:] - 1
-    base = np.searchsorted(window, window[begin])
-    use = holder[begin] < last_doc[window[begin]]
-    begin, end, base = begin[use], end[use], base[use]
+    base, own = np.searchsorted(window, window[begin]), several[window[begin]]
+    use = holder[begin] < last_doc[own]
+    begin, end, base, own = begin[use], end[use], base[use], own[use]
     yield pa.RecordBatch.from_arrays(
-        [pa.array(table["code"].to_numpy()[window[begin]]),
-         pa.array(table["anchor"].to_numpy()[window[begin]]), pa.array(begin - base),
-         pa.array(end - base + LENGTH), pa.array(holder[begin])],
-        ["code", "anchor", "begin", "end", "holder"])
+        [pa.array(code[own]), pa.array(anchor[own]), pa.array(begin - base),
+         pa.array(end - base + LENGTH), pa.array(holder[begin])], RUN)
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(span_doc, spans): byte ranges of each document that earlier documents hold."""
+    """(span_doc, spans): byte ranges of each document that earlier documents hold. Windows are
+    cut from the texts twice, which costs less than keeping them."""
     bits = max(6, min(16, (docs.count() // 2000).bit_length()))
-    found = stored(occurrences(docs, repeated_flanks(docs, bits)), "windows")
+    found = occurrences(docs, repeated_flanks(docs, bits))
     distinct = stored(found.groupBy("anchor", "window").agg(
         F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
         .withColumn("code", F.xxhash64("window")), "distinct-windows")

@@ -21,9 +21,11 @@ import json
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -205,13 +207,24 @@ def decode(frame: DataFrame, path: str, ids: str = "token_ids",
 
 
 def token_digests(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """Per document: number of tokens and digests of the ids and of the text decoded from them."""
-    coded = decode(encode(docs.select("doc_id", "text"), path or default_file()).drop("text"),
-                   path or default_file())
-    return coded.select(
-        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
+    """Per document: number of tokens and digests of the ids and of the text decoded from them.
+    Each text is encoded, decoded and digested before the next, so none of it leaves the task."""
+    path = path or default_file()
+
+    @F.arrow_udf("struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>")
+    def digests(texts: pa.Array) -> pa.Array:
+        own, rows = codec(path), []
+        for text in texts:
+            ids, decoded = own.encode(text.as_py()), sha256()
+            for part in own.decode(np.frombuffer(ids, "<u4").tolist()):
+                decoded.update(part.encode())
+            rows.append((len(ids) // 4, sha256(ids).hexdigest(), decoded.hexdigest()))
+        n_tokens, of_ids, of_text = zip(*rows) if rows else ((), (), ())
+        return pa.StructArray.from_arrays(
+            [pa.array(n_tokens, pa.int64()), pa.array(of_ids, pa.string()),
+             pa.array(of_text, pa.string())], ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select("doc_id", digests("text").alias("found")).select("doc_id", "found.*")
 
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
