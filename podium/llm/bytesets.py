@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
 IS_SPACE = np.zeros(256, bool)

@@ -118,7 +118,8 @@ def train(labelled: DataFrame, docs_per_language: int = 1500) -> ContextTrees:
     language are read, chosen by a hash of their id."""
     known = labelled.where("lang is not null and text is not null")
     share = known.groupBy("lang").agg((F.lit(docs_per_language) / F.count("*")).alias("share"))
-    sample = (known.select("doc_id", "lang", "text").join(share, "lang")
+    # one row for each language, as in the trees themselves
+    sample = (known.select("doc_id", "lang", "text").join(F.broadcast(share), "lang")
               .where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.col("share") * (1 << 20)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

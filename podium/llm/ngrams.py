@@ -36,7 +36,7 @@ END = np.uint64(0x656E64)
 DISCOUNT = 0.75
 LEAST = 2
 NO_PAIR = (1 << 63) - 1
-BLOCK = 1 << 21
+BLOCK = 1 << 20
 _SIGN = np.uint64(1 << 63)
 _LOWEST = -9.0
 _SHARES = np.concatenate([[0.0], 10 ** (_LOWEST * (1 - np.arange(1, 256) / 255))])

@@ -38,7 +38,7 @@ LENGTH = 50
 STARTS = 32
 ANCHOR = LENGTH - STARTS + 1
 FLANK = STARTS // 2
-FILTER_BITS = 1 << 28
+FILTER_BITS = 1 << 27
 WINDOWS_PER_BUCKET = 8000
 WINDOWS_PER_SHARD = 2000
 RUN = ["code", "anchor", "begin", "end", "holder"]

@@ -165,6 +165,10 @@ class Codec:
                 out.extend(known.get(p) or self._piece(p) for p in self._pieces.findall(part))
         return b"".join(out)
 
+    def forget(self) -> None:
+        """Release the remembered pieces, since workers outlive their tasks."""
+        self._known.clear()
+
     def decode(self, ids: Iterable[int]) -> Iterator[str]:
         """Text as it becomes certain; malformed bytes become U+FFFD."""
         state = codecs.getincrementaldecoder("utf-8")("replace")
@@ -219,6 +223,7 @@ def token_digests(docs: DataFrame, path: str | None = None) -> DataFrame:
             for part in own.decode(np.frombuffer(ids, "<u4").tolist()):
                 decoded.update(part.encode())
             rows.append((len(ids) // 4, sha256(ids).hexdigest(), decoded.hexdigest()))
+        own.forget()
         n_tokens, of_ids, of_text = zip(*rows) if rows else ((), (), ())
         return pa.StructArray.from_arrays(
             [pa.array(n_tokens, pa.int64()), pa.array(of_ids, pa.string()),
