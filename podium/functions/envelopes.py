@@ -20,8 +20,17 @@ def value_text(value: Column) -> Column:
 
 
 def parse_value(value: Column) -> Column:
-    """VARIANT of a value; null for a tombstone, invalid UTF-8, empty or malformed JSON."""
-    return F.call_function("try_parse_json", value_text(value))
+    """VARIANT of a value; null for a tombstone, invalid UTF-8, empty or malformed JSON.
+
+    The parser ignores whatever follows the first JSON value. So the text is parsed as the first
+    element of a list whose second is the text's own hash: only a single, complete value leaves
+    the hash in its place.
+    """
+    text, mark = value_text(value), F.xxhash64(value)
+    listed = F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")))
+    return F.get(F.transform(F.array(listed), lambda v: F.when(
+        F.call_function("try_variant_get", v, F.lit("$[1]"), F.lit("bigint")) == mark,
+        F.call_function("variant_get", v, F.lit("$[0]")))), 0)
 
 
 def variant_kind(v: Column) -> Column:

@@ -339,11 +339,14 @@ def leaderboard_of_table(rows: DataFrame, order: str = "id") -> DataFrame:
 
 def topic_scan_bounded(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
     """Messages from the saved positions (the earliest when none) to the end present at the
-    start; the new positions are saved for the next run."""
+    start. They are written first, then the new positions are saved for the next run, so a run
+    that fails is read again."""
     from podium.session import fresh_dir
     from podium.sources.topic import BoundedTopicRead
 
     run = BoundedTopicRead(spark, _topic(spark, folder),
                            state_dir or fresh_dir(spark, "topic_scan_bounded"))
+    output = fresh_dir(spark, "topic_scan_output")
+    run.frame.write.parquet(output)
     run.commit()
-    return run.frame
+    return spark.read.schema(run.frame.schema).parquet(output)

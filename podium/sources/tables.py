@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -69,3 +70,14 @@ def read_table(spark: SparkSession, folder: str, name: str,
     """Read a Parquet table with its declared schema (column pruning and filters reach the scan)."""
     schema = schema or SCHEMAS[name]
     return spark.read.schema(schema).parquet(table_path(folder, name))
+
+
+def read_if_present(spark: SparkSession, schema: T.StructType | str, path: str) -> DataFrame | None:
+    """Parquet rows below `path`, or None when nothing was ever written there. Every other
+    failure is raised, since taking it for an empty table would lose what is stored."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

@@ -12,6 +12,8 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podium.sources.tables import read_if_present
+
 POSITIONS = "partition int, next_offset bigint"
 
 
@@ -28,23 +30,18 @@ class BoundedTopicRead:
         # One row per topic partition: the end of each partition as the run starts.
         ends = topic.groupBy("partition").agg(F.max("offset").alias("end_offset")).collect()
         self.ends = {r["partition"]: r["end_offset"] for r in ends}
-        bounds = spark.createDataFrame(
-            [(p, saved.get(p), e) for p, e in self.ends.items()],
-            "partition int, start_offset bigint, end_offset bigint")
-        # The bounds table has one row per topic partition, a size fixed by the topic.
-        self.frame = (topic.join(F.broadcast(bounds), "partition")
-                      .where((F.col("offset") >= F.coalesce("start_offset", F.lit(-1)))
-                             & (F.col("offset") <= F.col("end_offset")))
-                      .select("partition", "offset", "key", "value"))
+        # One literal range for each topic partition, which the file scan can use to skip data.
+        unread = F.lit(False)
+        for p, end in self.ends.items():
+            unread |= ((F.col("partition") == p)
+                       & F.col("offset").between(saved.get(p, -1), end))
+        self.frame = topic.where(unread).select("partition", "offset", "key", "value")
         self.next_positions = {p: e + 1 for p, e in self.ends.items()}
         for p, nxt in saved.items():
             self.next_positions.setdefault(p, nxt)
 
     def _runs(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.state_dir}/positions")
-        except Exception:
-            return None
+        return read_if_present(self.spark, f"{POSITIONS}, run int", f"{self.state_dir}/positions")
 
     def _latest_run(self) -> int | None:
         runs = self._runs()

@@ -7,9 +7,9 @@
     python -m podium.streaming.cli change-feed --players /data/players.parquet \\
         --changes /data/changes --sink /out/feed --checkpoint /shared/feed \\
         [--changes-format kafka --topic player-changes --option kafka.bootstrap.servers=...]
-        [--players-format jdbc --option url=... --option dbtable=players]
+        [--players-format jdbc --players-option url=... --players-option dbtable=players]
 
-Without `--once` the query keeps running and picks up new messages as they arrive.
+With `--sink-format text` each change becomes one line of text. Without `--once` the query keeps running and picks up new messages as they arrive.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from podium.session import build_session
 from podium.sources.tables import PLAYER_CHANGES, PLAYERS, SCORE_TOPIC
 from podium.streaming import jobs
 from podium.streaming.runner import file_stream, kafka_stream, run_until_caught_up
+from podium.streaming.state import VersionedResult
 
 
 def _options(pairs: Sequence[str]) -> dict[str, str]:
@@ -36,6 +37,8 @@ def _topic_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _write(lines: DataFrame, args: argparse.Namespace):
+    if args.sink_format == "text":
+        lines = lines.select("line")
     writer = lines.writeStream.format(args.sink_format)
     if args.sink_format == "console":
         writer = writer.option("truncate", "false").option("numRows", str(2 ** 31 - 1))
@@ -62,9 +65,11 @@ def main(argv: Sequence[str] | None = None) -> None:
                       help="parquet, json, or kafka (JSON events on --topic)")
     feed.add_argument("--topic", help="Kafka topic of change events")
     feed.add_argument("--snapshot-at", default=jobs.PLAYERS_SNAPSHOT_AT)
+    feed.add_argument("--players-option", action="append", default=[],
+                      help="option key=value of the player table's reader")
     for p in (echo, feed):
         p.add_argument("--sink", help="output folder")
-        p.add_argument("--sink-format", default="parquet", help="parquet, json or console")
+        p.add_argument("--sink-format", default="parquet", help="parquet, json, text or console")
         p.add_argument("--checkpoint", required=True, help="shared checkpoint folder")
         p.add_argument("--option", action="append", default=[], help="source option key=value")
         p.add_argument("--once", action="store_true", help="process what is present, then stop")
@@ -74,10 +79,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         _write(jobs.echo_lines(_topic_stream(spark, args)), args)
     else:
         if args.players_format == "jdbc":
-            players = spark.read.format("jdbc").options(**_options(args.option)).load()
+            players = spark.read.format("jdbc").options(
+                **_options(args.players_option)).load()
         else:
             players = spark.read.schema(PLAYERS).parquet(args.players)
-        jobs.snapshot_lines(players).write.mode("ignore").parquet(f"{args.sink}/snapshot")
+        # Kept as committed versions, so a restart after an interrupted start writes it again.
+        VersionedResult(spark, f"{args.sink}/snapshot").once("lines", jobs.snapshot_lines(players))
         if args.changes_format == "kafka":
             from podium.operators.changes import events_from_messages
             stream = events_from_messages(kafka_stream(spark, args.topic, _options(args.option)))

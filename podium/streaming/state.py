@@ -9,7 +9,7 @@ content, and readers resolve the latest recorded folders per bucket.
 
 Layout below `root`:
     data/v=<version>-<attempt>/state_bucket=<b>/part-*.parquet
-    manifest/v=<version>-<attempt>/part-*.parquet     rows of (state_bucket, version, path[, kind])
+    manifest/v=<version>-<attempt>/part-*.parquet     rows of (state_bucket, version, path[, replaces])
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from podium.sources.tables import read_if_present
+
 BUCKET = "state_bucket"
 MANIFEST = T.StructType([T.StructField(BUCKET, T.IntegerType()),
                          T.StructField("version", T.LongType()),
@@ -34,9 +36,8 @@ def _attempt(version: int) -> str:
 def latest_folders(spark: SparkSession, root: str, before: int | None = None) -> dict[int, str]:
     """Data folder of the latest recorded version of each bucket below `root` (one row per
     bucket reaches the driver)."""
-    try:
-        rows = spark.read.schema(MANIFEST).parquet(f"{root}/manifest")
-    except Exception:
+    rows = read_if_present(spark, MANIFEST, f"{root}/manifest")
+    if rows is None:
         return {}
     if before is not None:
         rows = rows.where(F.col("version") < before)
@@ -49,7 +50,8 @@ def bucket_of(columns: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
 
 
-STATE_MANIFEST = T.StructType([*MANIFEST.fields, T.StructField("kind", T.StringType())])
+STATE_MANIFEST = T.StructType([*MANIFEST.fields,
+                               T.StructField("replaces", T.ArrayType(T.StringType()))])
 
 
 class KeyedStateTable:
@@ -58,8 +60,9 @@ class KeyedStateTable:
     A micro-batch appends one delta per bucket it touches, holding only its own keys (each
     reduced to its best row), so its cost follows the batch, not the table. A bucket whose
     deltas reach `max_deltas` is compacted instead: its base, deltas and the batch are
-    reduced into a new base. Readers combine each bucket's latest base with the deltas after
-    it. `bucket_by` (the whole key by default) decides which keys share a bucket, so related
+    reduced into a new base, which records the folders it replaces. Readers combine all
+    folders of a bucket that no base replaces; reading one row from several does no harm.
+    `bucket_by` (the whole key by default) decides which keys share a bucket, so related
     keys can be read together.
     """
 
@@ -82,23 +85,15 @@ class KeyedStateTable:
 
     # -- layout ---------------------------------------------------------------------
 
-    def _live(self, before: int | None = None) -> dict[int, list[str]]:
-        """Folders to read per bucket: its latest base and the deltas after it. Compaction
-        bounds this to `max_deltas` + 1 folders per bucket."""
-        try:
-            rows = self.spark.read.schema(STATE_MANIFEST).parquet(f"{self.root}/manifest")
-        except Exception:
+    def _live(self) -> dict[int, list[str]]:
+        """Folders to read per bucket: those that no base replaces. Compaction bounds this to
+        `max_deltas` + 1 folders per bucket."""
+        rows = read_if_present(self.spark, STATE_MANIFEST, f"{self.root}/manifest")
+        if rows is None:
             return {}
-        if before is not None:
-            rows = rows.where(F.col("version") < before)
-        bases = (rows.where(F.col("kind") == "base").groupBy(BUCKET).agg(
-            F.max_by("path", F.struct("version", "path")).alias("base_path"),
-            F.max("version").alias("base_version")))
-        live = (rows.join(bases, BUCKET, "left")
-                .where(((F.col("kind") == "base") & (F.col("path") == F.col("base_path")))
-                       | ((F.col("kind") == "delta")
-                          & (F.col("version") > F.coalesce("base_version", F.lit(-(2 ** 62))))))
-                .select(BUCKET, "path").distinct().collect())
+        replaced = rows.select(BUCKET, F.explode("replaces").alias("path")).distinct()
+        live = (rows.select(BUCKET, "path").distinct()
+                .join(replaced, [BUCKET, "path"], "left_anti").collect())
         folders: dict[int, list[str]] = {}
         for r in live:
             folders.setdefault(r[BUCKET], []).append(r["path"])
@@ -132,12 +127,18 @@ class KeyedStateTable:
             pick(F.struct(*values), F.col(self.order)).alias("_row"))
         return best.select(*by, *self.key, *[F.col(f"_row.{c}").alias(c) for c in values])
 
-    def _write(self, rows: DataFrame, version: int, buckets: Sequence[int], kind: str) -> None:
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Rows of a bucket together, while a large bucket is split over several tasks."""
+        return rows.hint("rebalance", BUCKET)
+
+    def _write(self, rows: DataFrame, version: int,
+               replaced: dict[int, list[str] | None]) -> None:
+        """Add a folder for the buckets in `replaced`, in place of the folders named there."""
         attempt = _attempt(version)
         data_path = f"{self.root}/data/{attempt}"
         rows.write.partitionBy(BUCKET).parquet(data_path)
         entries = self.spark.createDataFrame(
-            [(b, version, data_path, kind) for b in buckets], STATE_MANIFEST)
+            [(b, version, data_path, old) for b, old in replaced.items()], STATE_MANIFEST)
         entries.coalesce(1).write.parquet(f"{self.root}/manifest/{attempt}")
 
     def merge(self, rows: DataFrame, version: int) -> list[int] | None:
@@ -146,36 +147,37 @@ class KeyedStateTable:
         Returns the buckets touched (read them back with `read(buckets)`), or None when
         `rows` is empty."""
         incoming = rows.select(*self.schema.fieldNames()).withColumn(BUCKET, self.bucket())
-        # One shuffle clustered by bucket: each key's best row, one file per bucket.
-        reduced = self._reduce(incoming.repartition(BUCKET), by=[BUCKET]).persist()
+        # Each key is reduced within its task first, so a hot key reaches the shuffle as few rows.
+        reduced = self._spread(self._reduce(incoming, by=[BUCKET])).persist()
         try:
             # At most `buckets` small values reach the driver.
             touched = sorted(r[BUCKET] for r in reduced.select(BUCKET).distinct().collect())
             if not touched:
                 return None
-            live = self._live(before=version)
+            live = self._live()
             full = [b for b in touched if len(live.get(b, [])) >= self.max_deltas]
             append = [b for b in touched if b not in full]
             if append:
-                self._write(reduced.where(F.col(BUCKET).isin(append)), version, append, "delta")
+                self._write(reduced.where(F.col(BUCKET).isin(append)), version,
+                            dict.fromkeys(append))
             if full:
                 old = self._read_folders(live, full, with_bucket=True)
                 both = old.unionByName(reduced.where(F.col(BUCKET).isin(full)))
-                self._write(self._reduce(both.repartition(BUCKET), by=[BUCKET]), version,
-                            full, "base")
+                self._write(self._spread(self._reduce(both, by=[BUCKET])), version,
+                            {b: live[b] for b in full})
             return touched
         finally:
             reduced.unpersist()
 
 
-def compact(table: KeyedStateTable, version: int) -> list[int]:
-    """Fold every bucket that has deltas into a new base recorded as `version` (use a version
-    above every merged batch id, e.g. between runs). Returns the buckets compacted."""
+def compact(table: KeyedStateTable, version: int = -1) -> list[int]:
+    """Fold every bucket that has several folders into a new base, between runs. `version` only
+    labels the base. Returns the buckets compacted."""
     live = table._live()
     stale = sorted(b for b, folders in live.items() if len(folders) > 1)
     if stale:
         rows = table._read_folders(live, stale, with_bucket=True)
-        table._write(rows.repartition(BUCKET), version, stale, "base")
+        table._write(table._spread(rows), version, {b: live[b] for b in stale})
     return stale
 
 
@@ -237,13 +239,22 @@ class VersionedResult:
          .coalesce(1).write.parquet(f"{self.root}/commits/{_attempt(version)}"))
 
     def read(self, name: str, schema: T.StructType | str) -> DataFrame:
-        try:
-            commits = self.spark.read.schema("version bigint, name string, path string").parquet(
-                f"{self.root}/commits")
-        except Exception:
-            return self.spark.createDataFrame([], schema)
-        latest = (commits.where(F.col("name") == name)
-                  .agg(F.max_by("path", F.struct("version", "path")).alias("path")).collect())
-        if not latest or latest[0]["path"] is None:
+        path = self.latest(name)
+        if path is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(latest[0]["path"])
+        return self.spark.read.schema(schema).parquet(path)
+
+    def latest(self, name: str) -> str | None:
+        """Folder of the latest committed version, None when there is none."""
+        commits = read_if_present(self.spark, "version bigint, name string, path string",
+                                  f"{self.root}/commits")
+        if commits is None:
+            return None
+        return (commits.where(F.col("name") == name)
+                .agg(F.max_by("path", F.struct("version", "path")).alias("path")).first()["path"])
+
+    def once(self, name: str, rows: DataFrame) -> DataFrame:
+        """`rows`, written by the first run that finishes writing them; later runs read those."""
+        if self.latest(name) is None:
+            self.commit(0, {name: self.write(name, rows, 0)})
+        return self.read(name, rows.schema)

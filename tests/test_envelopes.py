@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from podium.functions import envelopes as env
 from podium.operators import envelopes
 from podium.plans import report
 from podium.sources.tables import SCORE_TOPIC, read_table
@@ -231,3 +232,13 @@ def test_topic_partition_report_matches_a_sequential_reading(spark, scale, span)
                   sum(n - 1 for n in copies.values()), late))
     got = {tuple(r) for r in topic_health.partition_report(stored, offset_span=span).collect()}
     assert got == want
+
+
+def test_only_one_whole_json_object_is_valid(spark):
+    # Made-up values: the first two are whole, the others have something after the object.
+    values = ['{"type":"name","data":["a"]}', ' {"type":"name"} \n', '{"type":"name"} garbage',
+              '{"type":"name"}{"type":"name"}', '{"type":"name"}]', '{"type":"name"},1', '', '{']
+    rows = spark.createDataFrame([(i, bytearray(v.encode())) for i, v in enumerate(values)],
+                                 "i int, value binary")
+    valid = rows.where(env.is_object(env.parse_value(F.col("value")))).select("i").collect()
+    assert sorted(r.i for r in valid) == [0, 1]

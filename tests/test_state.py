@@ -91,3 +91,50 @@ def test_compact_folds_deltas_into_one_base_per_bucket(spark):
     assert all(len(folders) == 1 for folders in t._live().values())
     assert current(t) == before == [(i, 3, True, f"{i}-3") for i in range(6)]
     assert compact(t, 101) == []
+
+
+def test_merges_after_compaction_count(spark):
+    from podium.streaming.state import compact
+    t = table(spark, buckets=2)
+    for version in range(3):
+        t.merge(spark.createDataFrame([(1, version, True, f"v{version}")], SCHEMA), version)
+    compact(t, 100)
+    t.merge(spark.createDataFrame([(1, 9, True, "updated"), (2, 9, True, "new")], SCHEMA), 3)
+    assert current(t) == [(1, 9, True, "updated"), (2, 9, True, "new")]
+
+
+def test_a_dominant_key_is_reduced_before_the_shuffle(spark):
+    t = table(spark)
+    rows = spark.range(50_000).select(
+        F.when(F.col("id") % 10 < 9, 1).otherwise(F.col("id")).alias("id"), F.col("id").alias("ord"),
+        F.lit(True).alias("alive"), F.lit("x").alias("v"))
+    t.merge(rows, 0)
+    assert t.read().count() == 5001
+    assert t.read().where("id = 1").first().ord == 49_998
+
+
+def test_only_a_finished_first_write_counts(spark):
+    from podium.streaming.state import VersionedResult
+    result = VersionedResult(spark, tempfile.mkdtemp(prefix="podium-once-"))
+    result.write("lines", spark.range(2), 0)  # an interrupted run never gets to its commit
+    assert result.once("lines", spark.range(5)).count() == 5
+    assert result.once("lines", spark.range(9)).count() == 5
+
+
+def test_unreadable_state_is_not_taken_for_empty(spark):
+    import os
+
+    import pytest
+    t = table(spark)
+    os.makedirs(f"{t.root}/manifest")
+    with open(f"{t.root}/manifest/part-0.parquet", "w") as file:
+        file.write("damaged for this test")
+    with pytest.raises(Exception):
+        t.is_empty()
+
+
+def test_messages_of_a_failed_bounded_run_are_read_again(spark):
+    stored = read_table(spark, data_dir("sf0.001"), "score_topic")
+    state = tempfile.mkdtemp(prefix="podium-positions-")
+    failed = BoundedTopicRead(spark, stored, state).frame.count()  # ends before its commit
+    assert BoundedTopicRead(spark, stored, state).frame.count() == failed == stored.count()

@@ -199,3 +199,8 @@ def test_topic_echo_on_a_clean_topic_resumes_without_repeats(spark, folder):
     got = {r.offset: r.message for r in streams.topic_echo(spark, folder, work=work).collect()}
     assert got == {0: "Type: score, Data: [7,2]", 1: 'Type: name, Data: ["Zöe",null]',
                    2: "Type: age, Data: [30]", 3: None}
+
+
+def test_insert_into_resumes_from_its_work_folder(spark, tmp_path):
+    first = streams.insert_into(spark, data_dir("sf0.001"), work=str(tmp_path)).count()
+    assert streams.insert_into(spark, data_dir("sf0.001"), work=str(tmp_path)).count() == first > 0
