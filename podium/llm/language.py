@@ -109,7 +109,7 @@ def grow_trees(languages: list[str], code: np.ndarray, language: np.ndarray, cou
         first = sum(map(len, tables[:-1]))
         deepest = np.where(place >= 0, place + first, shorter)
     bits = -np.log2(np.maximum(np.concatenate(tables), 1e-12)).astype(np.float32)
-    bits = np.ascontiguousarray(bits.transpose(0, 2, 1)).reshape(-1, len(languages))
+    bits = np.ascontiguousarray(bits.transpose(0, 2, 1)).reshape(len(bits) * size, len(languages))
     return ContextTrees(languages, symbol, deepest.astype(np.int32), bits)
 
 
