@@ -135,8 +135,8 @@ def train(docs: DataFrame) -> Trie:
                  pa.array((context ^ _SIGN).view(np.int64)), pa.array(_SHARES[steps])],
                 ["number", "value", "context", "share"])
 
-    often = stored(texts.mapInArrow(pairs, "number long, value long").where(F.col("number") != NO_PAIR)
-                   .groupBy("number").agg(F.sum("value").alias("value"))
+    often = stored(texts.mapInArrow(pairs, "number long, value long")
+                   .where(F.col("number") != NO_PAIR).groupBy("number").agg(F.sum("value").alias("value"))
                    .where(F.col("value") >= LEAST)
                    .mapInArrow(shares, "number long, value long, context long, share double"),
                    "word-pairs")
