@@ -221,3 +221,17 @@ def ungroup(kept: DataFrame, stats: DataFrame, group: str = GROUP) -> DataFrame:
     group_order = stats.select(F.col(group).alias("_g"), "group_seq")
     return (kept.join(group_order, kept[group].eqNullSafe(group_order["_g"]))
             .select("group_seq", "seq", NAME, SCORE, group))
+
+
+def names_held(kept: DataFrame, width: int, span: int = 1 << 16) -> DataFrame:
+    """(block, new_names, names_held): first records per block of `width` seq values, and their
+    running total. Blocks are summed in ranges of `span`, so no task runs over all of them."""
+    block = F.expr(f"(seq - pmod(seq, {int(width)})) div {int(width)}")
+    blocks = (kept.groupBy(block.alias("block")).agg(F.count("*").alias("new_names"))
+              .withColumn("range", F.floor(F.col("block") / span)))
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    before = (blocks.groupBy("range").agg(F.sum("new_names").alias("own"))
+              .select("range", F.coalesce(F.sum("own").over(earlier), F.lit(0)).alias("before")))
+    inside = F.sum("new_names").over(Window.partitionBy("range").orderBy("block"))
+    return blocks.withColumn("inside", inside).join(before, "range").select(
+        "block", "new_names", (F.col("inside") + F.col("before")).alias("names_held"))

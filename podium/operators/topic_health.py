@@ -1,4 +1,5 @@
-"""Health of a topic, per partition: volume, offset gaps, retried copies and late messages.
+"""Health of a topic. Per partition: volume, offset gaps, retried copies and late messages. Per
+batch: list elements that reach no record.
 
 A message is late when its producer timestamp lies before that of some earlier offset in
 its partition. Finding that needs the running maximum timestamp in offset order. A topic
@@ -9,9 +10,11 @@ of all earlier ranges comes from a table of one row per range.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from podium.operators import envelopes
+
 
 def late_messages(topic: DataFrame, offset_span: int = 1 << 16) -> DataFrame:
     """partition, offset, timestamp, late (timestamp before that of an earlier offset)."""
@@ -49,3 +52,25 @@ def partition_report(topic: DataFrame, offset_span: int = 1 << 16) -> DataFrame:
                     .alias("missing_offsets"),
                     F.coalesce(F.col("retried"), F.lit(0)).cast("bigint").alias("retried"),
                     F.coalesce(F.col("late"), F.lit(0)).cast("bigint").alias("late")))
+
+
+def loss_by_batch(valid: DataFrame) -> DataFrame:
+    """Batches whose latest valid lists are missing or differ in length: the lengths `names`,
+    `scores` and `nationalities`, the `records` they give and the elements `lost`. Only the
+    lists' lengths are shuffled."""
+    typed = envelopes.typed(valid)
+    latest = F.struct("offset", "partition")
+
+    def length(type_name: str, column: str) -> Column:
+        return F.max_by(F.size(column), F.when(F.col("type") == type_name, latest))
+
+    lengths = [F.col(c) for c in ("names", "scores", "nationalities")]
+    sizes = typed.groupBy("batch_id").agg(
+        length("name", "text_data").alias("names"), length("score", "int_data").alias("scores"),
+        length("nationality", "text_data").alias("nationalities"))
+    missing = lengths[0].isNull() | lengths[1].isNull() | lengths[2].isNull()
+    total = sum((F.coalesce(c, F.lit(0)).cast("long") for c in lengths), F.lit(0).cast("long"))
+    return (sizes.where(missing | (lengths[0] != lengths[1]) | (lengths[1] != lengths[2]))
+            .where(F.coalesce(*lengths).isNotNull())
+            .withColumn("records", F.when(missing, 0).otherwise(F.least(*lengths)))
+            .select("batch_id", *lengths, "records", (total - 3 * F.col("records")).alias("lost")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from podium.functions import labels
 from podium.operators import changes, envelopes
 from podium.operators import leaderboard as lb
-from podium.operators import quality
+from podium.operators import quality, reconciliation, standings
 from podium.plans import report
 from podium.sources.tables import read_table
 
@@ -169,6 +169,12 @@ def topic_partition_report(spark: SparkSession, folder: str) -> DataFrame:
     return topic_health.partition_report(_topic(spark, folder))
 
 
+def topic_loss_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches that lack a column or whose columns differ in length, with the elements lost."""
+    from podium.operators import topic_health
+    return topic_health.loss_by_batch(envelopes.quarantine(_topic(spark, folder))[0])
+
+
 def envelope_route(spark: SparkSession, folder: str) -> DataFrame:
     """Messages of the three record types with their batch and compact data text."""
     return envelopes.routed_text(envelopes.route(envelopes.decode(_topic(spark, folder))))
@@ -337,6 +343,24 @@ def leaderboard_of_table(rows: DataFrame, order: str = "id") -> DataFrame:
     return lb.with_best_flag(report.build(rows, order=(order,), k=1).summary)
 
 
+def daily_standings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Standings of the nationalities at the end of every day with a change, written as a table to
+    `output` (a new folder below the shared one by default) and read back."""
+    from podium.session import fresh_dir
+
+    output = output or fresh_dir(spark, "daily_standings")
+    found = standings.daily_standings(_players(spark, folder), _changes(spark, folder),
+                                      PLAYERS_SNAPSHOT_AT)
+    found.write.parquet(output)
+    return spark.read.schema(found.schema).parquet(output)
+
+
+def feed_table_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Names that only the score feed or only the current player table has, or whose nationality
+    or score differ between them."""
+    return reconciliation.reconcile(_records(spark, folder), cdc_current_state(spark, folder))
+
+
 def topic_scan_bounded(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
     """Messages from the saved positions (the earliest when none) to the end present at the
     start. They are written first, then the new positions are saved for the next run, so a run
