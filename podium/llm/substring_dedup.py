@@ -28,18 +28,19 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.llm.bytesets import Block, SubstringHash, blocks
-from podium.llm.tables import nested, read, stored, unnested
+from podium.llm.tables import nested, read, unnested
 
 LENGTH = 50
 STARTS = 32
 ANCHOR = LENGTH - STARTS + 1
 FLANK = STARTS // 2
 FILTER_BITS = 1 << 27
-WINDOWS_PER_BUCKET = 8000
+TEXT_PER_BUCKET = 1 << 20
 WINDOWS_PER_SHARD = 2000
 RUN = ["code", "anchor", "begin", "end", "holder"]
 _PLACE = np.uint64((1 << 28) - 1)
@@ -96,9 +97,9 @@ class FlankFilter:
         self.bitmap = np.zeros(FILTER_BITS // 8, np.uint8)
 
     def parts(self, flanked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Segment, and the 40 bits that tell hashes of one segment apart."""
+        """Segment, and the 32 bits that tell hashes of one segment apart."""
         return ((flanked >> np.uint64(64 - self.bits)).astype(np.int64),
-                flanked & np.uint64((1 << 40) - 1))
+                flanked & np.uint64((1 << 32) - 1))
 
     def places(self, short: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         size = np.uint64(self.segment)
@@ -132,19 +133,17 @@ def repeated_flanks(docs: DataFrame, bits: int) -> FlankFilter:
                     [own.before[own.has_before], own.after[own.has_after]]))
                 segment, short = found.parts(flanked)
                 some, first = np.unique(segment, return_index=True)
-                data = short.view(np.uint8).reshape(-1, 8)[:, :5]
+                data = np.split(short.astype(np.uint32), first[1:])[:len(some)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(some), pa.array([x.tobytes() for x in np.split(data, first[1:])][
-                        :len(some)], pa.binary())], ["segment", "data"])
+                    [pa.array(some), pa.array([x.tobytes() for x in data], pa.binary())],
+                    ["segment", "data"])
 
     def merged(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data = b"".join(x for b in batches for x in b.column("data").to_pylist())
-        wide = np.zeros((len(data) // 5, 8), np.uint8)
-        wide[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
-        short, seen = np.unique(wide.view(np.uint64).ravel(), return_counts=True)
+        short, seen = np.unique(np.frombuffer(data, np.uint32), return_counts=True)
+        repeated = short[seen > 1].astype(np.uint64)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([key[0].as_py()]), pa.array([found.filled(short[seen > 1])])],
-            ["segment", "data"])
+            [pa.array([key[0].as_py()]), pa.array([found.filled(repeated)])], ["segment", "data"])
 
     schema = "segment long, data binary"
     size = found.segment // 8
@@ -162,25 +161,42 @@ def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[index])])
 
 
-def occurrences(docs: DataFrame, repeated: FlankFilter) -> DataFrame:
+def _cut(ids: np.ndarray, texts: pa.Array, repeated: FlankFilter) -> Iterator[pa.RecordBatch]:
     """(doc, start, anchor, window) of the windows that may hold repeated strings."""
-    shared = docs.sparkSession.sparkContext.broadcast(repeated)
+    for block in blocks(texts):
+        own = Windows(block)
+        own.only(repeated.has(own.before), repeated.has(own.after))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids[block.first_row + own.rows]), pa.array(own.first - block.offsets[own.rows]),
+             pa.array(own.anchors.view(np.int64)),
+             _slices(block.data, own.first, own.last + LENGTH)], ["doc", "start", "anchor", "window"])
+
 
+def occurrences(docs: DataFrame, shared: Broadcast) -> DataFrame:
+    """Every place of a window that may hold repeated strings."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for block in blocks(batch.column(1)):
-                own = Windows(block)
-                own.only(shared.value.has(own.before), shared.value.has(own.after))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[block.first_row + own.rows]),
-                     pa.array(own.first - block.offsets[own.rows]),
-                     pa.array(own.anchors.view(np.int64)),
-                     _slices(block.data, own.first, own.last + LENGTH)],
-                    ["doc", "start", "anchor", "window"])
+            yield from _cut(batch.column(0).to_numpy(), batch.column(1), shared.value)
+
+    return docs.mapInArrow(cut, "doc long, start long, anchor long, window binary")
+
+
+def distinct_windows(docs: DataFrame, shared: Broadcast, buckets: int) -> DataFrame:
+    """Distinct windows with the first and last document holding each, those of a bucket together.
+    Equal windows of a batch are combined before the only shuffle."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = list(_cut(batch.column(0).to_numpy(), batch.column(1), shared.value))
+            if found:
+                yield from (pa.Table.from_batches(found).group_by(["anchor", "window"])
+                            .aggregate([("doc", "min"), ("doc", "max")])
+                            .select(["anchor", "window", "doc_min", "doc_max"]).to_batches())
 
-    return (docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(cut, "doc long, start long, anchor long, window binary"))
+    return (docs.mapInArrow(cut, "anchor long, window binary, doc_min long, doc_max long")
+            .withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets)))
+            .repartition("bucket").groupBy("bucket", "anchor", "window")
+            .agg(F.min("doc_min").alias("first_doc"), F.max("doc_max").alias("last_doc"))
+            .withColumn("code", F.xxhash64("window")))
 
 
 class Shard:
@@ -278,16 +294,19 @@ def _holders(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(span_doc, spans): byte ranges of each document that earlier documents hold. Windows are
     cut from the texts twice, which costs less than keeping them."""
-    bits = max(6, min(16, (docs.count() // 2000).bit_length()))
-    found = occurrences(docs, repeated_flanks(docs, bits))
-    distinct = stored(found.groupBy("anchor", "window").agg(
-        F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
-        .withColumn("code", F.xxhash64("window")), "distinct-windows")
-    buckets = 1 + distinct.count() // WINDOWS_PER_BUCKET
-    holders = (distinct.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(buckets)).alias("bucket"))
+    size = docs.agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("text")).first()
+    bits = max(6, min(16, (size["n"] // 2000).bit_length()))
+    shared = docs.sparkSession.sparkContext.broadcast(repeated_flanks(docs, bits))
+    known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    holders = (distinct_windows(known, shared, 1 + (size["text"] or 0) // TEXT_PER_BUCKET)
+               .groupBy("bucket")
                .applyInArrow(_holders, "code long, anchor long, begin long, end long, holder long"))
-    return (found.select("doc", "start", "anchor", F.xxhash64("window").alias("code"))
-            .join(holders, ["anchor", "code"]).where("holder < doc")
+    # 96 bits tell windows apart: the hash of the window and a short one of its anchor
+    window = [F.col("code"), F.hash("anchor").alias("check")]
+    found = occurrences(known, shared).withColumn("code", F.xxhash64("window"))
+    return (found.select("doc", "start", *window)
+            .join(holders.select(*window, "begin", "end", "holder"), ["code", "check"])
+            .where("holder < doc")
             .groupBy(F.col("doc").alias("span_doc")).agg(F.collect_list(F.struct(
                 (F.col("start") + F.col("begin")).alias("begin"),
                 (F.col("start") + F.col("end")).alias("end"))).alias("spans")))
