@@ -7,7 +7,7 @@ share a seed, and aligned with each of them word by word (Smith-Waterman: a matc
 differing or missing word takes one off). The score is the best alignment's share of the
 item's length.
 
-Words are runs of characters other than ASCII white space, A-Z in lower case. Defined results: null
+Words are runs of characters other than ASCII white space, in lower case. Defined results: null
 and empty texts hold nothing; items with fewer words than an n-gram cannot be found; repeated items
 are found each; documents that share an id are scored together and the best score stands; empty
 tables give no findings.
@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,8 +34,7 @@ COMMON = 10
 
 def _word_hashes(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Per block: its first row, the word hashes, and each word's row within the block."""
-    for block in blocks(column):
-        block = block.lowered()
+    for block in blocks(pa.compute.utf8_lower(column)):
         starts, ends, rows = block.words()
         yield block.first_row, SubstringHash(block.data)(starts, ends), rows
 

@@ -32,20 +32,22 @@ def test_next_document(spark):
 
 def test_benchmark_passages(spark):
     items = [prose(100 + k, 30) for k in range(20)]
+    items[4] = prose(104, 30, "äñéшд")
     edited = items[3].split()
     edited[10] = "changed"
     del edited[20]
     texts = [prose(k, 200) for k in range(50)]
     texts[7] += " " + items[0] + " " + texts[8]
     texts[9] = " ".join(edited) + " " + texts[9]
+    texts[12] += " " + items[4].upper()
     docs = spark.createDataFrame([*enumerate(texts), (90, None), (91, ""), (None, items[1])],
                                  "doc_id bigint, text string")
     benchmark = spark.createDataFrame([*enumerate(items), (50, None), (51, "")],
                                       "item_id bigint, text string")
     found = {(r.doc_id, r.item_id) for r in contaminated(docs, benchmark).collect()}
-    assert found - {(None, 1)} == {(7, 0), (9, 3)}
+    assert found - {(None, 1)} == {(7, 0), (9, 3), (12, 4)}
     kept = {r.doc_id for r in without_benchmark(docs, benchmark).collect()}
-    assert kept == set(range(50)) - {7, 9} | {90, 91, None}
+    assert kept == set(range(50)) - {7, 9, 12} | {90, 91, None}
     assert contaminated(docs, benchmark.limit(0)).count() == 0
     assert contaminated(docs.limit(0), benchmark).count() == 0
 
