@@ -28,18 +28,18 @@ from podium.llm.tables import nested, read, sha256_of_text, stored, unnested
 
 FILTER_BITS = 1 << 26
 SEGMENT_BYTES = 1 << 16
-SPACE = " \t\n\v\f\r"
-_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
+SPACE = b" \t\n\v\f\r"
 
 
-def line_key(line: str) -> str:
-    return line.strip(SPACE).translate(_LOWER)
+def line_keys(text: bytes) -> list[bytes]:
+    """Key of each line of a UTF-8 text. Lower-casing bytes changes A-Z only."""
+    return [line.strip(SPACE) for line in text.lower().split(b"\n")]
 
 
-def _digests(text: str | None, min_chars: int) -> set[bytes]:
+def _digests(text: bytes | None, min_chars: int) -> set[bytes]:
     """128-bit digests of the document's distinct keys that are long enough to drop."""
-    keys = {line_key(line) for line in (text or "").split("\n") if len(line) >= min_chars}
-    return {xxhash.xxh3_128_digest(k.encode()) for k in keys if len(k) >= min_chars}
+    return {xxhash.xxh3_128_digest(k) for k in set(line_keys(text or b""))
+            if len(k) >= min_chars and (len(k) >= 4 * min_chars or len(k.decode()) >= min_chars)}
 
 
 def _places(digests: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +65,8 @@ def repeat_filter(docs: DataFrame, min_chars: int, bits: int = FILTER_BITS) -> n
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, twice = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
         for batch in batches:
-            found = b"".join(d for t in batch.column(0) for d in _digests(t.as_py(), min_chars))
+            texts = batch.column(0).cast(pa.binary())
+            found = b"".join(d for t in texts for d in _digests(t.as_py(), min_chars))
             pairs = np.frombuffer(found, np.uint64).reshape(-1, 2)
             _, first, count = np.unique(pairs[:, 0], return_index=True, return_counts=True)
             a, b = _places(pairs[first], bits)
@@ -117,7 +118,8 @@ def repeated_lines(docs: DataFrame, min_chars: int, bits: int = FILTER_BITS) ->
         bitmap = suspects_of.value
         for batch in batches:
             ids, keys = [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            texts = batch.column(1).cast(pa.binary())
+            for doc_id, text in zip(batch.column(0).to_pylist(), texts):
                 own = b"".join(_digests(text.as_py(), min_chars))
                 a, b = _places(np.frombuffer(own, np.uint64).reshape(-1, 2), bits)
                 for i in np.flatnonzero(_has(bitmap, a) & _has(bitmap, b)):
@@ -129,9 +131,10 @@ def repeated_lines(docs: DataFrame, min_chars: int, bits: int = FILTER_BITS) ->
     found = stored(docs.where("doc_id is not null")
                    .select(F.col("doc_id").cast("long"), "text")
                    .mapInArrow(suspects, "line_doc long, line_key binary"), "suspected-lines")
-    confirmed = (found.groupBy("line_key")
-                 .agg(F.min("line_doc").alias("first_doc"), F.max("line_doc").alias("last_doc"))
-                 .where("first_doc < last_doc").drop("last_doc"))
+    # written first, so that the join shuffles both sides and can split a very common line
+    confirmed = stored(found.groupBy("line_key")
+                       .agg(F.min("line_doc").alias("first_doc"), F.max("line_doc").alias("last_doc"))
+                       .where("first_doc < last_doc").drop("last_doc"), "confirmed-lines")
     return (found.join(confirmed, "line_key").where("line_doc > first_doc")
             .groupBy("line_doc").agg(F.collect_set("line_key").alias("line_keys")))
 
@@ -148,8 +151,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10,
             keep = lines
             if drop is not None and len(drop):
                 gone = set(map(bytes, drop))
-                keep = [x for x in lines
-                        if xxhash.xxh3_128_digest(line_key(x).encode()) not in gone]
+                keep = [x for x, key in zip(lines, line_keys(text.encode()))
+                        if xxhash.xxh3_128_digest(key) not in gone]
             rows.append(("\n".join(keep), len(lines), len(lines) - len(keep)))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 

@@ -5,7 +5,7 @@ import re
 import pytest
 import xxhash
 
-from podium.llm.line_dedup import drop_repeated_lines, line_key
+from podium.llm.line_dedup import drop_repeated_lines
 from podium.llm.simhash import fingerprint, near_duplicates, one_of_each_group
 from podium.llm.substring_dedup import LENGTH, drop_repeated_strings
 from tests.llm.rows import odd_documents, prose
@@ -27,6 +27,10 @@ def test_substrings(spark):
         assert (found.n_bytes, found.n_removed) == (len(own), sum(gone))
 
 
+def line_key(line):
+    return re.sub("[A-Z]", lambda m: m.group().lower(), line.strip(" \t\n\v\f\r"))
+
+
 def test_lines(spark):
     docs = odd_documents(spark)
     rows = drop_repeated_lines(docs).collect()
