@@ -1,11 +1,10 @@
 """Find training documents that hold passages of benchmark items, copied, edited or paraphrased.
 
-Rare word n-grams of the items are the seeds. How often each of an item's n-grams occurs is counted
-over the whole corpus; those much more frequent than the item's rarest ones are ordinary language
-and are left out. A passage around its seed hits is cut from the document, joined to the items that
-share a seed, and aligned with each of them word by word (Smith-Waterman: a match counts one, a
-differing or missing word takes one off). The score is the best alignment's share of the
-item's length.
+All word n-grams of the items are seeds, however frequent: a leaked item can be copied so often that
+its n-grams look like ordinary language. A passage around its seed hits is cut from the document,
+joined to the items that share a seed, and aligned with each of them word by word (Smith-Waterman: a
+match counts one, a differing or missing word takes one off). The score is the best alignment's share
+of the item's length.
 
 Words are runs of characters other than ASCII white space, in lower case. Defined results: null
 and empty texts hold nothing; items with fewer words than an n-gram cannot be found; repeated items
@@ -21,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.llm.bytesets import SubstringHash, blocks, mix
@@ -29,7 +28,6 @@ from podium.llm.tables import read, stored
 
 GRAM = 3
 FILTER_BITS = 1 << 24
-COMMON = 10
 
 
 def _word_hashes(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -82,32 +80,10 @@ def _marked(bitmap: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return (bitmap[bit >> np.uint64(5)] >> (bit & np.uint64(31)).astype(np.uint32)) & 1 == 1
 
 
-def seeds(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """(item_id, gram): each item's n-grams that are rare in the corpus for that item."""
-    grams = items.select("item_id", F.explode("grams").alias("gram"))
-    shared = docs.sparkSession.sparkContext.broadcast(_bitmap(grams))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [g[_marked(shared.value, g)] for _, words, rows in _word_hashes(batch.column(0))
-                     for g, _ in [_grams(words, rows)]]
-            gram, n = np.unique(np.concatenate([np.zeros(0, np.int64), *found]),
-                                return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(n)], ["gram", "n"])
-
-    counted = (docs.select("text").mapInArrow(count, "gram long, n long")
-               .groupBy("gram").agg(F.sum("n").alias("n")))
-    found = grams.join(counted, "gram")
-    rarest = F.percentile_approx("n", 0.25).over(Window.partitionBy("item_id"))
-    return (found.withColumn("rare", COMMON * rarest + COMMON).where("n <= rare")
-            .select("item_id", "gram"))
-
-
-def passages(docs: DataFrame, seeds_found: DataFrame, span: int) -> DataFrame:
+def passages(docs: DataFrame, seeds: DataFrame, span: int) -> DataFrame:
     """(doc_id, words, grams): stretches around seed hits, reaching `span` words to
     either side, at most a few spans long and overlapping where a longer stretch is cut."""
-    shared = docs.sparkSession.sparkContext.broadcast(
-        _bitmap(seeds_found.select("gram").distinct()))
+    shared = docs.sparkSession.sparkContext.broadcast(_bitmap(seeds))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,9 +140,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> D
     of the item's length."""
     items = stored(benchmark_words(benchmark), "benchmark-words")
     span = items.select(F.max(F.size("words"))).first()[0] or 0
-    rare = stored(seeds(docs, items), "seeds")
-    found = stored(passages(docs, rare, span).withColumn("passage", F.uuid()), "passages")
-    pairs = (found.select("passage", F.explode("grams").alias("gram")).join(rare, "gram")
+    seeds = items.select("item_id", F.explode("grams").alias("gram"))
+    found = stored(passages(docs, seeds, span).withColumn("passage", F.uuid()), "passages")
+    pairs = (found.select("passage", F.explode("grams").alias("gram")).join(seeds, "gram")
              .select("passage", "item_id").distinct())
 
     @F.pandas_udf("double")

@@ -52,6 +52,18 @@ def test_benchmark_passages(spark):
     assert contaminated(docs.limit(0), benchmark).count() == 0
 
 
+def test_often_copied_edited_passage(spark):
+    item = prose(100, 40)
+    edited = item.split()
+    for k in (4, 14, 24, 34):
+        edited[k] = "changed"
+    texts = [item] + [f"{prose(k, 20)} {' '.join(edited)}" for k in range(1, 60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(0, item)], "item_id bigint, text string")
+    found = {r.doc_id: r.score for r in contaminated(docs, benchmark).collect()}
+    assert found == {0: 1.0} | dict.fromkeys(range(1, 60), 0.8)
+
+
 def test_bpe_round_trip(spark):
     texts = ["", None, "a" * 20_000, "x <|endoftext|> y", " \r\n\t é 東京 🙂", prose(1, 900), "=-" * 3000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
