@@ -1,10 +1,12 @@
 """Find credentials in texts, with a random forest to remove false positives.
 
 Candidates are runs of at least twelve letters, digits and the signs common in keys, with a digit
-among them. Commit ids, checksums, addresses and card numbers look the same, so every candidate
-is judged by its length, its transitions between kinds of characters, how much of it is dictionary
-words, whether it is part of a path or address, and the words next to it. The forest learns from
-labelled findings; so does the dictionary, from the words of their texts.
+among them, and whatever is assigned to a name such as password or api_key, of any length and with
+any signs. A quoted value and
+a run inside it can both be candidates. Commit ids, checksums, addresses and card numbers look the
+same, so every candidate is judged by its length, its transitions between kinds of characters, how
+much of it is dictionary words, whether it is part of a path or address, and the words next to it. The
+forest learns from labelled findings; so does the dictionary, from the words of their texts.
 
 Training may use a bounded number of labelled findings (`sample`); scanning reads every whole text.
 
@@ -33,21 +35,44 @@ DICTIONARY = 50_000
 NEIGHBOURS = 64
 AROUND = 48
 
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.~-]{12,}")
+_RUN = re.compile(r"[A-Za-z0-9+/_=.~-]{12,}")
+_NAME = r"(?:pass(?:w|phrase|\b)|pwd|token|key|secret|credential)[\w-]{0,40}"
+_ASSIGNED = re.compile(
+    _NAME + r"""["'\]]{0,2}[ \t]{0,9}[:=]{1,2}>?[ \t]{0,9}"""
+    r"""(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'"""
+    r"""|["']?(?![\w-]{0,40}?""" + _NAME + r"""[:=])((?:(?![;&,][\w.-]{1,40}=)[^\s])+))""", re.I)
 _DIGIT = re.compile(r"[0-9]")
 _LETTERS = re.compile(r"[A-Za-z]{4,}")
 _WORD = re.compile(r"[^\W\d_]+")
-_KIND = np.full(128, 3)
+_KIND = np.full(256, 3)
 _KIND[ord("a"):ord("z") + 1] = 0
 _KIND[ord("A"):ord("Z") + 1] = 1
 _KIND[ord("0"):ord("9") + 1] = 2
 
 
+def spans(text: str) -> list[tuple[int, int]]:
+    """Begin and end of every candidate, in order."""
+    found = set()
+    for run in _RUN.finditer(text):
+        if not _DIGIT.search(run.group()):
+            continue
+        end = run.start() + len(run.group().rstrip("."))
+        if end - run.start() > 1:
+            found.add((run.start(), end))
+    for match in _ASSIGNED.finditer(text):
+        begin, end = match.span(match.lastindex)
+        if match.lastindex == 3:
+            end = begin + len(match.group(3).rstrip("\"',;."))
+        if end > begin:
+            found.add((begin, end))
+    return sorted(found)
+
+
 def features(text: str, begin: int, end: int, dictionary: frozenset[str]) -> list[float]:
     """What the forest knows of the candidate text[begin:end]."""
     value = text[begin:end]
     kinds = _KIND[np.frombuffer(value.encode(), np.uint8)]
-    transitions = np.bincount(kinds[:-1] * 4 + kinds[1:], minlength=16) / (len(kinds) - 1)
+    transitions = np.bincount(kinds[:-1] * 4 + kinds[1:], minlength=16) / max(1, len(kinds) - 1)
     covered = sum(len(w) for w in _LETTERS.findall(value) if w.lower() in dictionary)
     before, after = text[max(0, begin - AROUND):begin], text[end:end + AROUND]
     near = np.zeros(NEIGHBOURS)
@@ -65,11 +90,9 @@ def candidates(texts: DataFrame, dictionary: frozenset[str]) -> DataFrame:
     @F.pandas_udf("array<struct<begin:bigint,value:string,features:array<double>>>")
     def found(column: pd.Series) -> pd.Series:
         return pd.Series([[
-            {"begin": m.start(), "value": text[m.start():end],
-             "features": features(text, m.start(), end, shared.value)}
-            for m in _CANDIDATE.finditer(text or "") if _DIGIT.search(m.group())
-            for end in [m.start() + len(m.group().rstrip("."))] if end - m.start() > 1]
-            for text in column])
+            {"begin": begin, "value": text[begin:end],
+             "features": features(text, begin, end, shared.value)}
+            for begin, end in spans(text or "")] for text in column])
 
     return texts.select("*", F.explode(found("text")).alias("found")).select(
         *texts.columns, "found.*")

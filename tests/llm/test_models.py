@@ -79,3 +79,28 @@ def test_secrets(spark):
     assert found.where("(score >= 0.5) = is_secret").count() == found.count() == 200
     assert secrets.scan(odd_documents(spark), model).count() == 0
     assert secrets.scan(docs, secrets.train(labelled.limit(0))).where("score = 1").count() == 200
+
+
+def test_assigned_secrets(spark):
+    # Made-up passwords, short, without digits or with signs, and harmless words in their place.
+    def row(k):
+        value = (["value", "required", "string"][k % 3] if k % 2
+                 else prose(k, 1, "bcdfghjkmpqwxz").title() + ["2024!", "@#$", ""][k % 3])
+        return f'some words password = "{value}" more', value, k % 2 == 0
+
+    labelled = spark.createDataFrame([row(k) for k in range(300)],
+                                     "text string, value string, is_secret boolean")
+    docs = spark.createDataFrame([(1, 'password = "Sommer2024!"'), (2, "password: required")],
+                                 "doc_id bigint, text string")
+    found = secrets.scan(docs, secrets.train(labelled)).collect()
+    assert {(r.doc_id, r.value, r.score >= 0.5) for r in found} == {
+        (1, "Sommer2024!", True), (2, "required", False)}
+
+
+@pytest.mark.parametrize("text, values", [
+    # Made-up credentials.
+    ("Server=a;Password=ab;cd!;Token=x", ["ab;cd!", "x"]), ("key: token=ab!", ["ab!"]),
+    ('{"api_key": "two words", "n": 1}', ["two words"]), ("DB_PASS='pässwörd€'", ["pässwörd€"]),
+    ('secret="open', ["open"]), ("password= ", [])])
+def test_assigned_values(text, values):
+    assert [text[b:e] for b, e in secrets.spans(text)] == values
