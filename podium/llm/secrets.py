@@ -2,7 +2,7 @@
 
 Candidates are runs of at least twelve letters, digits and the signs common in keys, with a digit
 among them, and whatever is assigned to a name such as password or api_key, of any length and with
-any signs. A quoted value and
+any signs. In NAME=value the value is the candidate and the name a word next to it. A quoted value and
 a run inside it can both be candidates. Commit ids, checksums, addresses and card numbers look the
 same, so every candidate is judged by its length, its transitions between kinds of characters, how
 much of it is dictionary words, whether it is part of a path or address, and the words next to it. The
@@ -11,7 +11,7 @@ forest learns from labelled findings; so does the dictionary, from the words of
 Training may use a bounded number of labelled findings (`sample`); scanning reads every whole text.
 
 Defined results: null and empty texts hold no candidates; repeated rows are scanned each; labelled
-findings with a null text, value or label teach nothing; without labels of both kinds nothing can be
+findings with a null text, value or label, or a value not in the text, teach nothing; without labels of both kinds nothing can be
 told apart, and every candidate has score 1; empty tables give no findings.
 """
 
@@ -36,6 +36,7 @@ NEIGHBOURS = 64
 AROUND = 48
 
 _RUN = re.compile(r"[A-Za-z0-9+/_=.~-]{12,}")
+_PART = re.compile(r"[^=]+(?:=+$)?")
 _NAME = r"(?:pass(?:w|phrase|\b)|pwd|token|key|secret|credential)[\w-]{0,40}"
 _ASSIGNED = re.compile(
     _NAME + r"""["'\]]{0,2}[ \t]{0,9}[:=]{1,2}>?[ \t]{0,9}"""
@@ -56,9 +57,11 @@ def spans(text: str) -> list[tuple[int, int]]:
     for run in _RUN.finditer(text):
         if not _DIGIT.search(run.group()):
             continue
-        end = run.start() + len(run.group().rstrip("."))
-        if end - run.start() > 1:
-            found.add((run.start(), end))
+        for part in _PART.finditer(run.group()):
+            value = part.group().rstrip(".")
+            named = part.start() > 0
+            if value and (named or len(value) >= 12 and _DIGIT.search(value)):
+                found.add((run.start() + part.start(), run.start() + part.start() + len(value)))
     for match in _ASSIGNED.finditer(text):
         begin, end = match.span(match.lastindex)
         if match.lastindex == 3:
@@ -98,6 +101,23 @@ def candidates(texts: DataFrame, dictionary: frozenset[str]) -> DataFrame:
         *texts.columns, "found.*")
 
 
+def examples(labelled: DataFrame, dictionary: frozenset[str]) -> DataFrame:
+    """(label, features) of every labelled value, wherever it is a candidate in its text, or else
+    where it first occurs."""
+    shared = labelled.sparkSession.sparkContext.broadcast(dictionary)
+
+    @F.pandas_udf("array<array<double>>")
+    def found(texts: pd.Series, values: pd.Series) -> pd.Series:
+        out = []
+        for text, value in zip(texts, values):
+            begins = ([b for b, e in spans(text) if text[b:e] == value]
+                      or [text.find(value)] * (value != "" and value in text))
+            out.append([features(text, b, b + len(value), shared.value) for b in begins])
+        return pd.Series(out)
+
+    return labelled.select("label", F.explode(found("text", "labelled")).alias("features"))
+
+
 @dataclass
 class SecretModel:
     dictionary: frozenset[str]
@@ -117,12 +137,12 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> SecretModel:
         .groupBy("word").count().where("count > 1")
         .orderBy(F.desc("count"), "word").limit(DICTIONARY))
     dictionary = frozenset(r.word for r in words.collect())
-    rows = stored(candidates(some, dictionary).where("value = labelled")
+    rows = stored(examples(some, dictionary)
                   .select("label", array_to_vector("features").alias("features")), "findings")
     if rows.select("label").distinct().count() < 2:
         return SecretModel(dictionary, None)
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=40,
-                                    maxDepth=8, seed=7)
+                                    maxDepth=8, featureSubsetStrategy="onethird", seed=7)
     return SecretModel(dictionary, forest.fit(rows.coalesce(8)))
 
 

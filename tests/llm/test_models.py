@@ -104,3 +104,14 @@ def test_assigned_secrets(spark):
     ('secret="open', ["open"]), ("password= ", [])])
 def test_assigned_values(text, values):
     assert [text[b:e] for b, e in secrets.spans(text)] == values
+
+
+def test_secret_after_its_name(spark):
+    # Made-up credentials in configuration lines.
+    lines = [("password=", "a1b2c3d4e5f607"), ("db.host1=", "a1b2c3d4e5f607"),
+             ("password=", "QUJDREVGR0g1Ng=="), ("id=", "ab=cd1234567")]
+    labelled = spark.createDataFrame([(f"x {n}{v} y", v, 1.0) for n, v in lines],
+                                     "text string, labelled string, label double")
+    assert secrets.examples(labelled, frozenset()).count() == len(lines)
+    for name, value in lines[:3]:
+        assert [(name + value)[b:e] for b, e in secrets.spans(name + value)] == [value]
