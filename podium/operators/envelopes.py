@@ -8,10 +8,13 @@ partially combined before the shuffle); the positional join explodes the lists i
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions import envelopes as env
+from podium.operators.ranking import numbered
 
 TYPES = env.ENVELOPE_TYPES
 
@@ -72,10 +75,10 @@ def routed_text(routed: DataFrame) -> DataFrame:
                          env.compact_json(F.col("data")).alias("data"))
 
 
-def typed(routed: DataFrame) -> DataFrame:
+def typed(routed: DataFrame, *others: str) -> DataFrame:
     """Routed messages with the data as a typed list: text_data or int_data."""
     return routed.select(
-        "partition", "offset", "type", "batch_id",
+        "partition", "offset", "type", "batch_id", *others,
         F.when(F.col("type") != "score", env.text_list(F.col("data"))).alias("text_data"),
         F.when(F.col("type") == "score", env.int_list(F.col("data"))).alias("int_data"))
 
@@ -159,12 +162,13 @@ def reasons(decoded: DataFrame, check_elements: bool = True) -> DataFrame:
     return decoded.withColumn("reason", reason.otherwise(F.lit(None)))
 
 
-def decode_checked(topic: DataFrame) -> DataFrame:
-    """decode() plus the JSON kind of the type member, needed by `reasons`."""
-    parsed = topic.select("partition", "offset", "value",
-                          env.parse_value(F.col("value")).alias("_v"))
+def decode_checked(topic: DataFrame,
+                   keep: Sequence[str] = ("partition", "offset", "value")) -> DataFrame:
+    """decode() plus the JSON kind of the type member, needed by `reasons`; `keep` names the
+    topic's own columns to keep."""
+    parsed = topic.select(*keep, env.parse_value(F.col("value")).alias("_v"))
     obj = env.is_object(F.col("_v"))
-    return _fields_once(parsed, ["partition", "offset", "value"], [
+    return _fields_once(parsed, list(keep), [
         obj.alias("is_object"), env.envelope_type(F.col("_v")).alias("type"),
         F.when(obj, env.variant_kind(env.member(F.col("_v"), "type"))).alias("_type_kind"),
         F.when(obj, env.envelope_batch_id(F.col("_v"))).alias("batch_id"),
@@ -180,16 +184,18 @@ def quarantine(topic: DataFrame, check_elements: bool = True) -> tuple[DataFrame
     return valid, rejected
 
 
-def validated_records(topic: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Records from valid messages only, plus the quarantine of malformed, typeless or
-    dataless messages; an earlier valid message then wins its batch and type."""
-    checked = reasons(decode_checked(topic), check_elements=False)
-    # Unknown types are simply not routed; the other faults make a message unusable.
-    rejected_mask = F.col("reason").isin("malformed", "no_type", "no_data")
-    rejected = checked.where(rejected_mask).select("partition", "offset", "reason")
-    valid = checked.where(F.col("value").isNotNull() & ~F.coalesce(rejected_mask, F.lit(False)))
-    records = positional_join(complete(assemble(typed(route(valid)))))
-    return records, rejected
+def checked(topic: DataFrame) -> DataFrame:
+    """The topic's messages, all their columns unchanged, with `reason`."""
+    return reasons(decode_checked(topic, topic.columns)).select(*topic.columns, "reason")
+
+
+def checked_lists(topic: DataFrame) -> DataFrame:
+    """Typed lists of all column messages, with the `reason` of those that a leaderboard can't use:
+    malformed, typeless or dataless ones. If they are left out, an earlier valid message wins its
+    batch and type. Other types and tombstones are no columns and give no row."""
+    decoded = reasons(decode_checked(topic), check_elements=False)
+    unusable = F.coalesce(F.col("reason").isin("malformed", "no_type", "no_data"), F.lit(False))
+    return typed(decoded.where(unusable | F.col("type").isin(*TYPES)), "reason")
 
 
 # --- encoding ---------------------------------------------------------------------------
@@ -220,12 +226,20 @@ def batch_records(records: DataFrame, width: int = 100) -> DataFrame:
         F.transform("rows", lambda r: r["nationality"]).alias("nationalities"))
 
 
-def publish(messages_df: DataFrame, fmt: str, path: str | None = None,
-            options: dict[str, str] | None = None) -> None:
-    """Write keyed messages to a topic (`fmt="kafka"`, options with the servers and topic) or
-    to a folder; messages are partitioned by key, as a keyed producer would place them."""
-    writer = messages_df.select("key", "value").write.format(fmt).options(**(options or {}))
-    if fmt == "kafka":
-        writer.save()
+def as_topic(messages: DataFrame, topic: str, start: int = 0, partitions: int = 3) -> DataFrame:
+    """Keyed messages as rows of a topic kept in files, with a Kafka source's columns. Equal keys
+    share a partition; offsets rise from `start` with the batches."""
+    return numbered(messages, "batch_id", "type").select(
+        "key", "value", F.lit(topic).alias("topic"),
+        F.pmod(F.hash("key"), F.lit(partitions)).alias("partition"),
+        (F.col("place") + F.lit(start - 1)).alias("offset"),
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+
+
+def publish(messages: DataFrame, target: dict[str, str]) -> None:
+    """Append messages to a topic: to the Parquet folder `path`, or to Kafka with the options
+    given (servers and topic), which places them by key."""
+    if "path" in target:
+        messages.write.mode("append").parquet(target["path"])
     else:
-        messages_df.repartition("key").write.format(fmt).save(path)
+        messages.select("key", "value").write.format("kafka").options(**target).save()

@@ -38,7 +38,7 @@ def partition_report(topic: DataFrame, offset_span: int = 1 << 16) -> DataFrame:
     missing_offsets (gaps in the offset range), retried (messages repeating the key and value
     of an earlier offset) and late."""
     copies = (topic.where(F.col("value").isNotNull())
-              .groupBy("partition", "key", "value").agg(F.count("*").alias("n"))
+              .groupBy("partition", F.md5("key"), F.md5("value")).agg(F.count("*").alias("n"))
               .groupBy("partition").agg(F.sum(F.col("n") - 1).alias("retried")))
     volume = topic.groupBy("partition").agg(
         F.count("*").alias("messages"),

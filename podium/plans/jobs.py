@@ -13,7 +13,9 @@ from podium.functions import labels
 from podium.operators import changes, envelopes
 from podium.operators import leaderboard as lb
 from podium.operators import quality, reconciliation, standings
+from podium.operators.quarantine import set_aside
 from podium.plans import report
+from podium.session import fresh_dir
 from podium.sources.tables import read_table
 
 
@@ -201,9 +203,16 @@ def envelope_encode(spark: SparkSession, folder: str) -> DataFrame:
     return envelopes.encode_batches(_batches(spark, folder))
 
 
-def envelope_publish(spark: SparkSession, folder: str, width: int = 100) -> DataFrame:
-    """Score records as keyed JSON messages, per batch of `width` seq values."""
-    return envelopes.encode_batches(envelopes.batch_records(_records(spark, folder), width))
+def envelope_publish(spark: SparkSession, folder: str, width: int = 100,
+                     target: dict[str, str] | None = None) -> DataFrame:
+    """Score records as keyed JSON messages, per batch of `width` seq values. They are published
+    to `target` (see envelopes.publish), a new folder below the shared one by default."""
+    messages = envelopes.encode_batches(envelopes.batch_records(_records(spark, folder), width))
+    target = target or {"path": fresh_dir(spark, "envelope_publish")}
+    envelopes.publish(messages, target)
+    if "path" not in target:
+        return messages
+    return spark.read.schema(messages.schema).parquet(target["path"])
 
 
 def topic_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,9 +220,12 @@ def topic_records(spark: SparkSession, folder: str) -> DataFrame:
     return envelopes.records_from_topic(_topic(spark, folder))
 
 
-def envelope_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Invalid topic messages with the first reason that applies."""
-    return envelopes.quarantine(_topic(spark, folder))[1]
+def envelope_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Invalid topic messages with the first reason that applies. All messages are written to
+    `output` (a new folder below the shared one by default), the valid ones unchanged."""
+    _, faulty = set_aside(envelopes.checked(_topic(spark, folder)),
+                          output or fresh_dir(spark, "envelope_quarantine"))
+    return faulty.select("partition", "offset", "reason")
 
 
 def envelope_message(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,28 +245,39 @@ def envelope_decode(spark: SparkSession, folder: str) -> DataFrame:
         "partition", "offset", "type", "batch_id", "text_data", "int_data")
 
 
-def leaderboard_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Report lines over the topic; a malformed message fails the job."""
-    records = envelopes.records_from_topic(_topic(spark, folder), fail_on_malformed=True)
+def _record_lines(records: DataFrame) -> DataFrame:
     return report.report_lines(report.build(envelopes.with_record_order(records),
                                             order=BATCH_ORDER))
 
 
+def topic_report(topic: DataFrame) -> DataFrame:
+    """Report lines over a topic's messages; a malformed one fails the job."""
+    return _record_lines(envelopes.records_from_topic(topic, fail_on_malformed=True))
+
+
+def validated_topic_report(topic: DataFrame, output: str) -> DataFrame:
+    """Report lines over a topic's valid messages. The decoded messages are written to the new
+    folder `output`, invalid ones aside with their reason."""
+    valid, _ = set_aside(envelopes.checked_lists(topic), output)
+    return _record_lines(envelopes.positional_join(envelopes.complete(envelopes.assemble(valid))))
+
+
+def leaderboard_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Report lines over the topic; a malformed message fails the job."""
+    return topic_report(_topic(spark, folder))
+
+
 def validated_leaderboard_report(spark: SparkSession, folder: str,
-                                 quarantine_path: str | None = None) -> DataFrame:
-    """Report lines over the valid messages; invalid ones go to `quarantine_path` if given."""
-    records, rejected = envelopes.validated_records(_topic(spark, folder))
-    if quarantine_path:
-        rejected.write.parquet(quarantine_path)
-    return report.report_lines(report.build(envelopes.with_record_order(records),
-                                            order=BATCH_ORDER))
+                                 output: str | None = None) -> DataFrame:
+    """Report lines over the valid messages, invalid ones set aside in `output` (a new folder below
+    the shared one by default)."""
+    return validated_topic_report(_topic(spark, folder),
+                                  output or fresh_dir(spark, "validated_leaderboard_report"))
 
 
 def batches_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Report lines over column batches zipped by position."""
-    records = envelopes.positional_join(envelopes.complete(_batches(spark, folder)))
-    return report.report_lines(report.build(envelopes.with_record_order(records),
-                                            order=BATCH_ORDER))
+    return _record_lines(envelopes.positional_join(envelopes.complete(_batches(spark, folder))))
 
 
 # --- player table and its change log -----------------------------------------------------
@@ -293,10 +316,14 @@ def cdc_changelog(spark: SparkSession, folder: str) -> DataFrame:
     return changes.changelog(changes.replay_dedup(_changes(spark, folder)))
 
 
-def changelog_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Kind-tagged text line of every changelog row: lsn, step, line."""
+def changelog_sink(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Kind-tagged text line of every changelog row: lsn, step, line. The lines alone are written
+    as text files to `output` (a new folder below the shared one by default), in log order."""
     log = changes.changelog(changes.replay_dedup(_changes(spark, folder)))
-    return changes.changelog_lines(log).select("lsn", "step", "line")
+    lines = changes.changelog_lines(log).select("lsn", "step", "line")
+    (lines.repartitionByRange("lsn", "step").sortWithinPartitions("lsn", "step").select("line")
+     .write.text(output or fresh_dir(spark, "changelog")))
+    return lines
 
 
 def cdc_initial(spark: SparkSession, folder: str) -> DataFrame:
@@ -326,9 +353,13 @@ def cdc_op_counts(spark: SparkSession, folder: str) -> DataFrame:
     return changes.op_counts(_changes(spark, folder))
 
 
-def change_event_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Structurally faulty changes with the first reason that applies."""
-    return changes.quarantine(_changes(spark, folder))[1]
+def change_event_quarantine(spark: SparkSession, folder: str,
+                            output: str | None = None) -> DataFrame:
+    """Structurally faulty changes with the first reason that applies. All changes are written to
+    `output` (a new folder below the shared one by default), the valid ones unchanged."""
+    _, faulty = set_aside(changes.check(_changes(spark, folder)),
+                          output or fresh_dir(spark, "change_event_quarantine"))
+    return faulty.select("lsn", "reason")
 
 
 def cdc_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,8 +377,6 @@ def leaderboard_of_table(rows: DataFrame, order: str = "id") -> DataFrame:
 def daily_standings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Standings of the nationalities at the end of every day with a change, written as a table to
     `output` (a new folder below the shared one by default) and read back."""
-    from podium.session import fresh_dir
-
     output = output or fresh_dir(spark, "daily_standings")
     found = standings.daily_standings(_players(spark, folder), _changes(spark, folder),
                                       PLAYERS_SNAPSHOT_AT)
@@ -365,7 +394,6 @@ def topic_scan_bounded(spark: SparkSession, folder: str, state_dir: str | None =
     """Messages from the saved positions (the earliest when none) to the end present at the
     start. They are written first, then the new positions are saved for the next run, so a run
     that fails is read again."""
-    from podium.session import fresh_dir
     from podium.sources.topic import BoundedTopicRead
 
     run = BoundedTopicRead(spark, _topic(spark, folder),

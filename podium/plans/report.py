@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.labels import best_group_line, one_decimal, score_label, top_k_line
 from podium.operators import leaderboard as lb
+from podium.sources.tables import read_table
 
 
 @dataclass
@@ -74,28 +75,37 @@ def write_lines(lines: DataFrame, path: str, fmt: str = "parquet",
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Command line: `python -m podium.plans.report --source records|topic|batches ...`."""
+    """Command line: `python -m podium.plans.report --source records|topic|batches ...`.
+
+    Topic messages come from the input folder or, with `--kafka-topic`, from Kafka's earliest
+    offsets to the end present at the start."""
     from podium.plans import jobs
-    from podium.session import build_session
+    from podium.session import build_session, fresh_dir
+    from podium.sources.topic import read_kafka_bounded
 
     parser = argparse.ArgumentParser(description="Write the leaderboard report lines.")
     parser.add_argument("--source", choices=["records", "topic", "batches", "validated-topic"],
                         default="records")
-    parser.add_argument("--input", required=True, help="folder holding the input table")
+    parser.add_argument("--input", help="folder holding the input table")
+    parser.add_argument("--kafka-topic", help="read the messages of this topic instead")
+    parser.add_argument("--option", action="append", default=[], help="Kafka option key=value")
     parser.add_argument("--output", required=True, help="folder for the report lines")
     parser.add_argument("--format", default="parquet", help="parquet, json, csv or text")
-    parser.add_argument("--quarantine", help="folder for rejected messages (validated-topic)")
+    parser.add_argument("--quarantine",
+                        help="folder for the decoded messages, rejected ones aside (validated-topic)")
     args = parser.parse_args(argv)
+    if not (args.input or (args.kafka_topic and "topic" in args.source)):
+        parser.error("give --input, or --kafka-topic for a topic source")
     spark = build_session("podium-report")
     if args.source == "records":
         lines = jobs.records_report(spark, args.input)
-    elif args.source == "topic":
-        lines = jobs.leaderboard_report(spark, args.input)
     elif args.source == "batches":
         lines = jobs.batches_leaderboard(spark, args.input)
     else:
-        lines = jobs.validated_leaderboard_report(spark, args.input,
-                                                  quarantine_path=args.quarantine)
+        topic = (read_kafka_bounded(spark, args.kafka_topic, dict(o.split("=", 1) for o in args.option))
+                 if args.kafka_topic else read_table(spark, args.input, "score_topic"))
+        lines = (jobs.topic_report(topic) if args.source == "topic" else
+                 jobs.validated_topic_report(topic, args.quarantine or fresh_dir(spark, "quarantine")))
     write_lines(lines, args.output, args.format)
 
 

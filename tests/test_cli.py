@@ -23,3 +23,33 @@ def test_run_command_writes_any_job(spark):
     from podium.plans import jobs
     assert spark.read.parquet(out).count() == jobs.player_versions(spark, data_dir("sf0.001")).count()
     assert "records_report" in run.available()
+
+
+def test_streaming_commands_keep_results_in_their_work_folder(spark, tmp_path):
+    import podium.streaming.cli as cli
+    from podium.plans import jobs
+    from podium.streaming import jobs as streams
+    from podium.streaming import players_topic, topic_boards
+    folder = data_dir("sf0.001")
+
+    def run(job, **options):
+        given = {"work": f"{tmp_path}/{job}", **options}
+        cli.main([job, "--once", *(x for k, v in given.items() for x in (f"--{k}", v))])
+        return given["work"]
+
+    def table(name):  # a stream reads folders or patterns
+        return f"{folder}/{{{name}.parquet}}"
+
+    tables = {"players": table("players"), "changes": table("player_changes")}
+    work = run("timeline", source=table("score_topic"))
+    assert topic_boards.current_timeline(spark, work).count() > 0
+    work = run("report", source=table("score_topic"))
+    assert topic_boards.stream_quarantine(spark, work).count() > 0
+    kept = jobs.dedup_first(spark, folder).count()
+    work = run("dedup", source=table("score_records"))
+    assert streams.first_records(spark, work).read().count() == kept
+    assert streams.stream_top_three(spark, run("leaderboard", source=table("score_records"))).count() == 3
+    current = jobs.cdc_current_state(spark, folder).count()
+    assert streams.players_table(spark, run("sync-table", **tables)).count() == current
+    run("sync-topic", target=f"path={tmp_path}/topic", **tables)
+    assert players_topic.published(spark, f"{tmp_path}/topic").selectExpr("sum(size(names))").first()[0] == current

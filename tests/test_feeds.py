@@ -7,9 +7,7 @@ from podium.operators.reconciliation import reconcile
 from podium.operators.standings import daily_standings
 from podium.sources.tables import PLAYER_CHANGES, PLAYERS
 from podium.streaming import jobs as streams
-from podium.streaming.state import KeyedStateTable, compact
 from podium.plans.sql import load
-from podium.sources.tables import SCORE_RECORDS
 from tests.compare import same
 from tests.conftest import data_dir
 
@@ -53,10 +51,9 @@ def test_names_held_across_ranges(spark):
     assert got == [(-1, 1, 1), (0, 2, 3), (2, 2, 5), (9, 1, 6)]
 
 
-def test_state_size_survives_restart_and_compaction(spark, tmp_path):
+def test_state_size_survives_a_restart(spark, tmp_path):
     folder, work = data_dir("odd"), str(tmp_path / "work")
     streams.stream_dedup(spark, folder, work=work)
-    compact(KeyedStateTable(spark, f"{work}/state", ["name"], "seq", SCORE_RECORDS, prefer="min"))
     ok, msg = same(streams.stream_dedup_state_size(spark, folder, work=work), folder,
                    load("stream_dedup_state_size"))
     assert ok, msg

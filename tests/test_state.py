@@ -1,68 +1,55 @@
-"""Keyed state tables and bounded topic reads: replays, late events and saved positions."""
+"""State kept between runs: update logs, whole results and bounded topic reads."""
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from podium.sources.tables import read_table
 from podium.sources.topic import BoundedTopicRead
-from podium.streaming.state import KeyedStateTable
+from podium.streaming.results import VersionedResult
+from podium.streaming.updates import UpdateLog
 from tests.conftest import data_dir
 
 SCHEMA = "id bigint, ord bigint, alive boolean, v string"
 
 
-def table(spark, buckets=4):
-    from pyspark.sql.types import _parse_datatype_string
-    return KeyedStateTable(spark, tempfile.mkdtemp(prefix="podium-state-"), ["id"], "ord",
-                           _parse_datatype_string(SCHEMA), prefer="max", buckets=buckets)
+def log(spark, first=False):
+    return UpdateLog(spark, f"{tempfile.mkdtemp(prefix='podium-log-')}/rows", SCHEMA, ["id"], "ord",
+                     first)
 
 
-def current(t):
-    return sorted(tuple(r) for r in t.read().collect())
+def current(updates):
+    return sorted(tuple(r[c] for c in ("id", "ord", "alive", "v")) for r in updates.read().collect())
 
 
-def test_replayed_batch_changes_nothing(spark):
-    t = table(spark)
-    t.merge(spark.createDataFrame([(1, 1, True, "a"), (2, 1, True, "b")], SCHEMA), 0)
-    batch = spark.createDataFrame([(1, 5, True, "a2"), (3, 5, True, "c")], SCHEMA)
-    t.merge(batch, 1)
-    once = current(t)
-    t.merge(batch, 1)
-    assert current(t) == once == [(1, 5, True, "a2"), (2, 1, True, "b"), (3, 5, True, "c")]
+def test_replayed_and_older_rows_change_nothing(spark):
+    rows = log(spark)
+    assert current(rows) == []
+    rows.append(spark.createDataFrame([(1, 9, False, None), (2, 9, True, "new")], SCHEMA))
+    late = spark.createDataFrame([(1, 3, True, "old"), (2, 4, True, "old"), (3, 1, True, "c")], SCHEMA)
+    rows.append(late)
+    rows.append(late)
+    assert current(rows) == [(1, 9, False, None), (2, 9, True, "new"), (3, 1, True, "c")]
 
 
-def test_older_events_never_override_or_revive(spark):
-    t = table(spark)
-    t.merge(spark.createDataFrame([(1, 9, False, None), (2, 9, True, "new")], SCHEMA), 0)
-    t.merge(spark.createDataFrame([(1, 3, True, "old"), (2, 4, True, "old")], SCHEMA), 1)
-    assert current(t) == [(1, 9, False, None), (2, 9, True, "new")]
-
-
-def test_a_batch_writes_only_its_own_keys(spark):
-    t = table(spark, buckets=16)
-    t.merge(spark.range(100).select(F.col("id"), F.lit(1).cast("bigint").alias("ord"),
-                                    F.lit(True).alias("alive"), F.lit("x").alias("v")), 0)
-    t.merge(spark.createDataFrame([(7, 2, True, "y")], SCHEMA), 1)
-    manifest = spark.read.parquet(f"{t.root}/manifest")
-    second = [r.path for r in manifest.where("version = 1").select("path").distinct().collect()]
-    assert len(second) == 1 and spark.read.parquet(second[0]).count() == 1
-    assert t.read().count() == 100
-    assert t.read().where("id = 7").collect()[0].v == "y"
+def test_first_row_of_a_dominant_key(spark):
+    rows = log(spark, first=True)
+    rows.append(spark.range(50_000).select(
+        F.when(F.col("id") % 10 < 9, 1).otherwise(F.col("id")).alias("id"), F.col("id").alias("ord"),
+        F.lit(True).alias("alive"), F.lit("x").alias("v")))
+    assert rows.read().count() == 5001
+    assert rows.read().where("id = 1").first().ord == 0
 
 
-def test_compaction_bounds_the_folders_per_bucket(spark):
-    from pyspark.sql.types import _parse_datatype_string
-    t = KeyedStateTable(spark, tempfile.mkdtemp(prefix="podium-state-"), ["id"], "ord",
-                        _parse_datatype_string(SCHEMA), buckets=2, max_deltas=2)
-    expected = {}
-    for version in range(7):
-        rows = [(i, version, i % 3 != version % 3, f"{i}-{version}") for i in range(version, version + 5)]
-        for r in rows:
-            expected[r[0]] = r
-        t.merge(spark.createDataFrame(rows, SCHEMA), version)
-        assert all(len(folders) <= 3 for folders in t._live().values())
-    assert current(t) == sorted(expected.values())
+def test_unreadable_state_is_not_taken_for_empty(spark):
+    import os
+    rows = log(spark)
+    os.makedirs(rows.path)
+    with open(f"{rows.path}/part-0.parquet", "w") as file:
+        file.write("damaged for this test")
+    with pytest.raises(Exception):
+        rows.read().collect()
 
 
 def test_bounded_reads_resume_after_the_saved_positions(spark):
@@ -80,59 +67,13 @@ def test_bounded_reads_resume_after_the_saved_positions(spark):
     assert n1 + n2 == stored.count()
 
 
-def test_compact_folds_deltas_into_one_base_per_bucket(spark):
-    from podium.streaming.state import compact
-    t = table(spark, buckets=3)
-    for version in range(4):
-        t.merge(spark.createDataFrame([(i, version, True, f"{i}-{version}") for i in range(6)],
-                                      SCHEMA), version)
-    before = current(t)
-    assert compact(t, 100)
-    assert all(len(folders) == 1 for folders in t._live().values())
-    assert current(t) == before == [(i, 3, True, f"{i}-3") for i in range(6)]
-    assert compact(t, 101) == []
-
-
-def test_merges_after_compaction_count(spark):
-    from podium.streaming.state import compact
-    t = table(spark, buckets=2)
-    for version in range(3):
-        t.merge(spark.createDataFrame([(1, version, True, f"v{version}")], SCHEMA), version)
-    compact(t, 100)
-    t.merge(spark.createDataFrame([(1, 9, True, "updated"), (2, 9, True, "new")], SCHEMA), 3)
-    assert current(t) == [(1, 9, True, "updated"), (2, 9, True, "new")]
-
-
-def test_a_dominant_key_is_reduced_before_the_shuffle(spark):
-    t = table(spark)
-    rows = spark.range(50_000).select(
-        F.when(F.col("id") % 10 < 9, 1).otherwise(F.col("id")).alias("id"), F.col("id").alias("ord"),
-        F.lit(True).alias("alive"), F.lit("x").alias("v"))
-    t.merge(rows, 0)
-    assert t.read().count() == 5001
-    assert t.read().where("id = 1").first().ord == 49_998
-
-
 def test_only_a_finished_first_write_counts(spark):
-    from podium.streaming.state import VersionedResult
     result = VersionedResult(spark, tempfile.mkdtemp(prefix="podium-once-"))
     result.write("lines", spark.range(2), 0)  # an interrupted run never gets to its commit
     assert result.once("lines", spark.range(5)).count() == 5
     assert result.once("lines", spark.range(9)).count() == 5
 
 
-def test_unreadable_state_is_not_taken_for_empty(spark):
-    import os
-
-    import pytest
-    t = table(spark)
-    os.makedirs(f"{t.root}/manifest")
-    with open(f"{t.root}/manifest/part-0.parquet", "w") as file:
-        file.write("damaged for this test")
-    with pytest.raises(Exception):
-        t.is_empty()
-
-
 def test_messages_of_a_failed_bounded_run_are_read_again(spark):
     stored = read_table(spark, data_dir("sf0.001"), "score_topic")
     state = tempfile.mkdtemp(prefix="podium-positions-")

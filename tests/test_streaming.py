@@ -12,6 +12,7 @@ from podium.operators import leaderboard as lb
 from podium.plans import jobs
 from podium.sources.tables import read_table
 from podium.streaming import jobs as streams
+from podium.streaming import topic_boards
 from tests.conftest import data_dir
 
 SOURCE = data_dir("sf0.01")
@@ -54,11 +55,11 @@ def test_stream_dedup_gives_way_to_earlier_rows_across_restarts(spark, folder):
     parts = split_table(spark, "score_records", 4, folder, "seq")
     work = f"{folder}/work"
     land(parts[2:], folder, "score_records")
-    streams.stream_dedup(spark, folder, work=work, max_files=1, buckets=8)
+    streams.stream_dedup(spark, folder, work=work, max_files=1)
     land(parts[:2], folder, "score_records")
-    got = streams.stream_dedup(spark, folder, work=work, max_files=1, buckets=8)
+    got = streams.stream_dedup(spark, folder, work=work, max_files=1)
     assert rows(got) == rows(jobs.dedup_first(spark, SOURCE))
-    again = streams.stream_dedup(spark, folder, work=work, max_files=1, buckets=8)
+    again = streams.stream_dedup(spark, folder, work=work, max_files=1)
     assert rows(again) == rows(got)
 
 
@@ -66,9 +67,9 @@ def test_stream_leaderboard_equals_batch_across_restarts(spark, folder):
     parts = split_table(spark, "score_records", 4, folder, "seq")
     work = f"{folder}/work"
     land(parts[2:], folder, "score_records")
-    streams.stream_leaderboard(spark, folder, work=work, max_files=1, buckets=8)
+    streams.stream_leaderboard(spark, folder, work=work, max_files=1)
     land(parts[:2], folder, "score_records")
-    got = streams.stream_leaderboard(spark, folder, work=work, max_files=1, buckets=8)
+    got = streams.stream_leaderboard(spark, folder, work=work, max_files=1)
     board = jobs._board(spark, SOURCE)
     assert rows(got) == rows(lb.with_best_flag(board.summary))
     assert rows(streams.stream_top_three(spark, work)) == rows(board.top)
@@ -79,16 +80,16 @@ def test_players_table_sync_survives_out_of_order_batches_and_replays(spark, fol
     parts = split_table(spark, "player_changes", 4, folder, "lsn")
     work = f"{folder}/work"
     land(list(reversed(parts))[:2], folder, "player_changes")
-    streams.players_table_sync(spark, folder, work=work, max_files=1, buckets=8)
+    streams.players_table_sync(spark, folder, work=work, max_files=1)
     land(list(reversed(parts))[2:] + parts[:1], folder, "player_changes")
-    got = streams.players_table_sync(spark, folder, work=work, max_files=1, buckets=8)
+    got = streams.players_table_sync(spark, folder, work=work, max_files=1)
     assert rows(got) == rows(jobs.cdc_current_state(spark, SOURCE))
 
 
 def test_leaderboard_report_stream_equals_validated_batch(spark, folder):
     parts = split_table(spark, "score_topic", 3, folder, "offset")
     land(parts, folder, "score_topic")
-    got = streams.leaderboard_report_stream(spark, folder, max_files=1, buckets=8)
+    got = topic_boards.leaderboard_report_stream(spark, folder, max_files=1)
     assert rows(got) == rows(jobs.validated_leaderboard_report(spark, SOURCE))
 
 
@@ -111,11 +112,10 @@ def test_report_stream_retracts_records_of_corrected_lists(spark, folder):
     correction.coalesce(1).write.parquet(f"{folder}/staged-b")
     work = f"{folder}/work"
     land([f"{folder}/staged-a"], folder, "score_topic")
-    before = streams.leaderboard_report_stream(spark, folder, work=work, buckets=4)
+    before = topic_boards.leaderboard_report_stream(spark, folder, work=work)
     assert "Top Three: Ann (9), Bo (1)" in [r.line for r in before.collect()]
     land([f"{folder}/staged-b"], folder, "score_topic")
-    after = [r.line for r in streams.leaderboard_report_stream(spark, folder, work=work,
-                                                               buckets=4).collect()]
+    after = [r.line for r in topic_boards.leaderboard_report_stream(spark, folder, work=work).collect()]
     assert "Top Three: Cy (9), Ann (2), Bo (1)" in after
     assert "Z: Avg=2.0, Top=Ann (2)" in after
 
