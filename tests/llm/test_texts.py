@@ -1,12 +1,14 @@
 """Sketches, benchmark decontamination and BPE coding, against exact results."""
 
+import hashlib
 import os
+import re
 
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from podium.llm.decontamination import contaminated, without_benchmark
-from podium.llm.sketches import containment, likeness, with_next, with_sketch
+from podium.llm.sketches import containment, fingerprint, likeness, with_next, with_sketch
 from podium.llm.tokens import decode, default_file, encode, token_digests
 from tests.llm.rows import odd_documents, prose
 
@@ -21,13 +23,57 @@ def test_likeness_and_containment(spark):
     assert tuple(found[1]) == tuple(found[3]) == (1, 1) and found[2][0] == 0
 
 
+def test_short_texts_and_unions(spark):
+    long = [prose(k, 300) for k in range(200)]
+    rows = spark.createDataFrame([(" ".join(t.split()[50:56]), t) for t in long], "a string, b string")
+    found = with_sketch(with_sketch(rows, "a", "x"), "b", "y")
+    assert found.where(containment("x", "y") < 1).count() == 0
+    both = spark.createDataFrame([(long[0], long[1], f"{long[0]} {long[1]}")], "a string, b string, c string")
+    for text, sketch in (("a", "x"), ("b", "y"), ("c", "z")):
+        both = with_sketch(both, text, sketch)
+    row = both.select(F.array_union("x", "y").alias("u"), "z").first()
+    assert set(row.u) <= set(row.z) and len(set(row.z) - set(row.u)) <= 4  # the seam's own shingles
+
+
+def test_hashed_ids_spread_over_ranges(spark):
+    docs = spark.range(6000).select(F.xxhash64("id").alias("doc_id"), F.lit("x").alias("text"))
+    found = {r.doc_id: r.next_doc_id for r in with_next(docs, ["doc_id"], 100).collect()}
+    order = sorted(found, reverse=True)
+    assert [found[i] for i in order] == order[1:] + order[:1]
+
+
+def shingles(text):
+    words = [w for w in re.split("[\x20\x09-\x0D]+", text) if w]
+    return {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))}
+
+
+def test_fingerprints_of_edited_texts(spark, tmp_path):
+    texts = {k * 7919: prose(k, 30 + 9 * k % 400) for k in range(300)} | {5: None, 6: "", 8: "é 東京"}
+    texts[9] = texts[7919]
+    texts[10] = prose(77, 180_000)  # over a megabyte
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(
+        f"{tmp_path}/documents.parquet")
+    order, errors = sorted(texts, reverse=True), []
+    found = {r.doc_id: r for r in fingerprint(spark, str(tmp_path)).collect()}
+    assert len(found) == len(texts) and found[9].fingerprint == found[7919].fingerprint
+    for doc_id, after in zip(order, order[1:] + order[:1]):
+        text, following, row = texts[doc_id] or "", texts[after] or "", found[doc_id]
+        half = len(text) // 2
+        edited = text[:len(text) - half] + following[:half]
+        assert row.n_chars == len(text)
+        assert row.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+        a, b = shingles(text), shingles(edited)
+        errors.append(abs(row.near_edited - len(a & b) / len(a | b)))
+    assert sum(errors) / len(errors) < 0.05
+
+
 def test_next_document(spark):
     docs = odd_documents(spark)
-    for shift in (0, 2, 10):
-        found = with_next(docs, ["doc_id"], shift).where("doc_id is not null and doc_id != 6")
+    for rows in (1, 4, 1024):
+        found = with_next(docs, ["doc_id"], rows).where("doc_id is not null and doc_id != 6")
         assert {r.doc_id: r.next_doc_id for r in found.collect()} == {
             11: 10, 10: 9, 9: 8, 8: 7, 7: 6, 5: 4, 4: 3, 3: 2, 2: 1, 1: 11}
-        assert with_next(docs, ["doc_id"], shift).count() == docs.count()
+        assert with_next(docs, ["doc_id"], rows).count() == docs.count()
 
 
 def test_benchmark_passages(spark):
