@@ -178,6 +178,50 @@ def versions(players: DataFrame, changes: DataFrame, snapshot_at: str,
         F.col("lsn").alias("opened_lsn"))
 
 
+def audit(players: DataFrame, changes: DataFrame, snapshot_at: str,
+          lsn_span: int = 1 << 16) -> DataFrame:
+    """Changes that don't fit the table as the log had left it, which tells where the log has lost
+    some: lsn, ts, id and fault. `missing`: the row to replace or delete isn't there. `differs`: it is
+    there with other values. `exists`: the id to insert is taken.
+
+    Each image is compared with the last action on its id before it. As in `versions`, an id's
+    history is cut into lsn ranges, so that one that takes a large share of all changes is spread
+    over many window partitions. Faulty changes count as made; one that lacks an image its op needs
+    counts as far as it goes and is never reported."""
+    op, row = F.col("op"), F.struct(*ROW_FIELDS[1:])
+    whole = ((~op.isin("u", "d") | F.col("before").isNotNull())
+             & (~op.isin("c", "u") | F.col("after").isNotNull()))
+    later = after_snapshot(changes, snapshot_at).withColumn("whole", whole)
+    images = F.array(
+        F.struct(F.lit(0).alias("step"), op.isin("u", "d").alias("made"), F.col("before").alias("image")),
+        F.struct(F.lit(1).alias("step"), op.isin("c", "u").alias("made"), F.col("after").alias("image")))
+    made = F.filter(images, lambda e: e["made"] & e["image"].isNotNull())
+    log = later.select("lsn", "ts", "whole", F.inline(made)).select(
+        "lsn", "ts", "whole", "step", "image.*")
+    start = players.select(F.lit(None).cast("bigint").alias("lsn"), F.lit(None).cast("timestamp").alias("ts"),
+                           F.lit(False).alias("whole"), F.lit(1).alias("step"), *ROW_FIELDS)
+    span = F.coalesce(F.floor(F.col("lsn") / lsn_span), F.lit(-1)).cast("bigint")
+    acts = start.unionByName(log).select(
+        "lsn", "ts", "whole", "step", "id", row.alias("row"), span.alias("span"),
+        F.struct((F.col("step") == 1).alias("there"), row.alias("row")).alias("left"))
+    known = acts.where("id is not null")
+    inside = known.withColumn("found", F.lag("left").over(
+        Window.partitionBy("id", "span").orderBy("lsn", "step")))
+    lasts = known.groupBy("id", "span").agg(F.max_by("left", F.struct("lsn", "step")).alias("last"))
+    earlier = lasts.select("id", "span", F.lag("last").over(
+        Window.partitionBy("id").orderBy("span")).alias("earlier"))
+    compared = (inside.join(earlier, ["id", "span"])
+                .withColumn("found", F.coalesce("found", "earlier")).drop("earlier")
+                .unionByName(acts.where("id is null"), allowMissingColumns=True))
+    there = F.coalesce(F.col("found.there"), F.lit(False))
+    fault = (F.when((F.col("step") == 0) & ~there, "missing")
+             .when((F.col("step") == 0) & ~F.col("found.row").eqNullSafe(F.col("row")), "differs")
+             .when((F.col("step") == 1) & there, "exists"))
+    faults = compared.where("whole").withColumn("fault", fault).where("fault is not null")
+    return (faults.groupBy("lsn", "ts").agg(F.min_by(F.struct("id", "fault"), "step").alias("first"))
+            .select("lsn", "ts", "first.id", "first.fault"))
+
+
 def op_counts(changes: DataFrame) -> DataFrame:
     """Distinct events per op value."""
     return (replay_dedup(changes.select("lsn", "op")).groupBy("op")

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.labels import score_label
+from podium.operators.ranking import numbered
 
 NAME, SCORE, GROUP = "name", "score", "nationality"
 ORDER = ("seq",)
@@ -155,15 +156,10 @@ def with_best_flag(summary: DataFrame) -> DataFrame:
 
 
 def group_ranking(stats: DataFrame, group: str = GROUP) -> DataFrame:
-    """All groups with an average, ranked from 1 by average descending, then group order.
-
-    The window runs over one row per group, so its single partition is bounded by the number
-    of groups, not by the number of records.
-    """
-    w = Window.orderBy(F.desc("average_score"), F.asc("group_seq"))
-    return (scored_groups(stats)
-            .select(F.row_number().over(w).cast("int").alias("rank"), group,
-                    "average_score", "group_seq"))
+    """All groups with an average, ranked from 1 by average descending, then group order, however
+    many there are."""
+    ranked = numbered(scored_groups(stats), F.desc("average_score"), F.asc("group_seq"), name="rank")
+    return ranked.select(F.col("rank").cast("int"), group, "average_score", "group_seq")
 
 
 def top_k(stats: DataFrame, leaders: DataFrame, k: int = 3, group: str = GROUP,
@@ -181,6 +177,15 @@ def top_k(stats: DataFrame, leaders: DataFrame, k: int = 3, group: str = GROUP,
                        *order, name, score, group)
 
 
+def best_records(kept: DataFrame, stats: DataFrame, k: int, group: str = GROUP, name: str = NAME,
+                 score: str = SCORE, order: Sequence[str] = ORDER) -> DataFrame:
+    """The rows of `top_k` for a k of any size: all kept records are ordered by ranges."""
+    scored = _with_group_order(kept.where(F.col(score).isNotNull()), stats, group)
+    ranked = numbered(scored, F.desc(score), F.asc("_gseq"), *[F.asc(c) for c in order], name="rank")
+    return ranked.where(F.col("rank") <= k).select(
+        F.col("rank").cast("int"), *order, name, score, group)
+
+
 def overall_summary(stats: DataFrame, top: DataFrame, group: str = GROUP) -> DataFrame:
     """One row: `best_group` (nationality, average_score) and the top labels in rank order.
 

@@ -1,6 +1,7 @@
-"""Daily standings of the nationalities, from a player table and its change feed.
+"""Standings from a player table and its change feed: of the nationalities day by day, and of all
+athletes.
 
-The table is never rebuilt for each day. An id's row, the row that counts for a name, and a
+For the days, the table is never rebuilt for each day. An id's row, the row that counts for a name, and a
 nationality's figures each become intervals of days in which nothing changes. Intervals with the
 same bounds are combined before they are spread over their days, so that most players, who never
 change, cost one row each whatever the number of days.
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from podium.functions.labels import score_label
 from podium.operators import changes as ch
+from podium.operators import leaderboard as lb
+from podium.operators.ranking import numbered
 
 
 def utc_day(instant: Column) -> Column:
@@ -85,3 +88,27 @@ def daily_standings(players: DataFrame, changes: DataFrame, snapshot_at: str) ->
             .select("day", "nationality", "average_score",
                     score_label(F.col("top.name"), F.col("top.score")).alias("top_player"),
                     "place", "moved"))
+
+
+def placed_athletes(table: DataFrame) -> DataFrame:
+    """(name, nationality, score, place, national_place) of a player table's athletes with a score.
+    A name counts once, by its lowest id. Places go by score, then by the lowest id of the
+    nationality, then by id. All rows are ordered by ranges: no task ranks a whole nationality."""
+    kept = lb.first_per_name(table, order=("id",))
+    groups = kept.groupBy(F.col("nationality").alias("of")).agg(F.min("id").alias("first_id"))
+    scored = kept.where("score is not null").join(groups, F.expr("nationality <=> of")).drop("of")
+    overall = numbered(scored, F.desc("score"), "first_id", "id")
+    within = numbered(overall, "first_id", "place", name="in_order")
+    starts = within.groupBy("first_id").agg(F.min("in_order").alias("start"))
+    return within.join(starts, "first_id").select(
+        "name", "nationality", "score", "place",
+        (F.col("in_order") - F.col("start") + 1).alias("national_place"))
+
+
+def athlete_standings(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Every athlete's places in the table `now`, and `moved`: the places gained since the table
+    `before`, null for those who had none."""
+    old = placed_athletes(before).select(F.col("name").alias("old_name"), F.col("place").alias("old"))
+    return placed_athletes(now).join(old, F.expr("name <=> old_name"), "left").select(
+        "name", "nationality", "score", "place", "national_place",
+        (F.col("old") - F.col("place")).alias("moved"))

@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 from podium.functions import labels
 from podium.operators import changes, envelopes
 from podium.operators import leaderboard as lb
-from podium.operators import quality, reconciliation, standings
+from podium.operators import erasure, misspellings, quality, reconciliation, standings
 from podium.operators.quarantine import set_aside
 from podium.plans import report
 from podium.session import fresh_dir
 from podium.sources.tables import read_table
 
 
+#: Up to so many leaders are ranked in one task.
+FEW = 1000
+
+
 def _records(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "score_records")
 
@@ -67,8 +71,11 @@ def group_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_k(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
-    """The k best kept records by score, then group order, then seq."""
-    return _board(spark, folder, k).top
+    """The k highest-scoring kept records with their rank."""
+    board = _board(spark, folder, k=min(k, FEW))
+    if k <= FEW:
+        return board.top
+    return lb.best_records(board.kept, board.stats, k)
 
 
 def overall_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,6 +149,11 @@ def group_leaders(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
                                 "seq", "name", "score")
 
 
+def misspelt_names_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of normalized names one character apart, with the records of each."""
+    return misspellings.one_character_apart(_records(spark, folder))
+
+
 def approx_distinct_athletes(spark: SparkSession, folder: str) -> DataFrame:
     return quality.approx_distinct_names(_records(spark, folder))
 
@@ -384,6 +396,34 @@ def daily_standings(spark: SparkSession, folder: str, output: str | None = None)
     return spark.read.schema(found.schema).parquet(output)
 
 
+def athlete_standings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Places of all athletes in the current player table, overall and within the nationality, with
+    the places gained since the snapshot; written as a table to `output` (a new folder below the
+    shared one by default) and read back."""
+    output = output or fresh_dir(spark, "athlete_standings")
+    found = standings.athlete_standings(_players(spark, folder), cdc_current_state(spark, folder))
+    found.write.parquet(output)
+    return spark.read.schema(found.schema).parquet(output)
+
+
+def change_log_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes that don't fit the player table as the log had left it."""
+    return changes.audit(_players(spark, folder), _changes(spark, folder), PLAYERS_SNAPSHOT_AT)
+
+
+def athlete_erasure(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Column batches without the athletes deleted from the player table. They and the score records
+    without these athletes are written as `batches` and `records` below `output` (a new folder below
+    the shared one by default)."""
+    output = output or fresh_dir(spark, "athlete_erasure")
+    erased = erasure.erased_names(_players(spark, folder), _changes(spark, folder),
+                                  PLAYERS_SNAPSHOT_AT)
+    batches = erasure.cleaned_batches(_batches(spark, folder), erased)
+    erasure.cleaned_records(_records(spark, folder), erased).write.parquet(f"{output}/records")
+    batches.write.parquet(f"{output}/batches")
+    return spark.read.schema(batches.schema).parquet(f"{output}/batches")
+
+
 def feed_table_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Names that only the score feed or only the current player table has, or whose nationality
     or score differ between them."""

@@ -58,6 +58,24 @@ def test_key_change_moves_the_row(spark):
     assert [r.id for r in changes.current_state(players, log, AT).collect()] == [9]
 
 
+def test_audit_names_the_first_fault_of_a_change(spark):
+    players, _ = seed(spark)
+    t = T0 + dt.timedelta(hours=1)
+    alex, josef, new = (1, "Alex", "Austria", 7), (3, "Josef", "US", 8), (9, "Eve", None, None)
+    log = spark.createDataFrame([
+        (1, t, "u", alex, (1, "Alex", "Austria", 8)),
+        (2, t, "u", alex, (1, "Alex", "Austria", 9)),          # differs from what lsn 1 left
+        (3, t, "c", None, new), (4, t, "d", new, None), (5, t, "d", new, None),  # missing
+        (5, t, "d", new, None),                                # a replayed copy
+        (6, t, "c", None, josef),                              # exists
+        (7, t, "u", josef, (4, "Josef", "US", 8)),             # moves to an id that is taken
+        (8, t, "u", None, josef), (9, t, "d", josef, None),    # lacks an image, but counts
+        (10, T0, "d", (77, None, None, None), None)], PLAYER_CHANGES)
+    for span in (1, 3, 1 << 16):
+        found = {r.lsn: (r.id, r.fault) for r in changes.audit(players, log, AT, span).collect()}
+        assert found == {2: (1, "differs"), 5: (9, "missing"), 6: (3, "exists"), 7: (4, "exists")}
+
+
 def test_older_changes_in_the_snapshot_are_not_replayed(spark):
     players, _ = seed(spark)
     log = spark.createDataFrame([(1, T0, "d", (1, "Alex", "Austria", 7), None)], PLAYER_CHANGES)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from podium.operators import changes
 from podium.operators import leaderboard as lb
-from podium.plans import report
+from podium.plans import jobs, report
 from podium.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -34,6 +34,14 @@ def test_top_k_equals_a_full_sort(spark, k):
     got = board.top.orderBy("rank").collect()
     assert [r.seq for r in got] == [r.seq for r in want]
     assert [r.rank for r in got] == list(range(1, len(want) + 1))
+    ranged = lb.best_records(board.kept, board.stats, k).orderBy("rank").collect()
+    assert [tuple(r) for r in ranged] == [tuple(r) for r in got]
+
+
+def test_top_k_of_any_size(spark):
+    found = jobs.top_k(spark, data_dir("sf0.001"), k=10_000_000)
+    kept = jobs.dedup_first(spark, data_dir("sf0.001")).where("score is not null").count()
+    assert found.count() == found.agg(F.max("rank")).first()[0] == kept
 
 
 def test_replay_dedup_is_idempotent(spark):

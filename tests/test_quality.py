@@ -68,3 +68,29 @@ def test_approx_median_rank_error(spark, scale):
         target = math.ceil(n / 2)
         ranks = [i + 1 for i, v in enumerate(values) if v == median]
         assert any(abs(r - target) <= 0.01 * n + 1 for r in ranks)
+
+
+def test_names_one_character_apart(spark):
+    import itertools
+
+    from podium.operators.misspellings import one_character_apart
+
+    def near(a, b):
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) == 1
+        short, long = sorted((a, b), key=len)
+        return any(long[:k] + long[k + 1:] == short for k in range(len(long)))
+
+    names = ["".join(p) for n in range(5) for p in itertools.product("ab", repeat=n)]
+    names += ["Straße", "STRASSE", "strase", "Zoe\u0308", "Zo\u00eb", "zoe", "x" * 9000, "x" * 9001,
+              " two  words", "two\u00a0wirds", "\U0001f600a", "\U0001f601a", None]
+    records = spark.createDataFrame([(k // 2, name) for k, name in enumerate(names * 2)],
+                                    "seq long, name string")
+    counts = {}
+    for seq, name in set((r.seq, r.name) for r in records.collect()):
+        if name is not None:
+            counts.setdefault(quality.normalize_name(name), set()).add((seq, name))
+    want = {(a, b, len(counts[a]), len(counts[b])) for a, b in itertools.combinations(sorted(counts), 2)
+            if near(a, b)}
+    found = [tuple(r) for r in one_character_apart(records).collect()]
+    assert len(found) == len(want) and set(found) == want

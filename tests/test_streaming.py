@@ -141,6 +141,23 @@ def test_change_feed_print_equals_batch_changelog(spark, folder):
     assert rows(got) == rows(want)
 
 
+def test_change_feed_prints_no_line_again(spark, folder):
+    land([f"{SOURCE}/players.parquet"], folder, "players")
+    parts = split_table(spark, "player_changes", 2, folder, "lsn")
+    work = f"{folder}/work"
+    land(parts[:1], folder, "player_changes")
+    streams.change_feed_print(spark, folder, work=work)
+    land(parts[1:], folder, "player_changes")
+    once = rows(streams.change_feed_print(spark, folder, work=work))
+    spark.read.parquet(*parts).coalesce(1).write.parquet(f"{folder}/replayed")
+    land([f"{folder}/replayed"], folder, "player_changes")
+    assert rows(streams.change_feed_print(spark, folder, work=work)) == once
+    lines = changes.changelog_lines(changes.changelog(changes.initial(
+        read_table(spark, SOURCE, "players"), read_table(spark, SOURCE, "player_changes"),
+        jobs.PLAYERS_SNAPSHOT_AT)))
+    assert once == rows(lines)
+
+
 def test_topic_ingest_and_scan_keep_every_message(spark, folder):
     land([f"{SOURCE}/score_topic.parquet"], folder, "score_topic")
     stored = read_table(spark, SOURCE, "score_topic")
