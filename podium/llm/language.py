@@ -162,7 +162,8 @@ def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:
     if not trees.languages:
         lettered, guess = F.lit(False), F.lit(None).cast("struct<lang:string,score:double>")
     else:
-        guess = best("doc.text")
+        # else a filter on the result would have every text read twice
+        guess = best.asNondeterministic()("doc.text")
     done = nested(docs).select("doc", lettered.alias("lettered"), guess.alias("guess"))
     return unnested(done, docs,
                     lang_pred=F.when(F.col("lettered"), F.col("guess.lang")).otherwise(UNKNOWN),

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm.tables import nested, read, sha256_of_text, stored, unnested
+from podium.llm.tables import attached, read, sha256_of_text, stored, unnested
 
 FILTER_BITS = 1 << 26
 SEGMENT_BYTES = 1 << 16
@@ -110,7 +110,7 @@ def _segments(once: np.ndarray, twice: np.ndarray) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_lines(docs: DataFrame, min_chars: int, bits: int = FILTER_BITS) -> DataFrame:
-    """(line_doc, line_keys): per document, digests of the lines an earlier document holds."""
+    """(doc_id, line_keys): per document, digests of the lines an earlier document holds."""
     spark = docs.sparkSession
     suspects_of = spark.sparkContext.broadcast(repeat_filter(docs, min_chars, bits))
 
@@ -136,7 +136,7 @@ def repeated_lines(docs: DataFrame, min_chars: int, bits: int = FILTER_BITS) ->
                        .agg(F.min("line_doc").alias("first_doc"), F.max("line_doc").alias("last_doc"))
                        .where("first_doc < last_doc").drop("last_doc"), "confirmed-lines")
     return (found.join(confirmed, "line_key").where("line_doc > first_doc")
-            .groupBy("line_doc").agg(F.collect_set("line_key").alias("line_keys")))
+            .groupBy(F.col("line_doc").alias("doc_id")).agg(F.collect_set("line_key").alias("line_keys")))
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 10,
@@ -156,8 +156,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10,
             rows.append(("\n".join(keep), len(lines), len(lines) - len(keep)))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
-    drops = repeated_lines(docs, min_chars, bits)
-    done = (nested(docs).join(drops, F.col("doc.doc_id") == F.col("line_doc"), "left")
+    done = (attached(docs, repeated_lines(docs, min_chars, bits))
             .select("doc", kept("doc.text", "line_keys").alias("lines")))
     return unnested(done, docs, text=F.col("lines.text"), line_dedup=F.struct(
         F.col("lines.n_lines"), F.col("lines.n_dropped")))

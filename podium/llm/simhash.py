@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.llm.components import components
-from podium.llm.tables import read, stored
+from podium.llm.tables import read, stored, without
 
 CHUNK = 4096
 _PAIRS = 0x5555555555555555
@@ -132,8 +132,7 @@ def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3) -> DataF
 def one_of_each_group(docs: DataFrame, words: int = 3, distance: int = 3) -> DataFrame:
     """Only the documents with the smallest id of their group; rows without an id stay."""
     groups = near_duplicates(docs, words, distance)
-    gone = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, groups.where("component_id < doc_id"))
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
