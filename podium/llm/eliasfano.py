@@ -3,26 +3,28 @@
 The low bits of each number are packed side by side. The high bits are a bit vector in which the
 i-th one stands `high` zeros in, so that the numbers with a given high part are those between two
 zeros; a directory of counts per 64-bit word leads to them. That takes about two bits a number
-besides the low bits. A level is one such sequence, or several for consecutive ranges, each with
-a value for every number.
+besides the low bits. Where the high part names a context and the low part what follows it, the
+zeros are the context's pointers to its successors, and a search stays between them.
+
+A level is one such sequence, or several for consecutive ranges, each with a value for every number.
+Levels are counted and written by Spark, one task for each range.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from podium.session import fresh_dir
 
 _U = np.uint64
-ROWS_PER_PART = 1_000_000
+HELD_NUMBERS = 1 << 20
 
 
 def _zeros_in(word: np.ndarray, rank: np.ndarray) -> np.ndarray:
@@ -47,9 +49,12 @@ class EliasFano:
         self._zeros = np.arange(len(ones), dtype=np.int64) * 64 - ones
 
     @classmethod
-    def of(cls, numbers: np.ndarray) -> EliasFano:
-        rest = numbers - numbers[0]
-        bits = max(0, int(rest[-1] // _U(len(rest))).bit_length())
+    def of(cls, numbers: np.ndarray, bits: int | None = None) -> EliasFano:
+        """The numbers with so many low bits; by default what takes the least room."""
+        if bits is None:
+            bits = max(0, int((numbers[-1] - numbers[0]) // _U(len(numbers))).bit_length())
+        base = numbers[0] >> _U(bits) << _U(bits)
+        rest = numbers - base
         at = np.arange(len(rest), dtype=np.uint64)
         low = np.zeros(len(rest) * bits // 64 + 2, np.uint64)
         value, place = rest & _U((1 << bits) - 1), at * _U(bits)
@@ -60,7 +65,7 @@ class EliasFano:
         high = np.zeros(int(ones[-1]) // 64 + 2, np.uint64)
         np.bitwise_or.at(high, (ones >> _U(6)).astype(np.int64), _U(1) << (ones & _U(63)))
         before = np.concatenate([[0], np.cumsum(np.bitwise_count(high), dtype=np.int64)])
-        return cls(int(numbers[0]), len(rest), bits, low, high, before)
+        return cls(int(base), len(rest), bits, low, high, before)
 
     def _below(self, high: np.ndarray) -> np.ndarray:
         """How many numbers have a smaller high part."""
@@ -68,6 +73,12 @@ class EliasFano:
         place = 64 * word + _zeros_in(self.high[word], high - self._zeros[word])
         return np.where(high > 0, np.minimum(place - high + 1, self.count), 0)
 
+    def below(self, wanted: np.ndarray) -> np.ndarray:
+        """How many numbers are less than each wanted one, whose low bits are zero."""
+        high = np.where(wanted < _U(self.first), _U(0), wanted - _U(self.first)) >> _U(self.bits)
+        high = np.minimum(high, _U(self._zeros[-1])).astype(np.int64)
+        return self._below(high)
+
     def _low(self, index: np.ndarray) -> np.ndarray:
         place = index.astype(np.uint64) * _U(self.bits)
         word, shift = (place >> _U(6)).astype(np.int64), place & _U(63)
@@ -112,12 +123,16 @@ class Level:
     value_type: str
     _open_parts: dict = field(default_factory=dict, repr=False)
 
+    def __post_init__(self):
+        self._firsts = np.array([p[0] for p in self.parts], np.uint64)
+        self._offsets = np.concatenate([[0], np.cumsum([p[1] for p in self.parts])]).astype(np.int64)
+
     @property
     def count(self) -> int:
-        return sum(n for _, n, _ in self.parts)
+        return int(self._offsets[-1])
 
     def __getstate__(self):
-        return {"parts": self.parts, "value_type": self.value_type, "_open_parts": {}}
+        return self.__dict__ | {"_open_parts": {}}
 
     def _part(self, k: int) -> tuple[EliasFano, np.ndarray]:
         if k not in self._open_parts:
@@ -139,56 +154,107 @@ class Level:
         """Place in the level (-1: absent) and value (0: absent) of each wanted number."""
         place = np.full(len(wanted), -1, np.int64)
         value = np.zeros(len(wanted), self.value_type)
-        firsts = np.array([p[0] for p in self.parts], np.uint64)
-        offsets = np.concatenate([[0], np.cumsum([p[1] for p in self.parts])]).astype(np.int64)
-        part = np.searchsorted(firsts, wanted, side="right") - 1
+        part = np.searchsorted(self._firsts, wanted, side="right") - 1
         for k in np.unique(part[part >= 0]):
             own = np.flatnonzero(part == k)
             numbers, values = self._part(int(k))
             index = numbers.find(wanted[own])
             hit = index >= 0
-            place[own[hit]] = index[hit] + offsets[k]
+            place[own[hit]] = index[hit] + self._offsets[k]
             value[own[hit]] = values[index[hit]]
         return place, value
 
-    def values_at(self, places: np.ndarray) -> np.ndarray:
-        """Values of the numbers at these places."""
-        out = np.zeros(len(places), self.value_type)
-        offsets = np.concatenate([[0], np.cumsum([p[1] for p in self.parts])]).astype(np.int64)
-        part = np.searchsorted(offsets, places, side="right") - 1
-        for k in np.unique(part):
-            own = part == k
-            out[own] = self._part(int(k))[1][places[own] - offsets[k]]
+    def below(self, wanted: np.ndarray) -> np.ndarray:
+        """How many numbers of the level are less than each wanted one (see EliasFano.below)."""
+        out = np.zeros(len(wanted), np.int64)
+        part = np.searchsorted(self._firsts, wanted, side="left") - 1
+        for k in np.unique(part[part >= 0]):
+            own = np.flatnonzero(part == k)
+            out[own] = self._part(int(k))[0].below(wanted[own]) + self._offsets[k]
         return out
 
 
-def write_level(rows: DataFrame, name: str, value_type: str, count: int) -> Level:
-    """Write (number long, value) rows, distinct in number, as a level. Numbers are ordered as
-    signed; -2^63 becomes 0. Each task writes its range under a new name, so a task that runs
-    again does no harm."""
-    folder = fresh_dir(rows.sparkSession, name)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(b.column(0).to_numpy(), b.column(1).to_numpy(zero_copy_only=False))
-                 for b in batches if b.num_rows]
-        if not parts:
-            return
-        numbers = np.concatenate([n for n, _ in parts]).view(np.uint64) ^ _U(1 << 63)
-        values = np.concatenate([v for _, v in parts]).astype(value_type)
-        level = EliasFano.of(numbers)
+def _packed(numbers: np.ndarray) -> bytes:
+    """Ascending numbers by their steps, all first bytes first, which compresses well."""
+    steps = np.diff(numbers, prepend=_U(0))
+    return np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T)
+    return np.cumsum(steps.view(np.uint64)[:, 0], dtype=np.uint64)
+
+
+def _summed(numbers: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct numbers, ascending, with the sums of their counts."""
+    number, count = np.concatenate(numbers), np.concatenate(counts)
+    order = np.argsort(number, kind="stable")
+    number, count = number[order], count[order]
+    first = np.flatnonzero(np.diff(number, prepend=~number[:1]) != 0)
+    return number[first], np.add.reduceat(count, first)
+
+
+def count_level(texts: DataFrame, numbers: Callable[[pa.Array], Iterator[np.ndarray]],
+                values: Callable[[np.ndarray, np.ndarray], np.ndarray], value_type: str, name: str,
+                bounds: list[int], bits: int | None = None) -> tuple[Level, dict[int, int], int]:
+    """Count what `numbers` makes of the texts and write it as a level; `values` turns the ascending
+    numbers and counts of a range into its values. `bounds` are the numbers at which ranges begin.
+    Also returns the counts that make up a quarter of their range or more, by place, and the sum of
+    all counts.
+
+    A task sends each range its own distinct numbers with their counts, so that a very common number
+    travels once for each batch. Files get new names, so a task that runs again does no harm."""
+    folder, edges = fresh_dir(texts.sparkSession, name), np.array(bounds, np.uint64)
+
+    def sent(held: list[np.ndarray]) -> pa.RecordBatch:
+        number, count = _summed(held[::2], held[1::2])
+        cuts = np.concatenate([[0], np.searchsorted(number, edges), [len(number)]])
+        full = np.flatnonzero(np.diff(cuts))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(full, pa.int32()),
+             pa.array([_packed(number[cuts[k]:cuts[k + 1]]) for k in full], pa.binary()),
+             pa.array([count[cuts[k]:cuts[k + 1]].astype(np.uint32).tobytes() for k in full],
+                      pa.binary())], ["part", "numbers", "counts"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for batch in batches:
+            for found in numbers(batch.column(0)):
+                if len(found):
+                    held.extend(np.unique(found, return_counts=True))
+                if sum(map(len, held[::2])) >= HELD_NUMBERS:
+                    yield sent(held)
+                    held = []
+        if held:
+            yield sent(held)
+
+    def write(table: pa.Table) -> pa.Table:
+        number, counts = _summed([_unpacked(x.as_py()) for x in table["numbers"]],
+                                 [np.frombuffer(x.as_py(), np.uint32).astype(np.int64)
+                                  for x in table["counts"]])
+        level = EliasFano.of(number, bits)
         ones = np.arange(len(level._zeros), dtype=np.int64) * 64 - level._zeros
-        head = np.array([0, len(numbers), level.bits, len(level.low), len(level.high), len(ones)])
-        head[:1].view(np.uint64)[0] = numbers[0]
+        head = np.array([0, len(number), level.bits, len(level.low), len(level.high), len(ones)])
+        head[:1].view(np.uint64)[0] = level.first
         system, path = _open(f"{folder}/{uuid.uuid4().hex}")
         system.create_dir(path.rsplit("/", 1)[0], recursive=True)
         with system.open_output_stream(path) as file:
-            for array in (head, level.low, level.high, ones, values):
+            for array in (head, level.low, level.high, ones,
+                          values(number, counts).astype(value_type)):
                 file.write(array.tobytes())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([int(numbers[0]) - (1 << 63)]), pa.array([len(numbers)]),
-             pa.array([f"{folder}/{path.rsplit('/', 1)[1]}"])], ["first", "n", "path"])
-
-    parts = (rows.repartitionByRange(1 + count // ROWS_PER_PART, F.col("number"))
-             .sortWithinPartitions("number").mapInArrow(write, "first long, n long, path string"))
-    found = sorted((r["first"] + (1 << 63), r["n"], r["path"]) for r in parts.collect())
-    return Level(found, value_type)
+        common = np.flatnonzero(4 * counts >= counts.sum())
+        return pa.table([pa.array(number[:1].view(np.int64)), pa.array([len(number)]),
+                         pa.array([f"{folder}/{path.rsplit('/', 1)[1]}"]),
+                         pa.array([common], pa.list_(pa.int64())),
+                         pa.array([counts[common]], pa.list_(pa.int64())),
+                         pa.array([counts.sum()])],
+                        ["first", "n", "path", "places", "counts", "total"])
+
+    rows = (texts.select("text").mapInArrow(count, "part int, numbers binary, counts binary")
+            .groupBy("part").applyInArrow(
+                write, "first long, n long, path string, places array<long>, counts array<long>, "
+                       "total long"))
+    found = sorted(rows.collect(), key=lambda r: r["first"] % (1 << 64))  # one row for each range
+    level = Level([(r["first"] % (1 << 64), r["n"], r["path"]) for r in found], value_type)
+    return level, {int(start) + place: count for start, r in zip(level._offsets, found)
+                   for place, count in zip(r["places"], r["counts"])}, sum(r["total"] for r in found)

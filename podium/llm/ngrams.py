@@ -1,17 +1,17 @@
 """Word n-gram language model in a compressed trie.
 
-The first level is the vocabulary: hashes of all training words with their counts. The second
-holds the word pairs seen at least twice. A pair is one number, its first word's place in the
-vocabulary times the vocabulary's size plus the second word's place, so that the successors of a
-word follow each other in ascending order and one successor search within its range finds a pair.
-Levels are Elias-Fano sequences in files that workers map into memory; they hold the pairs'
-discounted probabilities in 8 bits each on a logarithmic scale, and each context's share that is
-left for the shorter context.
-
-The probability of a word is its discounted share after the word before it plus the context's
-left share times the word's smoothed frequency. Every text ends with an end mark, which is also
-the context of its first word. Words are runs of characters other than ASCII white space, A-Z in
-lower case.
+The first level is the vocabulary: hashes of all training words with their counts. An entry of each
+further level is a context, named by its place in the level before, and the word that followed it.
+A level is an Elias-Fano sequence: its high bits are monotone pointers from every context to its
+successors, its low bits the successors' places in the vocabulary, searched within their context
+only. Each entry has its discounted probability in 8 bits on a logarithmic scale. Level files are
+mapped into memory. Every word sequence of the training texts is kept, also those seen once.
+
+The probability of a word is its discounted share after the words before it plus the context's left
+share times the word's probability after one word less; the shortest has the word's smoothed
+frequency. The left share follows from the number of successors, which the pointers tell. Every text
+ends with an end mark, which is also the context of its first word. Words are runs of characters
+other than ASCII white space, A-Z in lower case.
 
 Defined results: null text counts as empty and has one token, its end; unknown words have the
 smoothed frequency of a count of zero; without training texts only the smoothed frequency counts; an
@@ -29,15 +29,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.llm.bytesets import SubstringHash, blocks, sum_by_row
-from podium.llm.eliasfano import Level, write_level
-from podium.llm.tables import nested, read, remainder, stored, unnested
+from podium.llm.eliasfano import Level, count_level
+from podium.llm.tables import nested, read, remainder, unnested
 
 END = np.uint64(0x656E64)
+ORDER = 3
 DISCOUNT = 0.75
-LEAST = 2
-NO_PAIR = (1 << 63) - 1
 BLOCK = 1 << 20
-_SIGN = np.uint64(1 << 63)
+_U = np.uint64
 _LOWEST = -9.0
 _SHARES = np.concatenate([[0.0], 10 ** (_LOWEST * (1 - np.arange(1, 256) / 255))])
 
@@ -59,92 +58,124 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
                np.insert(rows, after, np.arange(block.rows)))
 
 
-def _summed(keys: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
-    key, count = np.unique(np.concatenate(keys), return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(count)], names)
-
-
 @dataclass
 class Trie:
-    words: Level
-    pairs: Level
-    contexts: Level
+    """Levels of a model; `total` counts the training tokens."""
+
+    levels: list[Level]
     total: int
 
+    @property
+    def bits(self) -> int:
+        """Bits of a place in the vocabulary."""
+        return max(1, self.levels[0].count.bit_length())
+
     def _words(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Vocabulary place and training count of each token."""
         own, back = np.unique(tokens, return_inverse=True)
-        place, count = self.words.find(own)
+        place, count = self.levels[0].find(own)
         return place[back], count[back]
 
-    def pair_keys(self, place: np.ndarray) -> np.ndarray:
-        """Each token's number together with the one before it; an end stands before the first."""
-        end = self.words.find(np.array([END]))[0]
-        before = np.concatenate([end, place[:-1]])
-        key = before.astype(np.uint64) * np.uint64(max(1, self.words.count)) + place.astype(
-            np.uint64)
-        return np.where((before >= 0) & (place >= 0), key, np.uint64((1 << 64) - 1))
+    def _numbers(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where context and word are both known, and their numbers in the next level."""
+        known = np.flatnonzero((context >= 0) & (word >= 0))
+        return known, (context[known].astype(_U) << _U(self.bits)) | word[known].astype(_U)
+
+    def next_numbers(self, tokens: np.ndarray) -> np.ndarray:
+        """Each token after its context as a number of the level that isn't there yet."""
+        word = place = self._words(tokens)[0]
+        context = self._before(tokens, place, 1)
+        for order, level in enumerate(self.levels[1:], 2):
+            known, number = self._numbers(context, word)
+            place = np.full(len(tokens), -1)
+            place[known] = level.find(number)[0]
+            context = self._before(tokens, place, order)
+        return self._numbers(context, word)[1]
+
+    def _before(self, tokens: np.ndarray, place: np.ndarray, order: int) -> np.ndarray:
+        """Place of the words before each token. A text's first word has the end mark before it and
+        nothing else."""
+        if order == 1:
+            return np.concatenate([self.levels[0].find(np.array([END]))[0], place[:-1]])
+        return np.where(np.concatenate([[END], tokens[:-1]]) == END, -1,
+                        np.concatenate([[-1], place[:-1]]))
 
     def log10(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each token's training count, smoothed frequency and probability in context, as log10."""
-        place, count = self._words(tokens)
-        alone = (count + 1.0) / (self.total + self.words.count + 1)
-        keys, back = np.unique(self.pair_keys(place), return_inverse=True)
-        share = _SHARES[self.pairs.find(keys)[1]][back]
-        contexts, back = np.unique(np.concatenate([self.words.find(np.array([END]))[0],
-                                                   place[:-1]]), return_inverse=True)
-        known, left = self.contexts.find(contexts.astype(np.uint64))
-        left = np.where(known >= 0, left, 1.0)[back]
-        return count, np.log10(alone), np.log10(share + left * alone)
-
-
-def train(docs: DataFrame) -> Trie:
-    """Trie of all given texts."""
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, tokens, _ in _tokens(batch.column(0)):
-                yield _summed([tokens ^ _SIGN], ["number", "value"])
-
-    def summed(frame: DataFrame, name: str) -> DataFrame:
-        return stored(frame.groupBy("number").agg(F.sum("value").alias("value")), name)
-
-    texts = docs.select("text")
-    counted = summed(texts.mapInArrow(words, "number long, value long"), "word-counts")
-    size = counted.agg(F.count("*").alias("n"), F.coalesce(F.sum("value"), F.lit(0)).alias("total"))
-    size = size.first()
-    vocabulary = write_level(counted, "vocabulary", "int64", size["n"])
-    trie = Trie(vocabulary, Level([], "uint8"), Level([], "float64"), size["total"])
-    shared = docs.sparkSession.sparkContext.broadcast(trie)
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
-        for batch in batches:
-            for _, _, tokens, _ in _tokens(batch.column(0)):
-                yield _summed([own.pair_keys(own._words(tokens)[0]) ^ _SIGN], ["number", "value"])
-
-    places = np.uint64(max(1, size["n"]))
-
-    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each pair's discounted share of its context, in steps, and the context's number."""
-        for batch in batches:
-            context = (batch.column(0).to_numpy().view(np.uint64) ^ _SIGN) // places
-            total = shared.value.words.values_at(context.astype(np.int64))
-            steps = _quantised((batch.column(1).to_numpy() - DISCOUNT) / total)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(steps.astype(np.int64)),
-                 pa.array((context ^ _SIGN).view(np.int64)), pa.array(_SHARES[steps])],
-                ["number", "value", "context", "share"])
-
-    often = stored(texts.mapInArrow(pairs, "number long, value long")
-                   .where(F.col("number") != NO_PAIR).groupBy("number").agg(F.sum("value").alias("value"))
-                   .where(F.col("value") >= LEAST)
-                   .mapInArrow(shares, "number long, value long, context long, share double"),
-                   "word-pairs")
-    left = stored(often.groupBy(F.col("context").alias("number"))
-                  .agg(F.greatest(1 - F.sum("share"), F.lit(1e-9)).alias("value")), "contexts")
-    return Trie(vocabulary, write_level(often.select("number", "value"), "pairs", "uint8",
-                                        often.count()),
-                write_level(left, "contexts", "float64", left.count()), size["total"])
+        word, seen = self._words(tokens)
+        alone = (seen + 1.0) / (self.total + self.levels[0].count + 1)
+        end = self.levels[0].find(np.array([END]))[1]
+        chance, context = alone.copy(), self._before(tokens, word, 1)
+        times = np.concatenate([end, seen[:-1]]).astype(float)  # how often the context occurred
+        for order, level in enumerate(self.levels[1:], 2):
+            some, back = np.unique(context[context >= 0], return_inverse=True)
+            edges = level.below(np.concatenate([some, some + 1]).astype(_U) << _U(self.bits))
+            after = np.zeros(len(tokens))
+            after[context >= 0] = (edges[len(some):] - edges[:len(some)])[back]
+            known, number = self._numbers(context, word)
+            own, back = np.unique(number, return_inverse=True)
+            found, step = level.find(own)
+            place, share = np.full(len(tokens), -1), np.zeros(len(tokens))
+            place[known], share[known] = found[back], _SHARES[step][back]
+            left = np.where(after > 0, DISCOUNT * after / np.maximum(times, 1), 1.0)
+            chance = share + np.minimum(left, 1.0) * chance
+            here = np.rint(share * times + DISCOUNT)  # the count that the share was made from
+            context = self._before(tokens, place, order)
+            times = np.concatenate([[0.0], here[:-1]])
+        return seen, np.log10(alone), np.log10(chance)
+
+
+def _range_bounds(places: int, hot: dict[int, int], limit: int, parts: int, bits: int,
+                  words: int) -> list[int]:
+    """Numbers at which ranges of a level begin: contexts evenly, and the successors of each very
+    common context in several ranges of its own."""
+    bounds = {(k * places // parts) << bits for k in range(1, parts)}
+    for place, count in hot.items():
+        pieces = count // limit
+        if not pieces:
+            continue
+        bounds |= {(place << bits) + k * words // (pieces + 1) for k in range(pieces + 1)}
+        bounds.add((place + 1) << bits)
+    return sorted(bounds - {0})
+
+
+def _with_next_level(docs: DataFrame, trie: Trie, hot: dict[int, int],
+                     parts: int) -> tuple[Trie, dict[int, int]]:
+    """The trie with one level more, and that level's very common entries. `hot` has those of the
+    level before: their successors may lie in several ranges, so their counts are looked up."""
+    shared, bits = docs.sparkSession.sparkContext.broadcast(trie), trie.bits
+
+    def numbers(texts: pa.Array) -> Iterator[np.ndarray]:
+        return (shared.value.next_numbers(tokens) for _, _, tokens, _ in _tokens(texts))
+
+    def steps(number: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        context, back = np.unique(number >> _U(bits), return_inverse=True)
+        times = np.bincount(back, counts)
+        for k in np.flatnonzero(np.isin(context, np.array(list(hot), _U))):
+            times[k] = hot[int(context[k])]
+        return _quantised((counts - DISCOUNT) / times[back])
+
+    bounds = _range_bounds(trie.levels[-1].count, hot, 1 + trie.total // parts, parts, bits,
+                           trie.levels[0].count)
+    level, common, _ = count_level(docs, numbers, steps, "uint8", "word-sequences", bounds, bits)
+    return Trie([*trie.levels, level], trie.total), common
+
+
+def train(docs: DataFrame, order: int = ORDER) -> Trie:
+    """Trie of all given texts, for sequences of up to `order` words."""
+    spark = docs.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def words(texts: pa.Array) -> Iterator[np.ndarray]:
+        return (tokens for _, _, tokens, _ in _tokens(texts))
+
+    vocabulary, hot, total = count_level(
+        docs, words, lambda _, counts: counts, "int64", "vocabulary",
+        [k * (1 << 64) // parts for k in range(1, parts)])
+    trie = Trie([vocabulary], total)
+    while len(trie.levels) < order:
+        trie, hot = _with_next_level(docs, trie, hot, parts)
+    return trie
 
 
 def score(docs: DataFrame, trie: Trie) -> DataFrame:

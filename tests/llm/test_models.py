@@ -64,6 +64,46 @@ def test_language_model(spark):
     assert untrained.where("lm.n_known = 0").count() == docs.count()
 
 
+def expected_score(trained, own, order, discount=0.75):
+    """log10 probability of a text's words and end, from plain counts of all sequences. The mark
+    None ends a text and stands before its first word."""
+    count = Counter(trained_word for text in trained for trained_word in text)
+    total = sum(count.values())
+    after = [Counter() for _ in range(order + 1)]  # by length, how often a sequence occurred
+    for text in trained:
+        marked = [None, *text]
+        for size in range(2, order + 1):
+            after[size].update(tuple(marked[k - size + 1:k + 1])
+                               for k in range(size - 1, len(marked)))
+    def chance(context, word):
+        if not context:
+            return (count[word] + 1) / (total + len(count) + 1)
+        size = len(context) + 1
+        held = {s: n for s, n in after[size].items() if s[:-1] == context}
+        shorter = chance(context[1:], word)
+        if not held:
+            return shorter
+        times = sum(held.values())
+        return (max(held.get((*context, word), 0) - discount, 0) / times
+                + discount * len(held) / times * shorter)
+    marked = [None, *own]
+    return sum(math.log10(chance(tuple(marked[max(0, k - order + 1):k]), marked[k]))
+               for k in range(1, len(marked)))
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_model_equals_plain_counting(spark, order):
+    texts = [" ".join(np.random.default_rng(k).choice(list("aaaabbcde"), 3 + k % 40)) for k in range(90)]
+    texts += ["", None, "z unknown a a b", texts[7], texts[7]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    trained = [[*(t or "").split(), None] for k, t in enumerate(texts) if k % 5]
+    found = ngrams.score(docs, ngrams.train(docs.where("doc_id % 5 != 0"), order)).collect()
+    for row in found:
+        own = [*(row.text or "").split(), None]
+        # each probability is kept to the nearest of 255 steps, 8% apart
+        assert row.lm.score == pytest.approx(expected_score(trained, own, order), abs=0.02 * len(own))
+
+
 def test_secrets(spark):
     # Made-up credentials and checksums.
     def row(k):
@@ -101,11 +141,19 @@ def test_assigned_secrets(spark):
     # Made-up credentials.
     ("Server=a;Password=ab;cd!;Token=x", ["ab;cd!", "x"]), ("key: token=ab!", ["ab!"]),
     ('{"api_key": "two words", "n": 1}', ["two words"]), ("DB_PASS='pässwörd€'", ["pässwörd€"]),
-    ('secret="open', ["open"]), ("password= ", [])])
+    ('secret="open', ["open"]), ("password= ", []), ("x" * 90 + "_token_" + "y" * 90 + "=ab!", ["ab!"]),
+    ("password" + " " * 50 + ":" + "\t" * 50 + "ab!", ["ab!"]),
+    ("postgres://app:Sommer2024!@db http://host:80/a@b", ["Sommer2024!"])])
 def test_assigned_values(text, values):
     assert [text[b:e] for b, e in secrets.spans(text)] == values
 
 
+def test_long_texts_are_read_once():
+    # Made-up text: one very long run of names, and one of signs.
+    text = "key" * 100_000 + " " + "token-" * 50_000 + "=" * 50_000
+    assert len(secrets.spans(text)) <= 2
+
+
 def test_secret_after_its_name(spark):
     # Made-up credentials in configuration lines.
     lines = [("password=", "a1b2c3d4e5f607"), ("db.host1=", "a1b2c3d4e5f607"),
