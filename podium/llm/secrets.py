@@ -1,8 +1,8 @@
 """Find credentials in texts, with a random forest to remove false positives.
 
 Candidates are runs of at least twelve letters, digits and the signs common in keys, with a digit
-among them, and whatever is assigned to a name such as password or api_key, of any length and with
-any signs. In NAME=value the value is the candidate and the name a word next to it. A quoted value and
+among them, whatever is assigned to a name such as password or api_key, of any length and with any
+signs, and the password in an address such as scheme://user:password@host. In NAME=value the value is the candidate and the name a word next to it. A quoted value and
 a run inside it can both be candidates. Commit ids, checksums, addresses and card numbers look the
 same, so every candidate is judged by its length, its transitions between kinds of characters, how
 much of it is dictionary words, whether it is part of a path or address, and the words next to it. The
@@ -37,11 +37,13 @@ AROUND = 48
 
 _RUN = re.compile(r"[A-Za-z0-9+/_=.~-]{12,}")
 _PART = re.compile(r"[^=]+(?:=+$)?")
-_NAME = r"(?:pass(?:w|phrase|\b)|pwd|token|key|secret|credential)[\w-]{0,40}"
-_ASSIGNED = re.compile(
-    _NAME + r"""["'\]]{0,2}[ \t]{0,9}[:=]{1,2}>?[ \t]{0,9}"""
-    r"""(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'"""
-    r"""|["']?(?![\w-]{0,40}?""" + _NAME + r"""[:=])((?:(?![;&,][\w.-]{1,40}=)[^\s])+))""", re.I)
+_CREDENTIAL = re.compile(r"pass(?:w|phrase|\b)|pwd|token|key|secret|credential", re.I)
+#: A whole name with its sign; whatever their length, each is read once.
+_NAMED = re.compile(r"""(?<![\w-])([\w-]++)["'\]]{0,2}[ \t]*+[:=]{1,2}>?[ \t]*+""")
+#: A quoted value, or one up to white space or the next name=value of a list.
+_VALUE = re.compile(r""""((?:[^"\\\n]|\\.)++)"|'((?:[^'\\\n]|\\.)++)'"""
+                    r"""|["']?((?:(?![;&,][\w.-]++=)[^\s])++)""")
+_IN_ADDRESS = re.compile(r"://[^\s:/@]*+:([^\s/@]++)@")
 _DIGIT = re.compile(r"[0-9]")
 _LETTERS = re.compile(r"[A-Za-z]{4,}")
 _WORD = re.compile(r"[^\W\d_]+")
@@ -62,12 +64,18 @@ def spans(text: str) -> list[tuple[int, int]]:
             named = part.start() > 0
             if value and (named or len(value) >= 12 and _DIGIT.search(value)):
                 found.add((run.start() + part.start(), run.start() + part.start() + len(value)))
-    for match in _ASSIGNED.finditer(text):
+    names = [n for n in _NAMED.finditer(text) if _CREDENTIAL.search(n.group(1))]
+    others = {n.start() for n in names}
+    for name in names:
+        match = _VALUE.match(text, name.end())
+        if match is None or match.lastindex == 3 and match.start(3) in others:
+            continue
         begin, end = match.span(match.lastindex)
         if match.lastindex == 3:
             end = begin + len(match.group(3).rstrip("\"',;."))
         if end > begin:
             found.add((begin, end))
+    found.update(match.span(1) for match in _IN_ADDRESS.finditer(text))
     return sorted(found)
 
 
