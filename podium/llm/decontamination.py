@@ -1,32 +1,35 @@
 """Find training documents that hold passages of benchmark items, copied, edited or paraphrased.
 
-All word n-grams of the items are seeds, however frequent: a leaked item can be copied so often that
-its n-grams look like ordinary language. A passage around its seed hits is cut from the document,
-joined to the items that share a seed, and aligned with each of them word by word (Smith-Waterman: a
-match counts one, a differing or missing word takes one off). The score is the best alignment's share
-of the item's length.
+A passage is aligned with an item word by word (Smith-Waterman: a match counts one, a differing or
+missing word takes one off); the score is the best alignment's share of the item's length. Which
+passages to align is told by the items' word pairs. An alignment that reaches the least score keeps
+a known number of the item's pairs whole, since each pair it breaks costs a point. So some pairs can
+be left out, the most frequent ones in the corpus, and the rest, the rare ones, are the seeds: a
+passage is aligned with an item only if it has as many of the item's seeds as every good alignment
+must. No alignment with the least score is missed, however often a passage was copied.
 
 Words are runs of characters other than ASCII white space, in lower case. Defined results: null
-and empty texts hold nothing; items with fewer words than an n-gram cannot be found; repeated items
-are found each; documents that share an id are scored together and the best score stands; empty
-tables give no findings.
+and empty texts hold nothing; items of one word cannot be found, and others only where at least one
+of their pairs occurs; repeated items are found each; documents that share an id are scored together
+and the best score stands; empty tables give no findings.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podium.llm.bytesets import SubstringHash, blocks, mix
-from podium.llm.tables import read, stored
+from podium.llm.tables import read, stored, without
 
-GRAM = 3
+GRAM = 2
 FILTER_BITS = 1 << 24
 
 
@@ -48,7 +51,8 @@ def _grams(words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def benchmark_words(benchmark: DataFrame) -> DataFrame:
-    """(item_id, words, grams): hashes of each item's words and distinct n-grams."""
+    """(item, item_id, words, grams): hashes of each item's words, and of its n-grams in order.
+    `item` numbers the rows."""
     @F.arrow_udf("struct<words:array<bigint>,grams:array<bigint>>")
     def hashed(texts: pa.Array) -> pa.Array:
         words = [np.zeros(0, np.int64)] * len(texts)
@@ -57,13 +61,45 @@ def benchmark_words(benchmark: DataFrame) -> DataFrame:
             gram, at = _grams(found, rows)
             for k in np.unique(rows):
                 words[first + k] = found[rows == k].view(np.int64)
-                grams[first + k] = np.unique(gram[rows[at] == k])
+                grams[first + k] = gram[rows[at] == k]
         return pa.StructArray.from_arrays([pa.array(words, pa.list_(pa.int64())),
                                            pa.array(grams, pa.list_(pa.int64()))],
                                           ["words", "grams"])
 
     found = benchmark.select("item_id", hashed("text").alias("h"))
-    return found.select("item_id", "h.words", "h.grams")
+    return found.select(F.monotonically_increasing_id().alias("item"), "item_id", "h.words",
+                        "h.grams")
+
+
+def frequencies(docs: DataFrame, grams: DataFrame) -> DataFrame:
+    """(gram, n): how often each of the n-grams, and perhaps a few others, occurs in all texts."""
+    shared = docs.sparkSession.sparkContext.broadcast(_bitmap(grams))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = [np.zeros(0, np.int64)]
+            for _, words, rows in _word_hashes(batch.column(0)):
+                found, _ = _grams(words, rows)
+                held.append(found[_marked(shared.value, found)])
+            gram, n = np.unique(np.concatenate(held), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(n)], ["gram", "n"])
+
+    return (docs.select("text").mapInArrow(counted, "gram long, n long")
+            .groupBy("gram").agg(F.sum("n").alias("n")))
+
+
+def rare_seeds(docs: DataFrame, items: DataFrame, least: float) -> DataFrame:
+    """(item, gram, weight, needed): each item's seeds, with how often the item has them, and the
+    summed weight that a passage needs. An alignment with m matches and e errors has at most e + 1
+    runs of matching words, so at least m - e - 1 whole pairs, which is its score less one."""
+    kept = F.greatest(F.ceil(least * F.size("words")) - 1, F.lit(1))
+    pairs = items.select("item", kept.alias("kept"), F.explode("grams").alias("gram"))
+    common = Window.partitionBy("item").orderBy(F.desc_nulls_last("n"), "gram")
+    ranked = pairs.join(frequencies(docs, pairs), "gram", "left").withColumn(
+        "rank", F.row_number().over(common))
+    left_out = F.floor(F.col("kept") / 2)
+    return (ranked.where(F.col("rank") > left_out).groupBy("item", "gram")
+            .agg(F.count("*").alias("weight"), F.first(F.col("kept") - left_out).alias("needed")))
 
 
 def _bitmap(grams: DataFrame) -> np.ndarray:
@@ -80,9 +116,10 @@ def _marked(bitmap: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return (bitmap[bit >> np.uint64(5)] >> (bit & np.uint64(31)).astype(np.uint32)) & 1 == 1
 
 
-def passages(docs: DataFrame, seeds: DataFrame, span: int) -> DataFrame:
-    """(doc_id, words, grams): stretches around seed hits, reaching `span` words to
-    either side, at most a few spans long and overlapping where a longer stretch is cut."""
+def passages(docs: DataFrame, seeds: DataFrame, span: int, fewest: int) -> DataFrame:
+    """(doc_id, words, grams): stretches with at least `fewest` different seeds. They reach `span`
+    words around their seeds, the most that an alignment covers, so that it lies whole in one of
+    them, and overlap where a longer stretch is cut."""
     shared = docs.sparkSession.sparkContext.broadcast(_bitmap(seeds))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,18 +129,21 @@ def passages(docs: DataFrame, seeds: DataFrame, span: int) -> DataFrame:
                 grams, at = _grams(words, rows)
                 hit = _marked(shared.value, grams)
                 grams, at = grams[hit], at[hit]
-                begin = 0
-                while begin < len(at):
-                    row, end = rows[at[begin]], begin
-                    while (end + 1 < len(at) and rows[at[end + 1]] == row
-                           and at[end + 1] - at[end] <= span
-                           and at[end + 1] - at[begin] <= 4 * span):
-                        end += 1
+                # a stretch ends where its text does, before a wide gap, or at a few spans
+                ends = (np.diff(rows[at]) != 0) | (np.diff(at) > span)
+                begins = np.concatenate([[0], np.flatnonzero(ends) + 1])[:len(at)]
+                for begin, end in zip(begins, [*begins[1:], len(at)]):
+                    row = rows[at[begin]]
                     low, high = np.searchsorted(rows, [row, row + 1])
-                    low, high = max(low, at[begin] - span), min(high, at[end] + GRAM + span)
-                    out.append((ids[first + int(row)].as_py(), words[low:high].view(np.int64),
-                                np.unique(grams[begin:end + 1])))
-                    begin = end + 1
+                    while begin < end:
+                        stop = begin + np.searchsorted(at[begin:end], at[begin] + 4 * span, "right")
+                        a, b = max(low, at[begin] - span), min(high, at[stop - 1] + span + GRAM)
+                        inside = slice(*np.searchsorted(at, [a, b - GRAM + 1]))
+                        found = np.unique(grams[inside])
+                        if len(found) >= fewest:
+                            out.append((ids[first + int(row)].as_py(), words[a:b].view(np.int64),
+                                        found))
+                        begin = stop
             yield pa.RecordBatch.from_arrays(
                 [pa.array([o[0] for o in out], pa.int64()),
                  pa.array([o[1] for o in out], pa.list_(pa.int64())),
@@ -138,12 +178,17 @@ def alignment_scores(passages: list[np.ndarray], items: list[np.ndarray]) -> np.
 def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
     """(doc_id, item_id, score) for each document and item whose best alignment reaches `least`
     of the item's length."""
-    items = stored(benchmark_words(benchmark), "benchmark-words")
-    span = items.select(F.max(F.size("words"))).first()[0] or 0
-    seeds = items.select("item_id", F.explode("grams").alias("gram"))
-    found = stored(passages(docs, seeds, span).withColumn("passage", F.uuid()), "passages")
+    items = stored(benchmark_words(benchmark).where(F.size("grams") > 0), "benchmark-words")
+    seeds = stored(rare_seeds(docs, items, least), "benchmark-seeds")
+    longest = items.select(F.max(F.size("words"))).first()[0] or 0
+    span = math.ceil((2 - least) * longest)  # a match for every word, and as many errors as may be
+    fewest = seeds.groupBy("item").agg(F.ceil(F.first("needed") / F.max("weight")).alias("n")).agg(
+        F.min("n")).first()[0] or 1
+    found = stored(passages(docs, seeds, span, fewest).withColumn("passage", F.uuid()), "passages")
     pairs = (found.select("passage", F.explode("grams").alias("gram")).join(seeds, "gram")
-             .select("passage", "item_id").distinct())
+             .groupBy("passage", "item").agg(F.sum("weight").alias("weight"),
+                                             F.first("needed").alias("needed"))
+             .where("weight >= needed").select("passage", "item"))
 
     @F.pandas_udf("double")
     def aligned(texts: pd.Series, words: pd.Series) -> pd.Series:
@@ -151,7 +196,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> D
         return pd.Series(scores / np.array([len(w) for w in words], float))
 
     return (pairs.join(found.select("passage", "doc_id", F.col("words").alias("text")), "passage")
-            .join(items.select("item_id", "words"), "item_id")
+            .join(items.select("item", "item_id", "words"), "item")
             .select("doc_id", "item_id", aligned("text", "words").alias("score"))
             .groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
             .where(F.col("score") >= least))
@@ -159,8 +204,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> D
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
     """The documents that hold no benchmark passage; rows without an id stay."""
-    gone = contaminated(docs, benchmark, least).select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, contaminated(docs, benchmark, least))
 
 
 def find_leaks(spark: SparkSession, folder: str) -> DataFrame:

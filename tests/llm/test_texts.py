@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -110,6 +111,37 @@ def test_often_copied_edited_passage(spark):
     assert found == {0: 1.0} | dict.fromkeys(range(1, 60), 0.8)
 
 
+def aligned(text, item):
+    """Best local alignment by the plain recurrence."""
+    best, above = 0, [0] * (len(text) + 1)
+    for word in item:
+        here = [0]
+        for k, other in enumerate(text):
+            here.append(max(0, above[k] + (1 if word == other else -1), above[k + 1] - 1, here[k] - 1))
+        best, above = max(best, *here), here
+    return best
+
+
+def test_leaks_equal_aligning_everything(spark):
+    rng, words = random.Random(5), [f"w{k}" for k in range(60)]
+    items = [rng.choices(words, k=n) for n in (2, 3, 9, 20, 20, 41)] + [["a", "b"] * 8]
+    texts = [rng.choices(words, k=150) for _ in range(40)]
+    for k, text in enumerate(texts):  # copies with more and more words changed, added and left out
+        item, edited = items[k % len(items)], []
+        for word in item:
+            edited += rng.choices([[word], [word, "filler"], ["changed"], []], [60, k, k / 2, k / 2])[0]
+        text[50:50] = edited
+    filler = [w for k, word in enumerate(items[5]) for w in ([word, "um"] if k % 2 and k < 39 else [word])]
+    texts += [["x"] * 30 + filler + ["y"] * 900 + filler]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in contaminated(docs, benchmark).collect()}
+    pairs = {(d, i): aligned(t, item) / len(item) for d, t in enumerate(texts) for i, item in enumerate(items)}
+    shares_pair = {(d, i) for d, i in pairs if set(zip(items[i], items[i][1:])) & set(zip(texts[d], texts[d][1:]))}
+    assert found == {k: s for k, s in pairs.items() if s >= 0.5 and k in shares_pair}
+    assert (40, 5) in found and len(found) > 25
+
+
 def test_bpe_round_trip(spark):
     texts = ["", None, "a" * 20_000, "x <|endoftext|> y", " \r\n\t é 東京 🙂", prose(1, 900), "=-" * 3000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
