@@ -40,7 +40,7 @@ def _zeros_in(word: np.ndarray, rank: np.ndarray) -> np.ndarray:
 
 
 class EliasFano:
-    """Ascending distinct 64-bit numbers. `find` gives each wanted number's index, or -1."""
+    """Ascending distinct 64-bit numbers."""
 
     def __init__(self, first: int, count: int, bits: int, low: np.ndarray, high: np.ndarray,
                  ones: np.ndarray):
@@ -86,12 +86,18 @@ class EliasFano:
         return value & _U((1 << self.bits) - 1)
 
     def find(self, wanted: np.ndarray) -> np.ndarray:
-        out = np.full(len(wanted), -1, np.int64)
+        """Each wanted number's index, or -1."""
+        return self.search(wanted)[0]
+
+    def search(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each wanted number's index, or -1, and how many numbers share its high part."""
+        out, alike = np.full(len(wanted), -1, np.int64), np.zeros(len(wanted), np.int64)
         rest = wanted - _U(self.first)
         top = (rest >> _U(self.bits)).astype(np.int64)
         live = np.flatnonzero((wanted >= _U(self.first)) & (top >= 0)
                               & (top <= self._zeros[-1]))
         start, end = self._below(top[live]), self._below(top[live] + 1)
+        alike[live] = end - start
         low = rest[live] & _U((1 << self.bits) - 1)
         stop, search = end.copy(), np.arange(len(live))
         while len(search):
@@ -103,7 +109,7 @@ class EliasFano:
         hit = np.flatnonzero(start < end)
         hit = hit[self._low(start[hit]) == low[hit]]
         out[live[hit]] = start[hit]
-        return out
+        return out, alike
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
@@ -152,17 +158,25 @@ class Level:
 
     def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place in the level (-1: absent) and value (0: absent) of each wanted number."""
+        return self.search(wanted)[:2]
+
+    def search(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As `find`, and how many numbers of the range that may hold it share its high part."""
         place = np.full(len(wanted), -1, np.int64)
-        value = np.zeros(len(wanted), self.value_type)
+        value, alike = np.zeros(len(wanted), self.value_type), np.zeros(len(wanted), np.int64)
         part = np.searchsorted(self._firsts, wanted, side="right") - 1
         for k in np.unique(part[part >= 0]):
             own = np.flatnonzero(part == k)
             numbers, values = self._part(int(k))
-            index = numbers.find(wanted[own])
+            index, alike[own] = numbers.search(wanted[own])
             hit = index >= 0
             place[own[hit]] = index[hit] + self._offsets[k]
             value[own[hit]] = values[index[hit]]
-        return place, value
+        return place, value, alike
+
+    def cut_contexts(self, bits: int) -> np.ndarray:
+        """High parts whose numbers may lie in two ranges or more."""
+        return np.unique(self._firsts >> _U(bits))
 
     def below(self, wanted: np.ndarray) -> np.ndarray:
         """How many numbers of the level are less than each wanted one (see EliasFano.below)."""

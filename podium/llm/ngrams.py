@@ -108,15 +108,15 @@ class Trie:
         chance, context = alone.copy(), self._before(tokens, word, 1)
         times = np.concatenate([end, seen[:-1]]).astype(float)  # how often the context occurred
         for order, level in enumerate(self.levels[1:], 2):
-            some, back = np.unique(context[context >= 0], return_inverse=True)
-            edges = level.below(np.concatenate([some, some + 1]).astype(_U) << _U(self.bits))
-            after = np.zeros(len(tokens))
-            after[context >= 0] = (edges[len(some):] - edges[:len(some)])[back]
-            known, number = self._numbers(context, word)
+            known, number = self._numbers(context, np.maximum(word, 0))
             own, back = np.unique(number, return_inverse=True)
-            found, step = level.find(own)
-            place, share = np.full(len(tokens), -1), np.zeros(len(tokens))
-            place[known], share[known] = found[back], _SHARES[step][back]
+            found, step, alike = level.search(own)
+            cut = np.flatnonzero(np.isin(own >> _U(self.bits), level.cut_contexts(self.bits)))
+            start = own[cut] >> _U(self.bits) << _U(self.bits)
+            alike[cut] = level.below(start + _U(1 << self.bits)) - level.below(start)
+            place, share, after = np.full(len(tokens), -1), *np.zeros((2, len(tokens)))
+            place[known], share[known], after[known] = found[back], _SHARES[step][back], alike[back]
+            place[word < 0], share[word < 0] = -1, 0  # looked up only for their context
             left = np.where(after > 0, DISCOUNT * after / np.maximum(times, 1), 1.0)
             chance = share + np.minimum(left, 1.0) * chance
             here = np.rint(share * times + DISCOUNT)  # the count that the share was made from
