@@ -25,7 +25,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute
 from pyspark import Broadcast
@@ -33,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.llm.bytesets import Block, SubstringHash, blocks
-from podium.llm.tables import nested, read, unnested
+from podium.llm.tables import attached, read, unnested
 
 LENGTH = 50
 STARTS = 32
@@ -177,6 +176,7 @@ def occurrences(docs: DataFrame, shared: Broadcast) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _cut(batch.column(0).to_numpy(), batch.column(1), shared.value)
+        pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(cut, "doc long, start long, anchor long, window binary")
 
@@ -191,6 +191,8 @@ def distinct_windows(docs: DataFrame, shared: Broadcast, buckets: int) -> DataFr
                 yield from (pa.Table.from_batches(found).group_by(["anchor", "window"])
                             .aggregate([("doc", "min"), ("doc", "max")])
                             .select(["anchor", "window", "doc_min", "doc_max"]).to_batches())
+            del found
+        pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
 
     return (docs.mapInArrow(cut, "anchor long, window binary, doc_min long, doc_max long")
             .withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets)))
@@ -291,9 +293,22 @@ def _holders(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
          pa.array(end - base + LENGTH), pa.array(holder[begin])], RUN)
 
 
+def _joined(spans: pa.Array) -> pa.Array:
+    """Ranges that overlap or touch become one, in ascending order."""
+    rows = []
+    for own in spans:
+        begin, end = (own.values.field(k).to_numpy() for k in ("begin", "end"))
+        order = np.argsort(begin)
+        begin, end = begin[order], np.maximum.accumulate(end[order])
+        new = np.flatnonzero(begin[1:] > end[:-1]) + 1
+        rows.append([{"begin": a, "end": b} for a, b in zip(
+            begin[[0, *new]].tolist(), end[[*(new - 1), -1]].tolist())])
+    return pa.array(rows, pa.list_(pa.struct({"begin": pa.int64(), "end": pa.int64()})))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(span_doc, spans): byte ranges of each document that earlier documents hold. Windows are
-    cut from the texts twice, which costs less than keeping them."""
+    """(doc_id, spans): the maximal byte ranges of each document that earlier documents hold.
+    Windows are cut from the texts twice, which costs less than keeping them."""
     size = docs.agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("text")).first()
     bits = max(6, min(16, (size["n"] // 2000).bit_length()))
     shared = docs.sparkSession.sparkContext.broadcast(repeated_flanks(docs, bits))
@@ -307,33 +322,33 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return (found.select("doc", "start", *window)
             .join(holders.select(*window, "begin", "end", "holder"), ["code", "check"])
             .where("holder < doc")
-            .groupBy(F.col("doc").alias("span_doc")).agg(F.collect_list(F.struct(
+            .groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct(
                 (F.col("start") + F.col("begin")).alias("begin"),
-                (F.col("start") + F.col("end")).alias("end"))).alias("spans")))
+                (F.col("start") + F.col("end")).alias("end"))).alias("spans"))
+            .select("doc_id", F.arrow_udf(_joined, "array<struct<begin:bigint,end:bigint>>")("spans")
+                    .alias("spans")))
 
 
 def drop_repeated_strings(docs: DataFrame) -> DataFrame:
     """Add `substring_dedup`: n_bytes, n_removed, n_spans (maximal removed runs) and `kept`, the
     remaining bytes, which need not be whole characters."""
-    @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
-    def cut(texts: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, begin, end in zip(texts, begins, ends):
-            data = (text or "").encode()
-            if begin is None or not len(begin):
-                rows.append((len(data), 0, 0, data))
-                continue
-            edges = np.zeros(len(data) + 1, np.int64)
-            np.add.at(edges, begin, 1)
-            np.add.at(edges, end, -1)
-            gone = np.cumsum(edges[:-1]) > 0
-            runs = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
-            rows.append((len(data), int(gone.sum()), runs,
-                         np.frombuffer(data, np.uint8)[~gone].tobytes()))
-        return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
-
-    done = (nested(docs).join(repeated_spans(docs), F.col("doc.doc_id") == F.col("span_doc"), "left")
-            .select("doc", cut("doc.text", "spans.begin", "spans.end").alias("found")))
+    @F.arrow_udf("struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept:binary>")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        sizes, kept = np.zeros((3, len(texts)), np.int64), []
+        for k, (text, own) in enumerate(zip(texts.cast(pa.binary()), spans)):
+            data = text.as_py() or b""
+            ranges = own.as_py() or []
+            edges = [0, *(edge for r in ranges for edge in (r["begin"], r["end"])), len(data)]
+            kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
+            sizes[:, k] = len(data), len(data) - len(kept[-1]), len(ranges)
+        found = pa.StructArray.from_arrays([*map(pa.array, sizes), pa.array(kept, pa.binary())],
+                                           ["n_bytes", "n_removed", "n_spans", "kept"])
+        del kept
+        pa.default_memory_pool().release_unused()
+        return found
+
+    done = (attached(docs, repeated_spans(docs))
+            .select("doc", cut("doc.text", "spans").alias("found")))
     return unnested(done, docs, substring_dedup=F.col("found"))
 
 
