@@ -4,7 +4,8 @@ Every name gets a key for itself and one for each of its characters left out. Tw
 insertion apart if one's own key is among the other's, and one replacement apart if they agree when
 the same character is left out. Keys are hashes, so that a name of n characters takes n numbers and
 not n copies of itself; the pairs found are compared exactly. No names are compared but those that
-share a key.
+share a key. The keys take many times the room of the compressed names that their size is estimated
+by, so all joins are merge joins, which never hold a whole table in one place.
 """
 
 from __future__ import annotations
@@ -48,14 +49,14 @@ def one_character_apart(records: DataFrame) -> DataFrame:
 
     found = names.select("id", keyed("name").alias("keys"))
     others = found.select("id", F.posexplode("keys.others").alias("at", "key"))
-    inserted = (found.select(F.col("id").alias("a"), F.col("keys.own").alias("key"))
-                .join(others.select(F.col("id").alias("b"), "key").distinct(), "key"))
-    replaced = others.select(F.col("id").alias("a"), "at", "key").join(
+    own = found.select(F.col("id").alias("a"), F.col("keys.own").alias("key")).hint("merge")
+    inserted = own.join(others.select(F.col("id").alias("b"), "key").distinct(), "key")
+    replaced = others.select(F.col("id").alias("a"), "at", "key").hint("merge").join(
         others.select(F.col("id").alias("b"), "at", "key"), ["at", "key"]).where("a < b")
     pairs = inserted.select("a", "b").union(replaced.select("a", "b"))
     one = names.select(F.col("id").alias("a"), F.struct("name", "records").alias("one"))
     two = names.select(F.col("id").alias("b"), F.struct("name", "records").alias("two"))
-    compared = pairs.join(one, "a").join(two, "b").where(
+    compared = pairs.join(one.hint("merge"), "a").join(two.hint("merge"), "b").where(
         F.levenshtein("one.name", "two.name", 1) == 1)
     low, high = F.least("one", "two"), F.greatest("one", "two")
     return compared.select(low["name"].alias("name"), high["name"].alias("other_name"),

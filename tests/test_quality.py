@@ -94,3 +94,11 @@ def test_names_one_character_apart(spark):
             if near(a, b)}
     found = [tuple(r) for r in one_character_apart(records).collect()]
     assert len(found) == len(want) and set(found) == want
+
+
+def test_keys_of_names_are_never_broadcast(spark):
+    from podium.operators.misspellings import one_character_apart
+
+    records = spark.createDataFrame([(1, "Ana"), (2, "Anna")], "seq long, name string")
+    plan = one_character_apart(records)._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and plan.count("SortMergeJoin") == 4
