@@ -7,8 +7,8 @@ Equal strings are found as repeated intervals of a suffix order, which is never
    hash. Equal strings have equal anchors, so strings under different anchors never need comparing.
    Neighbouring strings with one anchor form a window of text.
 2. Each string also holds half a window's reach more on one side of its anchor. Anchors that occur
-   once with that flank are set aside by a bitmap of fixed size; one that is too small lets more
-   windows pass, never fewer.
+   once with that flank are set aside by a bitmap, which grows with the text up to a size that
+   every task can hold; one that is too small lets more windows pass, never fewer.
 3. The distinct windows are dealt into buckets by anchor. In a bucket, small shards of windows get
    their Burrows-Wheeler transforms, which are merged by refining their interleave: after step h
    it is sorted by the first h bytes, and rows that still share an interval have a common prefix of
@@ -32,13 +32,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.llm.bytesets import Block, SubstringHash, blocks
-from podium.llm.tables import attached, read, unnested
+from podium.llm.tables import attached, read, stored, unnested
 
 LENGTH = 50
 STARTS = 32
 ANCHOR = LENGTH - STARTS + 1
 FLANK = STARTS // 2
 FILTER_BITS = 1 << 27
+MOST_FILTER_BITS = 1 << 29
+TEXT_PER_FILTER_BIT = 4
 TEXT_PER_BUCKET = 1 << 20
 WINDOWS_PER_SHARD = 2000
 RUN = ["code", "anchor", "begin", "end", "holder"]
@@ -87,13 +89,13 @@ class Windows:
 
 
 class FlankFilter:
-    """Bitmap of fixed size with two bits for each flanked anchor that occurs more than once. It is
-    cut into 2^`bits` segments, each of which one task fills."""
+    """Bitmap of `size` bits with two for each flanked anchor that occurs more than once. It is cut
+    into 2^`bits` segments, each of which one task fills before `bitmap` joins them."""
 
-    def __init__(self, bits: int):
+    def __init__(self, bits: int, size: int):
         self.bits = bits
-        self.segment = FILTER_BITS >> bits
-        self.bitmap = np.zeros(FILTER_BITS // 8, np.uint8)
+        self.segment = size >> bits
+        self.bitmap = np.zeros(0, np.uint8)
 
     def parts(self, flanked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Segment, and the 32 bits that tell hashes of one segment apart."""
@@ -120,9 +122,18 @@ class FlankFilter:
         return found
 
 
-def repeated_flanks(docs: DataFrame, bits: int) -> FlankFilter:
-    """Filter of the flanked anchors that occur twice or more. They travel as packed numbers."""
-    found = FlankFilter(bits)
+def filter_size(text: int) -> int:
+    """Bits of the filter for so many bytes of text, a power of two."""
+    size = FILTER_BITS
+    while size < MOST_FILTER_BITS and size * TEXT_PER_FILTER_BIT < text:
+        size *= 2
+    return size
+
+
+def repeated_flanks(docs: DataFrame, bits: int, size: int = FILTER_BITS) -> FlankFilter:
+    """Filter of the flanked anchors that occur twice or more. They travel as packed numbers. The
+    segments are filled side by side and stored; only their bits are read one after another."""
+    found = FlankFilter(bits, size)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,10 +156,12 @@ def repeated_flanks(docs: DataFrame, bits: int) -> FlankFilter:
             [pa.array([key[0].as_py()]), pa.array([found.filled(repeated)])], ["segment", "data"])
 
     schema = "segment long, data binary"
-    size = found.segment // 8
-    for row in (docs.select("text").mapInArrow(packed, schema).groupBy("segment")
-                .applyInArrow(merged, schema).toLocalIterator()):
-        found.bitmap[row["segment"] * size:][:size] = np.frombuffer(row["data"], np.uint8)
+    segments = stored(docs.select("text").mapInArrow(packed, schema).groupBy("segment")
+                      .applyInArrow(merged, schema), "repeated-flanks")
+    bitmap, width = np.zeros(size // 8, np.uint8), found.segment // 8
+    for row in segments.toLocalIterator():
+        bitmap[row["segment"] * width:][:width] = np.frombuffer(row["data"], np.uint8)
+    found.bitmap = bitmap
     return found
 
 
@@ -311,7 +324,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     Windows are cut from the texts twice, which costs less than keeping them."""
     size = docs.agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("text")).first()
     bits = max(6, min(16, (size["n"] // 2000).bit_length()))
-    shared = docs.sparkSession.sparkContext.broadcast(repeated_flanks(docs, bits))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        repeated_flanks(docs, bits, filter_size(size["text"] or 0)))
     known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     holders = (distinct_windows(known, shared, 1 + (size["text"] or 0) // TEXT_PER_BUCKET)
                .groupBy("bucket")

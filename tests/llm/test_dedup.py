@@ -2,12 +2,14 @@
 
 import re
 
+import numpy as np
 import pytest
 import xxhash
 
 from podium.llm.line_dedup import drop_repeated_lines
 from podium.llm.simhash import fingerprint, near_duplicates, one_of_each_group
-from podium.llm.substring_dedup import LENGTH, drop_repeated_strings
+from podium.llm.substring_dedup import (FILTER_BITS, LENGTH, drop_repeated_strings, filter_size,
+                                        repeated_flanks)
 from tests.llm.rows import odd_documents, prose
 
 
@@ -27,6 +29,15 @@ def test_substrings(spark):
         assert (found.n_bytes, found.n_removed) == (len(own), sum(gone))
 
 
+def test_filter_of_repeated_strings_grows_with_the_text(spark):
+    assert filter_size(0) == FILTER_BITS and filter_size(6 << 30) == 4 * FILTER_BITS
+    docs = spark.createDataFrame([(prose(k % 20, 2000),) for k in range(40)], "text string")
+    small, large = (repeated_flanks(docs, 6, size) for size in (1 << 12, 1 << 18))
+    flanked = np.random.default_rng(1).integers(0, 1 << 63, 10000).astype(np.uint64) * np.uint64(2)
+    passed = [f.has(flanked).mean() for f in (small, large)]
+    assert passed[0] > 10 * passed[1], passed
+
+
 def line_key(line):
     return re.sub("[A-Z]", lambda m: m.group().lower(), line.strip(" \t\n\v\f\r"))
 
