players_topic_sync: work out each group's state once per micro-batch

Symptom: Publishing the player table took twice the Python time that its groups need.
Evidence: Numbering the messages reads them twice (once to find the ranges), and each reading ran the stateful stage over all players: two stages of 34 and 33 task seconds at 0.04 GB.
Fix: A micro-batch's changed batches are kept on disk until their messages are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1664 -> 908 s, shuffle 0.81 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.61 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 7285 -> 3080 s, shuffle 4.74 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 3.61 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 172 -> 172 MB; with hot keys, at 1 GB of input CPU 1600 -> 909 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.60 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -77,11 +78,17 @@ def follow_players(players: DataFrame, log: DataFrame, target: dict[str, str], c
     """Publish the changed batches of both streams to `target`: the `path` of a topic folder, or
     the options of a Kafka topic."""
     def write(batches: DataFrame, epoch: int) -> None:
-        messages = envelopes.encode_batches(batches)
-        if "path" in target:
-            messages = envelopes.as_topic(messages, target.get("topic", "players"),
-                                          epoch << _EPOCH_BITS)
-        envelopes.publish(messages, target)
+        if "path" not in target:
+            envelopes.publish(envelopes.encode_batches(batches), target)
+            return
+        # Numbering the messages reads them twice. Kept on disk, the groups' states are worked out once.
+        batches.persist(StorageLevel.DISK_ONLY)
+        try:
+            messages = envelopes.encode_batches(batches)
+            envelopes.publish(envelopes.as_topic(messages, target.get("topic", "players"),
+                                                 epoch << _EPOCH_BITS), target)
+        finally:
+            batches.unpersist()
 
     stream = changed_batches(players, log, snapshot_at, width)
     run_until_caught_up(stream.writeStream.outputMode("update").foreachBatch(write), checkpoint,

@@ -118,3 +118,22 @@ def test_only_touched_batches_are_published_again(spark, tmp_path):
     topic = spark.read.parquet(f"{work}/topic")
     assert topic.count() == sent + 6 and topic.select("partition", "offset").distinct().count() == sent + 6
     assert published(spark, f"{tmp_path}/never-written").collect() == []
+
+
+def test_players_are_taken_in_once(spark, tmp_path, monkeypatch):
+    """Made-up players in two batches: publishing must not work out a batch's state again."""
+    from podium.streaming import players_topic
+
+    taken, whole_batch = spark.sparkContext.accumulator(0), players_topic.republished
+
+    def counted(key, frames, state):
+        taken.add(1)
+        return whole_batch(key, frames, state)
+
+    monkeypatch.setattr(players_topic, "republished", counted)
+    spark.createDataFrame([(5, "Ann", "X", 1), (105, "Bo", None, None)], PLAYERS).coalesce(1).write.parquet(
+        f"{tmp_path}/players.parquet")
+    spark.createDataFrame([], PLAYER_CHANGES).coalesce(1).write.parquet(f"{tmp_path}/player_changes.parquet")
+    found = players_topic_sync(spark, str(tmp_path), work=f"{tmp_path}/work")
+    assert rows(found) == [(0, ["Ann"], [1], ["X"]), (1, ["Bo"], [None], [None])]
+    assert taken.value == 2
