players_topic_sync: take actions in without sorting each group

Symptom: The stateful stage of the published player table spends nearly all its time in Python.
Evidence: Each group of some 270 actions was sorted, deduplicated and walked through as a pandas frame only to find each player's last action: 6.5 ms a group when timed alone, 0.8 ms without.
Fix: Actions are compared with what is held for their player as they come, whatever their order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1664 -> 908 s, shuffle 0.81 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.61 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 7285 -> 3080 s, shuffle 4.74 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 3.61 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 172 -> 172 MB; with hot keys, at 1 GB of input CPU 1600 -> 909 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.60 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -22,8 +22,7 @@ from podium.sources.tables import PLAYER_CHANGES, PLAYERS, SCORE_TOPIC, read_if_
 from podium.streaming.runner import file_stream, run_until_caught_up, table_glob
 
 WIDTH = 100
-_ORDER = ["phase", "lsn", "step"]
-_ROW = [*_ORDER, "alive", "name", "score", "nationality"]
+_ROW = ("phase", "lsn", "step", "alive", "name", "score", "nationality")
 _LISTS = "batch_id bigint, names array<string>, scores array<bigint>, nationalities array<string>"
 _EPOCH_BITS = 40  # offsets of one micro-batch's messages lie below these bits
 
@@ -44,12 +43,11 @@ def republished(key: tuple, frames: Iterator[pd.DataFrame],
     players = {r[0]: tuple(r[1:]) for r in state.get[0]} if state.exists else {}
     before = _lists(players)
     for frame in frames:
-        last = frame.sort_values(_ORDER).drop_duplicates("id", keep="last")
-        for row in last[["id", *_ROW]].itertuples(index=False):
-            now = (int(row.phase), int(row.lsn), int(row.step), bool(row.alive), _plain(row.name),
-                   None if pd.isna(row.score) else int(row.score), _plain(row.nationality))
-            if int(row.id) not in players or players[int(row.id)][:3] < now[:3]:
-                players[int(row.id)] = now
+        actions = zip(*(frame[column].tolist() for column in ("id", *_ROW)))
+        for player, phase, lsn, step, alive, name, score, nationality in actions:
+            if player not in players or players[player][:3] < (phase, lsn, step):
+                players[player] = (phase, lsn, step, alive, _plain(name),
+                                   None if pd.isna(score) else int(score), _plain(nationality))
     state.update(([(k, *v) for k, v in players.items()],))
     after = _lists(players)
     if after != before:

@@ -137,3 +137,30 @@ def test_players_are_taken_in_once(spark, tmp_path, monkeypatch):
     found = players_topic_sync(spark, str(tmp_path), work=f"{tmp_path}/work")
     assert rows(found) == [(0, ["Ann"], [1], ["X"]), (1, ["Bo"], [None], [None])]
     assert taken.value == 2
+
+
+def test_the_last_action_on_a_player_counts_whatever_the_order():
+    """Made-up actions on one batch: unordered, repeated and late ones, and null names and scores."""
+    import pandas as pd
+
+    from podium.streaming.players_topic import republished
+
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    columns = ["batch_id", "id", "phase", "lsn", "step", "alive", "name", "score", "nationality"]
+    state = State()
+
+    def lists(*frames):
+        found = list(republished((0,), iter(pd.DataFrame(f, columns=columns) for f in frames), state))
+        return [tuple(frame.iloc[0]) for frame in found]
+
+    renamed = (0, 7, 1, 5, 1, True, None, None, "Y")
+    assert lists([renamed, (0, 7, 1, 5, 0, False, "Ann", 3, "X"), (0, 7, 0, -1, 1, True, "Ann", 3, "X"), renamed],
+                 [(0, 2, 0, -1, 1, True, "Bo", 4, None)]) == [(0, ["Bo", None], [4, None], [None, "Y"])]
+    assert lists([(0, 7, 1, 4, 0, False, "Ann", 3, "X"), renamed]) == []
+    assert lists([(0, 2, 1, 9, 0, False, "Bo", 4, None), (0, 7, 1, 6, 0, False, None, None, "Y")]) == [
+        (0, [], [], [])]
