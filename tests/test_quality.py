@@ -84,6 +84,9 @@ def test_names_one_character_apart(spark):
     names = ["".join(p) for n in range(5) for p in itertools.product("ab", repeat=n)]
     names += ["Straße", "STRASSE", "strase", "Zoe\u0308", "Zo\u00eb", "zoe", "x" * 9000, "x" * 9001,
               " two  words", "two\u00a0wirds", "\U0001f600a", "\U0001f601a", None]
+    long = "marta lindqvist"
+    names += [long[:k] + new + long[k + left_out:] for k in range(len(long) + 1)
+              for new, left_out in (("", 1), ("z", 0), ("z", 1), (long[k:k + 1], 0))]
     records = spark.createDataFrame([(k // 2, name) for k, name in enumerate(names * 2)],
                                     "seq long, name string")
     counts = {}
@@ -102,3 +105,13 @@ def test_keys_of_names_are_never_broadcast(spark):
     records = spark.createDataFrame([(1, "Ana"), (2, "Anna")], "seq long, name string")
     plan = one_character_apart(records)._jdf.queryExecution().executedPlan().toString()
     assert "Broadcast" not in plan and plan.count("SortMergeJoin") == 4
+
+
+def test_characters_are_left_out_only_where_another_name_is_alike(spark):
+    from podium.operators.misspellings import alike_parts
+
+    names = spark.createDataFrame([(1, "anna berg"), (2, "anna borg"), (3, "xavier quint"), (4, "anna brg"),
+                                   (5, ""), (6, "mia holt")], "id long, name string")
+    found = {r.id: set(r.parts) for r in alike_parts(names).collect()}
+    # the e or o lies in the last quarter; left out, it lies between the last two of "anna brg"
+    assert found == {1: {3, 6, 7}, 2: {3, 6, 7}, 4: {2, 3}}
