daily_standings: follow each name in one shuffle, without a join

Symptom: The standings day by day shuffled nearly nine times the input, and joined each name's rows with all days on which any of them changes.
Evidence: At 0.04 GB, finding each name's lowest id took seven shuffles of 196 MB in all; the join made 2.7 million rows from five times the input that gave 0.2 million.
Fix: A name's rows and turning days are compared within one shuffle by name, after rows that a lower id outlasts are dropped. Only changes, not the whole player table, are first reduced to one row for each id and day.
Effect: at 1 GB of input CPU 610 -> 476 s, shuffle 2.64 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 562 -> 302 MB; at 6 GB of input CPU 1970 -> 1242 s, shuffle 13.66 -> 8.18 GB, spill 2.44 -> 0.00 GB, read 2.99 -> 2.99 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 1393 -> 638 MB; with hot keys, at 1 GB of input CPU 605 -> 449 s, shuffle 2.56 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 562 -> 302 MB.

@@ -32,26 +32,34 @@ def _row_intervals(players: DataFrame, later: DataFrame, first_day: Column) -> D
     A change counts from its day on, unless one with a higher lsn is already in."""
     acts = (ch.actions(players, later).where(F.col("id").isNotNull())
             .withColumn("day", F.coalesce(utc_day(F.col("ts")), first_day)))
-    last = acts.groupBy("id", "day").agg(F.max(F.struct(
-        "ord", "alive", "name", "nationality", "score")).alias("row"))
+    row = F.struct("ord", "alive", "name", "nationality", "score")
+    # An id may have many changes in a day, but only one row in the table.
+    last = (acts.where("ord.phase > 0").groupBy("id", "day").agg(F.max(row).alias("row"))
+            .unionByName(acts.where("ord.phase = 0").select("id", "day", row.alias("row"))))
     so_far = F.max("row").over(Window.partitionBy("id").orderBy("day"))
-    return (_until_next(last.withColumn("row", so_far), "id").where("row.alive")
+    return (_until_next(last.withColumn("row", so_far), "id")
+            .where("row.alive and (until is null or day < until)")
             .select("id", "day", "until", "row.name", "row.nationality", "row.score"))
 
 
 def _counted(rows: DataFrame) -> DataFrame:
-    """(day, until, row): each name's lowest-id row over time."""
+    """(day, until, row): each name's lowest-id row over time.
+
+    Rows that a lower id outlasts from their first day on never count. Of the others, the lowest is
+    found for each day on which one of them begins or ends."""
     held = rows.groupBy("name", "day", "until").agg(
-        F.min_by(F.struct("id", "name", "nationality", "score"), "id").alias("row"))
-    turns = (held.select(F.col("name").alias("turn_name"),
-                         F.explode(F.array("day", "until")).alias("turn"))
-             .where("turn is not null").distinct())
-    at_turn = turns.join(held, turns["turn_name"].eqNullSafe(held["name"])
-                         & (F.col("day") <= F.col("turn"))
-                         & (F.col("until").isNull() | (F.col("turn") < F.col("until"))), "left")
-    lowest = at_turn.groupBy("turn_name", F.col("turn").alias("day")).agg(
-        F.min_by("row", "row.id").alias("row"))
-    return _until_next(lowest, "turn_name").where("row is not null").select("day", "until", "row")
+        F.min(F.struct("id", "nationality", "score")).alias("row"))
+    same_name = Window.partitionBy("name")
+    lasting = F.min(F.when(F.col("until").isNull(), F.col("row.id"))).over(same_name.orderBy("day"))
+    turns = F.array_union(F.collect_set("day").over(same_name), F.collect_set("until").over(same_name))
+    at_turn = (held.withColumn("lasting", lasting).where("lasting is null or row.id <= lasting")
+               .withColumn("turns", turns).select("name", "day", "until", "row", F.explode("turns").alias("turn"))
+               .where("day <= turn and (until is null or turn <= until)"))
+    # A row's end counts as a turn without it, so that a name nobody has any more ends too.
+    lowest = at_turn.groupBy("name", F.col("turn").alias("day")).agg(
+        F.min(F.when(F.col("until").isNull() | (F.col("turn") < F.col("until")), F.col("row"))).alias("row"))
+    return _until_next(lowest, "name").where("row is not null").select(
+        "day", "until", F.struct("row.id", "name", "row.nationality", "row.score").alias("row"))
 
 
 def daily_standings(players: DataFrame, changes: DataFrame, snapshot_at: str) -> DataFrame:
